@@ -120,9 +120,8 @@ def bulk_outcomes(bulk_log: DataFrame) -> DataFrame:
         "batch_id", "requested_at", "http_status", "failure",
         R.is_json_object(F.col("body")).alias("_is_object"),
         body.alias("_body"),
+        F.size(request["geolocations"]).alias("_n_request"),
         F.posexplode(request["geolocations"]).alias("position", "_point"))
-    n_points = F.size(F.from_json("request_body", R.BULK_REQUEST_SCHEMA)["geolocations"])
-    staged = staged.withColumn("_n_request", n_points)
     element = F.get(F.col("_body.result"), F.col("position"))
     first = F.get(element["result"], 0)
     n_candidates = R.candidate_count(element["result"])
