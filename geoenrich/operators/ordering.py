@@ -14,6 +14,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from geoenrich.session import checkpoint_root
@@ -42,6 +43,15 @@ def ordered_row_number(df: DataFrame, order: Sequence[str | Column], name: str =
             .drop("_pid", "_offset", "_mid"))
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where null equals null (a null group is a group of its own)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(renamed[f"_r_{k}"])
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def split_chunks(points: DataFrame, parts: int = 500, order: Sequence[str] = ("lat", "lon")) -> DataFrame:
     """Add ``chunk_id = (number - 1) div max(1, n div parts)`` over points numbered in order.
 
@@ -69,3 +79,114 @@ def fixed_batches(points: DataFrame, size: int = 100, lat: str = "lat", lon: str
         "batch_id", F.size("_pts").cast("int").alias("n_points"),
         F.transform("_pts", lambda p: F.struct(p["latitude"].alias("latitude"),
                                                p["longitude"].alias("longitude"))).alias("geolocations"))
+
+
+def ordered_running(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str,
+                    name: str, how: str = "sum", exclusive: bool = False,
+                    num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the running ``sum`` or ``max`` of ``value`` within each group, in order.
+
+    With ``exclusive`` (sums only) the current row is left out.  Rows are range-partitioned on ``group + order``, so a
+    group holding a large share of the rows is spread over many tasks; each task scans
+    its slice in order with pandas, and the carry from earlier slices of the same group
+    comes from a table with one row per (slice, group).  Order keys should be unique
+    within a group; ties are scanned in any order.
+    """
+    if how not in ("sum", "max"):
+        raise ValueError("how must be 'sum' or 'max'")
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(group) + list(order)
+    ordered = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    schema = T.StructType(list(ordered.schema.fields) + [
+        T.StructField("_pid", T.LongType()), T.StructField("_local", T.DoubleType()),
+        T.StructField("_slice", T.DoubleType())])
+    group_cols = list(group)
+
+    def scan(batches):
+        import pandas as pd
+        from pyspark import TaskContext
+        pid = TaskContext.get().partitionId()
+        frames = list(batches)
+        if not frames:
+            return
+        frame = pd.concat(frames, ignore_index=True)
+        vals = frame[value].astype("float64")
+        if group_cols:
+            grouped = vals.groupby([frame[g] for g in group_cols], sort=False, dropna=False)
+            local = grouped.cumsum() if how == "sum" else grouped.cummax()
+            total = grouped.transform("sum" if how == "sum" else "max")
+        else:
+            local = vals.cumsum() if how == "sum" else vals.cummax()
+            total = pd.Series(vals.sum() if how == "sum" else vals.max(), index=vals.index)
+        frame["_pid"] = pid
+        frame["_local"] = local
+        frame["_slice"] = total
+        yield frame
+
+    scanned = ordered.mapInPandas(scan, schema).checkpoint(eager=True)
+    slices = scanned.groupBy("_pid", *group_cols).agg(F.first("_slice").alias("_slice"))
+    earlier = Window.partitionBy(*[F.col(g) for g in group_cols]).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1) if group_cols else Window.orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry_agg = F.sum("_slice") if how == "sum" else F.max("_slice")
+    carries = slices.withColumn("_carry", carry_agg.over(earlier)).drop("_slice")
+    joined = join_on_keys(scanned, carries, ["_pid", *group_cols], how="left")
+    if how == "sum":
+        running = F.coalesce(F.col("_carry"), F.lit(0.0)) + F.col("_local")
+        if exclusive:
+            running = running - F.col(value).cast("double")
+    else:
+        if exclusive:
+            raise ValueError("use max_before for the largest value on earlier rows")
+        running = F.greatest(F.col("_carry"), F.col("_local"))
+    return joined.withColumn(name, running).drop("_pid", "_local", "_slice", "_carry")
+
+
+def max_before(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str,
+               name: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the largest ``value`` on earlier rows of the same group (null on the first).
+
+    Built on ``ordered_running``: the running max is shifted by one row inside each task,
+    and the first row of a slice takes the carry of earlier slices.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(group) + list(order)
+    ordered = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    schema = T.StructType(list(ordered.schema.fields) + [
+        T.StructField("_pid", T.LongType()), T.StructField("_prev", T.DoubleType()),
+        T.StructField("_slice", T.DoubleType())])
+    group_cols = list(group)
+
+    def scan(batches):
+        import pandas as pd
+        from pyspark import TaskContext
+        pid = TaskContext.get().partitionId()
+        frames = list(batches)
+        if not frames:
+            return
+        frame = pd.concat(frames, ignore_index=True)
+        vals = frame[value].astype("float64")
+        if group_cols:
+            grouped = vals.groupby([frame[g] for g in group_cols], sort=False, dropna=False)
+            prev = grouped.cummax().groupby([frame[g] for g in group_cols], sort=False, dropna=False).shift(1)
+            total = grouped.transform("max")
+        else:
+            prev = vals.cummax().shift(1)
+            total = pd.Series(vals.max(), index=vals.index)
+        frame["_pid"] = pid
+        frame["_prev"] = prev
+        frame["_slice"] = total
+        yield frame
+
+    scanned = ordered.mapInPandas(scan, schema).checkpoint(eager=True)
+    slices = scanned.groupBy("_pid", *group_cols).agg(F.first("_slice").alias("_slice"))
+    spec = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
+    earlier = spec.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carries = slices.withColumn("_carry", F.max("_slice").over(earlier)).drop("_slice")
+    joined = join_on_keys(scanned, carries, ["_pid", *group_cols], how="left")
+    best = F.greatest(F.col("_carry"), F.nanvl(F.col("_prev"), F.lit(None).cast("double")))
+    return joined.withColumn(name, best).drop("_pid", "_prev", "_slice", "_carry")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from geoenrich.operators import clean, spatial
 from geoenrich.operators.quality import top_values
+from geoenrich.operators.statistics import exact_median
 from geoenrich.sources.tables import read_table
 
 RADIUS_M = 100.0
@@ -74,13 +75,19 @@ def unmatched_points_by_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_distance_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distance to the matched postcode per district of the match: count, mean, median, max."""
+    """Distance to the matched postcode per district of the match: count, mean, median, max.
+
+    The median is exact and computed without gathering a district's distances in one task.
+    """
     matched = matched_clean_points(spark, data_dir).filter(F.col("postcode").isNotNull())
-    return matched.groupBy("admin_district").agg(
+    summary = matched.groupBy("admin_district").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.avg("distance_m").alias("mean_m"),
-        F.median("distance_m").alias("median_m"),
         F.max("distance_m").alias("max_m"))
+    medians = exact_median(matched, "distance_m", ["admin_district"]).select(
+        F.col("admin_district").alias("_district"), F.col("median").alias("median_m"))
+    joined = summary.join(medians, summary["admin_district"].eqNullSafe(medians["_district"]), "left")
+    return joined.select("admin_district", "n_points", "mean_m", "median_m", "max_m")
 
 
 def top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +95,79 @@ def top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = matched_clean_points(spark, data_dir).filter(F.col("postcode").isNotNull())
     return top_values(matched, "admin_district", k=10, count_name="n_points")
 
+
+
+# Reference SQL (DuckDB) stating what the reports above return, used by the tests.  The
+# search is an independent brute force over a latitude band one radius wide.
+
+_HAVERSINE = ("2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(g.latitude - p.lat) / 2), 2)"
+              " + cos(radians(p.lat)) * cos(radians(g.latitude)) * pow(sin(radians(g.longitude - p.lon) / 2), 2))))")
+
+CLEAN_POINTS_CTE = """
+clean AS (SELECT DISTINCT lat, lon FROM coord_points
+          WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+            AND lat BETWEEN 49.9::DOUBLE AND 60.9::DOUBLE AND lon BETWEEN -8.6::DOUBLE AND 1.8::DOUBLE)"""
+
+GAZETTEER_CTE = """
+g0 AS (SELECT * FROM postcode_ref WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+       AND NOT isnan(latitude) AND NOT isnan(longitude))"""
+
+
+def candidates_cte(points: str) -> str:
+    """Every postcode within 100 m of each point of CTE ``points``, with distance ``d``."""
+    return f"""
+cand AS (SELECT p.lat, p.lon, g.postcode, g.admin_district, g.region, g.latitude, g.longitude, {_HAVERSINE} AS d
+         FROM {points} p JOIN g0 g ON g.latitude BETWEEN p.lat - 0.001 AND p.lat + 0.001
+         WHERE {_HAVERSINE} <= 100),
+best AS (SELECT lat, lon, arg_min(struct_pack(postcode, admin_district, region, latitude, longitude, d),
+                                  (d, postcode)) AS b
+         FROM cand GROUP BY lat, lon)"""
+
+
+NEAREST_POSTCODE_SQL = f"""
+WITH rows_ AS (SELECT source_file, line_no, lat, lon FROM coord_points
+               WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)),
+pts AS (SELECT DISTINCT lat, lon FROM rows_), {GAZETTEER_CTE}, {candidates_cte("pts")}
+SELECT r.source_file, r.line_no, r.lat, r.lon, b.postcode, b.admin_district, b.region, b.latitude,
+       b.longitude, b.d AS distance_m
+FROM rows_ r LEFT JOIN best USING (lat, lon)
+"""
+
+K_NEAREST_POSTCODES_SQL = f"""
+WITH {CLEAN_POINTS_CTE}, {GAZETTEER_CTE}, {candidates_cte("clean")},
+ranked AS (SELECT lat, lon, postcode, d, row_number() OVER (PARTITION BY lat, lon ORDER BY d, postcode) AS rank
+           FROM cand)
+SELECT lat, lon, rank::INTEGER AS rank, postcode, d AS distance_m FROM ranked WHERE rank <= 3
+"""
+
+POINTS_WITHIN_RADIUS_COUNTS_SQL = f"""
+WITH {CLEAN_POINTS_CTE}, {GAZETTEER_CTE}, {candidates_cte("clean")}
+SELECT postcode, COUNT(*) AS n_points FROM cand GROUP BY postcode
+"""
+
+_MATCHED = f"""
+WITH {CLEAN_POINTS_CTE}, {GAZETTEER_CTE}, {candidates_cte("clean")},
+m AS (SELECT c.lat, c.lon, b.b.postcode AS postcode, b.b.admin_district AS admin_district, b.b.d AS d
+      FROM clean c LEFT JOIN best b USING (lat, lon))"""
+
+POSTCODE_COVERAGE_BY_DISTRICT_SQL = _MATCHED + """,
+per AS (SELECT postcode, COUNT(*) AS n FROM m WHERE postcode IS NOT NULL GROUP BY postcode)
+SELECT r.admin_district, COUNT(*) AS n_postcodes, COUNT(per.n) AS n_used, coalesce(SUM(per.n), 0)::BIGINT AS n_points
+FROM postcode_ref r LEFT JOIN per USING (postcode) GROUP BY r.admin_district
+"""
+
+UNMATCHED_POINTS_BY_CELL_SQL = _MATCHED + """
+SELECT floor(lat * 10) / 10 AS cell_lat, floor(lon * 10) / 10 AS cell_lon,
+       COUNT(*) FILTER (WHERE postcode IS NULL) AS n_unmatched, COUNT(*) AS n_points
+FROM m GROUP BY ALL HAVING COUNT(*) FILTER (WHERE postcode IS NULL) > 0
+"""
+
+MATCH_DISTANCE_BY_DISTRICT_SQL = _MATCHED + """
+SELECT admin_district, COUNT(*) AS n_points, AVG(d) AS mean_m, MEDIAN(d) AS median_m, MAX(d) AS max_m
+FROM m WHERE postcode IS NOT NULL GROUP BY admin_district
+"""
+
+TOP_DISTRICTS_SQL = _MATCHED + """
+SELECT admin_district, COUNT(*) AS n_points FROM m WHERE admin_district IS NOT NULL
+GROUP BY admin_district ORDER BY n_points DESC, admin_district LIMIT 10
+"""

@@ -79,3 +79,70 @@ def outcome_description_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         canonical = canonical | ((F.col("estado_api") == code) & (F.col("descripcion_estado") == text))
     canonical = canonical | (F.col("descripcion_estado") == F.lit("OK"))
     return pairs.withColumn("canonical", F.coalesce(canonical, F.lit(False)))
+
+
+# Reference SQL (DuckDB) stating what the reports above return, used by the tests.
+
+def _column_stats_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    """Per-column statistics in DuckDB; ``columns`` pairs a name with 'double', 'long' or 'text'."""
+    parts = []
+    for name, kind in columns:
+        value = f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END" if kind == "double" else name
+        parts.append(f"""
+SELECT '{name}' AS columna, (SELECT COUNT(*) FROM {table}) AS total,
+       SUM(n) FILTER (WHERE v IS NULL) AS nulls, COUNT(v) AS distinct_values,
+       CAST(arg_min(v, (-n, v)) FILTER (WHERE v IS NOT NULL) AS VARCHAR) AS most,
+       CAST(arg_min(v, (n, v)) FILTER (WHERE v IS NOT NULL) AS VARCHAR) AS least
+FROM (SELECT {value} AS v, COUNT(*) AS n FROM {table} GROUP BY ALL)""")
+    return " UNION ALL ".join(parts)
+
+
+def _report_sql(stats: str) -> str:
+    return f"""
+WITH s AS ({stats}),
+t AS (SELECT columna, total, coalesce(nulls, 0) AS nulls, distinct_values, most, least FROM s)
+SELECT total::BIGINT AS total_registros, columna, nulls::BIGINT AS cantidad_nulos,
+       CASE WHEN total > 0 THEN round_even(nulls * 100.0::DOUBLE / total, 2) END AS porcentaje_nulos,
+       distinct_values::BIGINT AS valores_unicos,
+       CASE WHEN total > 0 THEN round_even(distinct_values * 100.0::DOUBLE / total, 2) END AS porcentaje_unicos,
+       (total - distinct_values - CASE WHEN nulls > 0 THEN 1 ELSE 0 END)::BIGINT AS duplicados,
+       most AS registro_mas_comun, least AS registro_menos_comun
+FROM t"""
+
+
+_CHUNK_COLUMNS = [("chunk_file", "text"), ("lat", "double"), ("lon", "double"), ("postcode", "text"),
+                  ("admin_district", "text"), ("region", "text"), ("latitude", "double"),
+                  ("longitude", "double"), ("estado_api", "long"), ("descripcion_estado", "text")]
+_STORE_REPORTED = [("postcode", "text"), ("admin_district", "text"), ("region", "text"),
+                   ("result_lat", "double"), ("result_lon", "double"), ("estado_api", "long"),
+                   ("descripcion_estado", "text")]
+
+#: Quality report of the results table.
+QUALITY_REPORT_SQL = _report_sql(_column_stats_sql("result_store", _STORE_REPORTED))
+
+#: Per-column statistics of the saved rows, one statement per report.
+_CHUNK_REPORT_SQL = _report_sql(_column_stats_sql("saved_chunks", _CHUNK_COLUMNS))
+NULL_COUNTS_SQL = (f"SELECT columna, total_registros, cantidad_nulos, porcentaje_nulos FROM ({_CHUNK_REPORT_SQL})")
+DISTINCT_COUNTS_SQL = f"SELECT columna, valores_unicos, porcentaje_unicos FROM ({_CHUNK_REPORT_SQL})"
+DUPLICATE_COUNTS_SQL = f"SELECT columna, duplicados FROM ({_CHUNK_REPORT_SQL})"
+MOST_COMMON_SQL = f"SELECT columna, registro_mas_comun FROM ({_CHUNK_REPORT_SQL})"
+LEAST_COMMON_SQL = f"SELECT columna, registro_menos_comun FROM ({_CHUNK_REPORT_SQL})"
+
+TOP_POSTCODES_SQL = """
+SELECT postcode, COUNT(*) AS frecuencia FROM saved_chunks WHERE postcode IS NOT NULL
+GROUP BY postcode ORDER BY frecuencia DESC, postcode LIMIT 10
+"""
+
+POSTCODE_FREQUENCY_RANKING_SQL = """
+WITH c AS (SELECT postcode, COUNT(*) AS frecuencia FROM saved_chunks WHERE postcode IS NOT NULL GROUP BY postcode)
+SELECT postcode, frecuencia, (DENSE_RANK() OVER (ORDER BY frecuencia DESC))::INTEGER AS rank,
+       round_even(frecuencia * 100.0::DOUBLE / SUM(frecuencia) OVER (), 2) AS pct
+FROM c
+"""
+
+OUTCOME_DESCRIPTION_AUDIT_SQL = """
+SELECT estado_api, descripcion_estado, COUNT(*) AS n_rows,
+       coalesce((estado_api, descripcion_estado) IN ((200, 'ok'), (200, 'OK'), (-1, 'timeout'),
+                (-2, 'error de conexion'), (0, 'error inesperado')) OR descripcion_estado = 'OK', FALSE) AS canonical
+FROM saved_chunks GROUP BY ALL
+"""
