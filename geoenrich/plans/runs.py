@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from geoenrich.functions.values import utc_day
 from geoenrich.operators import clean, ordering, quality, replies
 from geoenrich.plans import jobs, remote_jobs
+from geoenrich.plans.nearest import CLEAN_POINTS_CTE, GAZETTEER_CTE, candidates_cte
 from geoenrich.session import run_folder
 from geoenrich.sources import chunks as chunk_files
 from geoenrich.sources import error_log, jdbc, store
@@ -208,3 +209,109 @@ def enrich_points_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "bulk_replies")
     return remote_jobs.enrich_bulk(spark, remote_jobs.bulk_request_points(log),
                                    _paths(spark, "enrich_points_bulk"), bulk_log=log)
+
+
+# Reference SQL (DuckDB) stating what the runs above return, used by the tests.  Columns
+# holding the run's own time (created_at) are left out.
+
+
+
+_ENRICHED_SELECT = """
+SELECT p.lat, p.lon, b.b.postcode AS postcode, b.b.admin_district AS admin_district, b.b.region AS region,
+       b.b.latitude AS latitude, b.b.longitude AS longitude, 200::BIGINT AS estado_api,
+       CASE WHEN b.b IS NULL THEN 'OK' ELSE 'ok' END AS descripcion_estado"""
+
+RESUME_PENDING_SQL = f"""
+WITH {CLEAN_POINTS_CTE}
+SELECT lat, lon FROM clean c WHERE NOT EXISTS (SELECT 1 FROM saved_chunks s WHERE s.lat = c.lat AND s.lon = c.lon)
+"""
+
+ENRICH_POINTS_NEAREST_SQL = f"""
+WITH {CLEAN_POINTS_CTE},
+pend AS (SELECT lat, lon FROM clean c WHERE NOT EXISTS (SELECT 1 FROM saved_chunks s WHERE s.lat = c.lat AND s.lon = c.lon)),
+{GAZETTEER_CTE}, {candidates_cte("pend")}
+{_ENRICHED_SELECT}
+FROM pend p LEFT JOIN best b USING (lat, lon)
+"""
+
+SPLIT_CHUNKS_SQL = f"""
+WITH {CLEAN_POINTS_CTE},
+n AS (SELECT lat, lon, row_number() OVER (ORDER BY lat, lon) AS k, COUNT(*) OVER () AS total FROM clean)
+SELECT lat, lon, ((k - 1) // greatest(1, total // 500))::BIGINT AS chunk_id FROM n
+"""
+
+FIXED_BATCHES_SQL = f"""
+WITH {CLEAN_POINTS_CTE},
+n AS (SELECT lat, lon, row_number() OVER (ORDER BY lat, lon) AS k FROM clean)
+SELECT ((k - 1) // 100)::BIGINT AS batch_id, COUNT(*)::INTEGER AS n_points,
+       list({{'latitude': lat, 'longitude': lon}} ORDER BY k) AS geolocations
+FROM n GROUP BY 1
+"""
+
+RESUME_ENRICHMENT_SQL = f"""
+WITH saved AS (SELECT DISTINCT * FROM saved_chunks),
+latest AS (SELECT * EXCLUDE (chunk_file) FROM saved QUALIFY row_number() OVER (
+             PARTITION BY lat, lon ORDER BY regexp_extract(chunk_file, '(\\d+)\\D*$', 1)::BIGINT DESC,
+             postcode DESC, admin_district DESC, region DESC, latitude DESC, longitude DESC,
+             estado_api DESC, descripcion_estado DESC) = 1),
+{CLEAN_POINTS_CTE},
+pend AS (SELECT lat, lon FROM clean c WHERE NOT EXISTS (SELECT 1 FROM saved_chunks s WHERE s.lat = c.lat AND s.lon = c.lon)),
+{GAZETTEER_CTE}, {candidates_cte("pend")}
+SELECT lat, lon, postcode, admin_district, region, latitude, longitude, estado_api, descripcion_estado FROM latest
+UNION ALL
+{_ENRICHED_SELECT}
+FROM pend p LEFT JOIN best b USING (lat, lon)
+"""
+
+RUN_ALL_SQL = f"""
+WITH {CLEAN_POINTS_CTE},
+pend AS (SELECT lat, lon FROM clean c WHERE NOT EXISTS (SELECT 1 FROM saved_chunks s WHERE s.lat = c.lat AND s.lon = c.lon)),
+{GAZETTEER_CTE}, {candidates_cte("pend")},
+allrows AS (SELECT postcode FROM saved_chunks UNION ALL SELECT b.b.postcode FROM pend p LEFT JOIN best b USING (lat, lon))
+SELECT postcode, COUNT(*) AS frecuencia FROM allrows WHERE postcode IS NOT NULL
+GROUP BY postcode ORDER BY frecuencia DESC, postcode LIMIT 10
+"""
+
+DB_QUERY_SQL = """
+SELECT postcode, COUNT(*) AS frecuencia FROM result_store WHERE postcode IS NOT NULL
+GROUP BY postcode ORDER BY frecuencia DESC, postcode LIMIT 10
+"""
+
+COMPACT_CHUNKS_SQL = """
+SELECT lat, lon, postcode, admin_district, region, latitude, longitude, estado_api, descripcion_estado
+FROM saved_chunks
+"""
+
+STORE_APPEND_RESULTS_SQL = f"""
+WITH {CLEAN_POINTS_CTE},
+pend AS (SELECT lat, lon FROM clean c WHERE NOT EXISTS (SELECT 1 FROM saved_chunks s WHERE s.lat = c.lat AND s.lon = c.lon)),
+{GAZETTEER_CTE}, {candidates_cte("pend")},
+e AS ({_ENRICHED_SELECT} FROM pend p LEFT JOIN best b USING (lat, lon)),
+f AS (SELECT * FROM e WHERE NOT EXISTS (SELECT 1 FROM result_store r WHERE r.lat = e.lat AND r.lon = e.lon))
+SELECT (SELECT coalesce(MAX(id), 0) FROM result_store) + row_number() OVER (ORDER BY lat, lon) AS id,
+       lat, lon, postcode, admin_district, region, latitude AS result_lat, longitude AS result_lon,
+       estado_api, descripcion_estado
+FROM f
+"""
+
+DB_APPEND_SQL = """
+WITH s AS (SELECT DISTINCT lat, lon, postcode, admin_district, region, latitude, longitude, estado_api,
+                  descripcion_estado FROM saved_chunks),
+f AS (SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM result_store r WHERE r.lat = s.lat AND r.lon = s.lon))
+SELECT id, lat, lon, postcode, admin_district, region, result_lat, result_lon, estado_api, descripcion_estado
+FROM result_store
+UNION ALL
+SELECT (SELECT coalesce(MAX(id), 0) FROM result_store) + row_number() OVER (
+         ORDER BY lat NULLS FIRST, lon NULLS FIRST, postcode NULLS FIRST, estado_api NULLS FIRST,
+                  descripcion_estado NULLS FIRST) AS id,
+       lat, lon, postcode, admin_district, region, latitude, longitude, estado_api, descripcion_estado
+FROM f
+"""
+
+RESULTS_TABLE_SQL = """
+SELECT row_number() OVER (ORDER BY regexp_extract(chunk_file, '(\\d+)\\D*$', 1)::BIGINT NULLS FIRST,
+                          lat NULLS FIRST, lon NULLS FIRST, postcode NULLS FIRST) AS id,
+       lat, lon, postcode, admin_district, region, latitude AS result_lat, longitude AS result_lon,
+       estado_api, descripcion_estado
+FROM saved_chunks
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -30,6 +31,14 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _plain(v):
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
+    if isinstance(v, datetime.datetime) and not isinstance(v, pd.Timestamp):
+        return pd.Timestamp(v)
+    return v.item() if hasattr(v, "item") and not isinstance(v, pd.Timestamp) else v
+
+
 def _missing(v) -> bool:
     if isinstance(v, (list, tuple, dict)):
         return False
@@ -53,7 +62,7 @@ def rows_of(frame: pd.DataFrame) -> list[tuple]:
     frame = _normalise(frame)
     rows = []
     for rec in frame.itertuples(index=False, name=None):
-        rows.append(tuple(None if _missing(v) else (v.item() if hasattr(v, "item") else v) for v in rec))
+        rows.append(tuple(None if _missing(v) else _plain(v) for v in rec))
     return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
