@@ -50,3 +50,42 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved chunk rows stacked with the results table, aligned by column name."""
     return clean.union_by_name([read_table(spark, data_dir, "saved_chunks"),
                                 read_table(spark, data_dir, "result_store")])
+
+
+# Reference SQL (DuckDB) stating what the reports above return, used by the tests.
+
+_PRESENT = "lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)"
+
+DROP_NULLS_SQL = f"""
+SELECT * FROM coord_points
+WHERE source_file IS NOT NULL AND line_no IS NOT NULL AND captured_at IS NOT NULL AND {_PRESENT}
+"""
+
+DROP_DUPLICATES_SQL = """
+SELECT source_file, line_no, lat, lon, captured_at FROM coord_points
+QUALIFY row_number() OVER (PARTITION BY lat, lon ORDER BY source_file, line_no) = 1
+"""
+
+CAST_COLUMNS_SQL = "SELECT source_file, line_no::VARCHAR AS line_no, lat, lon, captured_at FROM coord_points"
+
+RENAME_COLUMNS_SQL = ("SELECT source_file, line_no, lat AS latitude, lon AS longitude, captured_at "
+                      "FROM coord_points")
+
+CLEAN_CHAIN_SQL = f"SELECT DISTINCT lat AS latitude, lon AS longitude FROM coord_points WHERE {_PRESENT}"
+
+BBOX_FILTER_SQL = """
+SELECT * FROM coord_points
+WHERE lat BETWEEN 49.9::DOUBLE AND 60.9::DOUBLE AND lon BETWEEN -8.6::DOUBLE AND 1.8::DOUBLE
+  AND NOT isnan(lat) AND NOT isnan(lon)
+"""
+
+PROJECT_COORDINATES_SQL = "SELECT lat, lon FROM coord_points"
+
+UNION_BY_NAME_SQL = """
+SELECT chunk_file, lat, lon, postcode, admin_district, region, latitude, longitude, estado_api,
+       descripcion_estado, NULL::BIGINT AS id, NULL::DOUBLE AS result_lat, NULL::DOUBLE AS result_lon,
+       NULL::TIMESTAMPTZ AS created_at FROM saved_chunks
+UNION ALL
+SELECT NULL, lat, lon, postcode, admin_district, region, NULL, NULL, estado_api, descripcion_estado,
+       id, result_lat, result_lon, created_at FROM result_store
+"""
