@@ -170,10 +170,15 @@ def nearest_postcode(points: DataFrame, gazetteer: DataFrame, radius_m: float =
 
 
 def _match(points: DataFrame, index: CellIndex, lat: str, lon: str) -> DataFrame:
-    joined = attach_candidates(points, index, lat, lon)
+    return best_candidate(attach_candidates(points, index, lat, lon), index, lat, lon)
+
+
+def best_candidate(joined: DataFrame, index: CellIndex, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Score the ``_candidates`` attached to each point and keep the nearest within reach."""
     best = F.array_min(_within(index, lat, lon, CANDIDATE_FIELDS))
-    return (joined.withColumn("_best", best).drop("_candidates")
-            .select(*points.columns, *[F.col(f"_best.{f}").alias(f) for f in MATCH_COLUMNS]))
+    columns = [c for c in joined.columns if c != "_candidates"]
+    return (joined.withColumn("_best", best)
+            .select(*columns, *[F.col(f"_best.{f}").alias(f) for f in MATCH_COLUMNS]))
 
 
 def _within(index: CellIndex, lat: str, lon: str, fields: list[str]) -> Column:

@@ -76,7 +76,12 @@ def nearest_as_enriched(points: DataFrame, gazetteer: DataFrame, radius_m: float
                         index: spatial.CellIndex | None = None) -> DataFrame:
     """Distinct points enriched by the nearest-postcode search, in the saved row shape:
     status 200 everywhere, 'ok' when matched and 'OK' when not."""
-    matched = spatial.nearest_postcode(points, gazetteer, radius_m, index=index, distinct_points=True)
+    return as_enriched(spatial.nearest_postcode(points, gazetteer, radius_m, index=index,
+                                                distinct_points=True))
+
+
+def as_enriched(matched: DataFrame) -> DataFrame:
+    """Nearest-postcode matches in the saved row shape ('ok' when matched, 'OK' when not)."""
     found = F.col("postcode").isNotNull()
     return matched.select(
         "lat", "lon", "postcode", "admin_district", "region", "latitude", "longitude",
@@ -166,34 +171,33 @@ def chunked_enrichment(spark: SparkSession, rows: DataFrame, gazetteer: DataFram
                        parts: int = 500, max_rounds: int | None = None) -> DataFrame:
     """Enrich pending points one chunk per round, committing each chunk file before the next.
 
-    The pending points are cut into chunks once and staged as a table partitioned by
-    chunk, so each round reads only its own chunk.  A stop loses at most the chunk in
-    flight; a restart recomputes what is pending from the committed chunk files and
-    carries on after the last one.  ``max_rounds`` stops early (for a planned pause).
-    Returns the union of the chunk files written by this and earlier rounds of the loop.
+    The pending points are cut into chunks once and staged, each with its cell's
+    candidate postcodes, as a table partitioned by chunk.  A round reads only its own
+    chunk's folder, scores the candidates and writes only its own chunk folder -- one
+    small job, so the rounds cost the same however many chunks exist.  A stop loses at
+    most the chunk in flight (a rewritten chunk replaces its own folder); a restart
+    recomputes what is pending from the committed chunk files and carries on after the
+    last one.  ``max_rounds`` stops early (for a planned pause).  Returns the rows of all
+    chunk files written by the loop so far.
     """
     saved = saved_rows(spark, paths, earlier_saved)
     pending = pending_points(rows, saved)
     base = chunk_files.last_chunk_number(saved) + 1
     staged_path = f"{paths.chunks.rstrip('/')}_staging/from_{base}"
-    chunked = ordering.split_chunks(pending, parts)
-    chunked.write.mode("overwrite").partitionBy("chunk_id").parquet(staged_path)
-    chunk_ids = sorted(r["chunk_id"] for r in
-                       spark.read.parquet(staged_path).select("chunk_id").distinct().collect()) \
-        if not pending.isEmpty() else []
     index = spatial.build_index(gazetteer, radius_m)
-    index = spatial.CellIndex(cells=index.cells.cache(), grid=index.grid,
-                              broadcast=index.broadcast, radius_m=index.radius_m)
-    try:
-        for done, chunk_id in enumerate(chunk_ids):
-            if max_rounds is not None and done >= max_rounds:
-                break
-            points = spark.read.parquet(staged_path).filter(F.col("chunk_id") == chunk_id).select("lat", "lon")
-            enriched = nearest_as_enriched(points, gazetteer, radius_m, index=index)
-            named = enriched.withColumn("chunk_file", chunk_files.chunk_name(F.lit(base + chunk_id)))
-            chunk_files.write_chunks(named, paths.chunks)
-    finally:
-        index.cells.unpersist()
+    with_candidates = spatial.attach_candidates(ordering.split_chunks(pending, parts), index)
+    with_candidates.write.mode("overwrite").partitionBy("chunk_id").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    chunk_ids = sorted(r["chunk_id"] for r in staged.select("chunk_id").distinct().collect()) \
+        if staged.columns else []
+    schema = staged.drop("chunk_id").schema
+    for done, chunk_id in enumerate(chunk_ids):
+        if max_rounds is not None and done >= max_rounds:
+            break
+        chunk = spark.read.schema(schema).parquet(f"{staged_path}/chunk_id={chunk_id}")
+        enriched = as_enriched(spatial.best_candidate(chunk, index))
+        target = f"{paths.chunks.rstrip('/')}/chunk_file=chunk_{base + chunk_id}.csv"
+        enriched.select(*ENRICHED_COLUMNS).write.mode("overwrite").options(**chunk_files.CSV_OPTIONS).csv(target)
     return chunk_files.read_chunks(spark, paths.chunks).select(*ENRICHED_COLUMNS)
 
 
