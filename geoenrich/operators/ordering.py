@@ -59,7 +59,7 @@ def split_chunks(points: DataFrame, parts: int = 500, order: Sequence[str] = ("l
     725 chunks of 2.
     """
     numbered = ordered_row_number(points, list(order), name="_n")
-    n = numbered.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    n = numbered.agg(F.max("_n").alias("n")).first()["n"] or 0
     size = max(1, int(n) // parts)
     return numbered.withColumn("chunk_id", F.floor((F.col("_n") - 1) / F.lit(size)).cast("bigint")).drop("_n")
 

@@ -114,36 +114,42 @@ def bulk_outcomes(bulk_log: DataFrame) -> DataFrame:
     points, so its explode is bounded.
     """
     final = final_bulk_replies(bulk_log)
-    request = F.from_json("request_body", R.BULK_REQUEST_SCHEMA)
+    points = F.from_json("request_body", R.BULK_REQUEST_SCHEMA)["geolocations"]
     body = F.from_json("body", R.BULK_BODY_SCHEMA)
-    staged = final.select(
+    parsed = final.select(
         "batch_id", "requested_at", "http_status", "failure",
-        R.is_json_object(F.col("body")).alias("_is_object"),
-        body.alias("_body"),
-        F.size(request["geolocations"]).alias("_n_request"),
-        F.posexplode(request["geolocations"]).alias("position", "_point"))
-    element = F.get(F.col("_body.result"), F.col("position"))
-    first = F.get(element["result"], 0)
-    n_candidates = R.candidate_count(element["result"])
+        R.is_json_object(F.col("body")).alias("_is_object"), body.alias("_body"), points.alias("_points"))
+    elements = F.coalesce(F.col("_body.result"), F.array_repeat(F.lit(None).cast(_BULK_ELEMENT), 0))
     timeout = F.coalesce(F.col("failure") == F.lit(R.TIMEOUT_FAILURE), F.lit(False))
     connection = F.col("http_status").isNull() | (F.col("http_status") >= 400)
     readable = (F.col("_is_object") & F.coalesce(F.col("_body.status") == 200, F.lit(False))
-                & F.coalesce(F.size(F.col("_body.result")) == F.col("_n_request"), F.lit(False)))
+                & F.coalesce(F.size(F.col("_body.result")) == F.size(F.col("_points")), F.lit(False)))
     code = (F.when(timeout, F.lit(R.TIMEOUT_CODE)).when(connection, F.lit(R.CONNECTION_CODE))
             .when(~readable, F.lit(R.UNEXPECTED_CODE)).otherwise(F.lit(R.OK_CODE)))
-    text = (F.when(timeout, F.lit(R.TIMEOUT_TEXT)).when(connection, F.lit(R.CONNECTION_TEXT))
-            .when(~readable, F.lit(R.UNEXPECTED_TEXT))
+    # Pair point i with reply element i before exploding, so that each row carries only
+    # its own element rather than the whole reply.
+    staged = parsed.select(
+        "batch_id", "requested_at", code.cast("bigint").alias("estado_api"),
+        F.posexplode(F.arrays_zip(F.col("_points").alias("point"), elements.alias("element")))
+        .alias("position", "_pair")).filter(F.col("_pair.point").isNotNull())
+    n_candidates = R.candidate_count(F.col("_pair.element.result"))
+    text = (F.when(F.col("estado_api") == R.TIMEOUT_CODE, F.lit(R.TIMEOUT_TEXT))
+            .when(F.col("estado_api") == R.CONNECTION_CODE, F.lit(R.CONNECTION_TEXT))
+            .when(F.col("estado_api") == R.UNEXPECTED_CODE, F.lit(R.UNEXPECTED_TEXT))
             .when(n_candidates > 0, F.lit(R.OK_TEXT)).otherwise(F.lit(R.NO_RESULT_TEXT)))
-    out = staged.withColumns({"estado_api": code.cast("bigint"), "descripcion_estado": text,
-                              "_first": first})
+    out = staged.withColumns({"descripcion_estado": text, "_first": F.get(F.col("_pair.element.result"), 0)})
     ok = F.col("descripcion_estado") == F.lit(R.OK_TEXT)
     return out.select(
         "batch_id", F.col("position").cast("int").alias("position"),
-        F.col("_point.latitude").alias("lat"), F.col("_point.longitude").alias("lon"),
+        F.col("_pair.point.latitude").alias("lat"), F.col("_pair.point.longitude").alias("lon"),
         *[F.when(ok, F.col(f"_first.{f}")).alias(f) for f in _POSTCODE_FIELDS],
         "estado_api", "descripcion_estado", "requested_at")
 
 
+_BULK_ELEMENT = (f"struct<query: struct<latitude: double, longitude: double>, "
+                 f"result: array<{R.CANDIDATE_SCHEMA}>>")
+
+
 def latest_bulk_outcome_per_point(outcomes: DataFrame) -> DataFrame:
     """One row per point: the batch with the latest request time, then the larger batch id."""
     payload = [c for c in ENRICHED_COLUMNS if c not in ("lat", "lon")]

@@ -103,18 +103,16 @@ def save_new_rows(spark: SparkSession, enriched: DataFrame, paths: RunPaths, sav
                   records: DataFrame | None = None) -> DataFrame:
     """Save newly enriched rows: chunk files, results-table rows and error-log lines.
 
-    Rows are cut into chunks as ``split_chunks`` does and numbered after the last saved
-    chunk; the chunk files are the record of the run, and the results table and error log
-    are derived from the chunk files read back (``records``, when given, are the error-log
-    lines to append instead of one per unmatched row).  Returns the new rows read back.
+    Rows are cut into chunks as ``split_chunks`` does (which checkpoints them, cutting the
+    lineage of the enrichment) and numbered after the last saved chunk.  The chunk files,
+    the results-table rows and the error-log lines (``records`` when given, else one per
+    unmatched row) are all written from that one materialised copy.  Returns the new rows.
     """
     base = chunk_files.last_chunk_number(saved) + 1
     chunked = ordering.split_chunks(enriched, parts)
     named = chunked.withColumn("chunk_file", chunk_files.chunk_name(F.col("chunk_id") + F.lit(base)))
     chunk_files.write_chunks(named, paths.chunks)
-    written = (chunk_files.read_chunks(spark, paths.chunks)
-               .filter(chunk_files.chunk_number(F.col("chunk_file")) >= base))
-    rows = written.select(*ENRICHED_COLUMNS)
+    rows = named.select(*ENRICHED_COLUMNS)
     store.append_store(store.new_store_rows(rows, existing_store), paths.store)
     error_log.append_records(records if records is not None else no_result_records(rows), paths.errors)
     return rows
