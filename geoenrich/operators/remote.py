@@ -84,6 +84,11 @@ class _Throttle:
         self.next_at = now + self.interval
 
 
+def _stamp(seconds: float) -> pd.Timestamp:
+    """Epoch seconds as a UTC timestamp with microsecond resolution."""
+    return pd.Timestamp(int(round(seconds * 1_000_000)), unit="us", tz="UTC")
+
+
 def _call(send: Callable[[], Reply]) -> Reply:
     try:
         return send()
@@ -125,7 +130,7 @@ def fetch_replies(points: DataFrame, transport: Transport, policy: LookupPolicy
                     return transport(lat, lon, policy.timeout_s)
                 for attempt, started, reply, elapsed in _attempts(send, policy, throttle, sleep, clock):
                     out.append({"request_id": (part << 32) + seq, "lat": float(lat), "lon": float(lon),
-                                "attempt": attempt, "requested_at": pd.Timestamp(started, unit="s"),
+                                "attempt": attempt, "requested_at": _stamp(started),
                                 "http_status": reply.http_status, "retry_after": reply.retry_after,
                                 "failure": reply.failure, "elapsed_ms": elapsed, "body": reply.body})
                     seq += 1
@@ -162,7 +167,7 @@ def fetch_bulk_replies(batches: DataFrame, transport: BulkTransport,
                     return transport(body, policy.timeout_s)
                 for attempt, started, reply, _ in _attempts(send, policy, throttle, sleep, clock):
                     out.append({"batch_id": int(batch_id), "attempt": attempt,
-                                "requested_at": pd.Timestamp(started, unit="s"),
+                                "requested_at": _stamp(started),
                                 "http_status": reply.http_status, "failure": reply.failure,
                                 "request_body": request_body, "body": reply.body})
             yield _frame(out, BULK_LOG_COLUMNS)

@@ -15,6 +15,9 @@ from geoenrich.functions.values import from_epoch_seconds, nan_to_null
 #: A record as written: the point, the error text and epoch seconds.
 RECORD_SCHEMA = "lat double, lon double, error string, timestamp double"
 
+# A non-finite number token after a colon, comma or bracket.
+_NON_FINITE = r"([:,\[]\s*)(?:NaN|-?Infinity)"
+
 # One flat JSON object: any run of non-brace, non-quote characters or quoted strings.
 _OBJECT_PATTERN = r'\{(?:[^{}"]|"(?:[^"\\]|\\.)*")*\}'
 
@@ -35,7 +38,9 @@ def split_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     line = F.col(line_col)
     objects = F.regexp_extract_all(line, F.lit(_OBJECT_PATTERN), 0)
     residue = F.trim(F.regexp_replace(line, _OBJECT_PATTERN, ""))
-    unparsable = F.exists(objects, lambda o: F.json_object_keys(o).isNull())
+    # Loggers write NaN and Infinity for non-finite floats; they are valid records here.
+    unparsable = F.exists(objects, lambda o: F.json_object_keys(
+        F.regexp_replace(o, _NON_FINITE, "$1null")).isNull())
     return (lines.withColumn("objects", F.coalesce(objects, F.array().cast("array<string>")))
             .withColumn("broken", (F.coalesce(residue, F.lit("")) != "") | F.coalesce(unparsable, F.lit(False))))
 
