@@ -28,7 +28,11 @@ def ordered_row_number(df: DataFrame, order: Sequence[str | Column], name: str =
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # A per-row tie-breaker lets the range partitioner split runs of equal keys, so a key
+    # repeated on a large share of the rows still spreads over many tasks.
+    keys = list(order) + [F.col("_tie")]
+    ordered = (df.withColumn("_tie", F.monotonically_increasing_id())
+               .repartitionByRange(parts, *keys).sortWithinPartitions(*keys).drop("_tie")
                .withColumn("_mid", F.monotonically_increasing_id())
                .checkpoint(eager=True))
     pid = F.shiftright(F.col("_mid"), _PARTITION_SHIFT)

@@ -73,8 +73,8 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     spark = SparkSession.getActiveSession() or df.sparkSession
     names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "columna string, _ord int")
     joined = names.join(F.broadcast(stats), on="columna", how="left")
-    n_rows = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    total = F.lit(int(n_rows)).cast("bigint")
+    # Every column's value counts add up to the row count; an empty table has no groups.
+    total = F.coalesce(F.col("_total"), F.lit(0)).cast("bigint")
     nulls = F.coalesce(F.col("_nulls"), F.lit(0)).cast("bigint")
     distinct = F.coalesce(F.col("_distinct"), F.lit(0)).cast("bigint")
     return joined.select(

@@ -19,6 +19,7 @@ from geoenrich.functions.geo import UK_BOX, BoundingBox
 from geoenrich.functions.values import epoch_seconds
 from geoenrich.operators import clean, ordering, quality, spatial
 from geoenrich.operators.replies import remote_outcomes
+from geoenrich.session import checkpoint_root
 from geoenrich.sources import chunks as chunk_files
 from geoenrich.sources import csv_io, error_log, store
 from geoenrich.sources.tables import ENRICHED_COLUMNS, ENRICHED_SCHEMA, STORE_COLUMNS
@@ -130,7 +131,10 @@ def enrich_nearest(spark: SparkSession, rows: DataFrame, gazetteer: DataFrame, p
     """
     saved = saved_rows(spark, paths, earlier_saved)
     existing_store = stored_rows(spark, paths, earlier_store)
-    pending = pending_points(rows, saved)
+    checkpoint_root(spark)
+    # Materialise the pending points once: the emptiness check and the enrichment then
+    # share one scan of the raw rows, and the enrichment's lineage starts here.
+    pending = pending_points(rows, saved).checkpoint(eager=True)
     if pending.isEmpty():
         return spark.createDataFrame([], ENRICHED_SCHEMA)
     enriched = nearest_as_enriched(pending, gazetteer, radius_m)

@@ -89,5 +89,7 @@ def keyed_copy(store: DataFrame, path: str, keys: Sequence[str], files: int | No
     pushed-down equality filter skip every other file and row group.
     """
     parts = files or int(store.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (store.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    # The id breaks ties, so rows sharing a hot key spread over several files in order.
+    order = list(keys) + (["id"] if "id" in store.columns and "id" not in keys else [])
+    (store.repartitionByRange(parts, *order).sortWithinPartitions(*order)
      .write.mode("overwrite").parquet(path))
