@@ -61,9 +61,10 @@ def final_replies(log: DataFrame) -> DataFrame:
     """Each point's final reply: its distinct request with the highest attempt.
 
     A ``max`` over a struct led by ``attempt`` picks it; the aggregate is combined
-    map-side, so a point asked about many times never gathers in one task.
+    map-side, so a point asked about many times never gathers in one task.  Copies of a
+    logged row are identical, so they need no removal before the ``max``.
     """
-    requests = distinct_requests(log)
+    requests = log
     payload = [c for c in requests.columns if c not in ("lat", "lon", "attempt", "requested_at", "request_id")]
     last = F.max(F.struct("attempt", "requested_at", "request_id", *payload)).alias("_last")
     return (requests.groupBy("lat", "lon").agg(last)

@@ -82,12 +82,15 @@ def nearest_as_enriched(points: DataFrame, gazetteer: DataFrame, radius_m: float
 
 
 def as_enriched(matched: DataFrame) -> DataFrame:
-    """Nearest-postcode matches in the saved row shape ('ok' when matched, 'OK' when not)."""
+    """Nearest-postcode matches in the saved row shape ('ok' when matched, 'OK' when not);
+    a ``chunk_id`` column is kept when present."""
     found = F.col("postcode").isNotNull()
+    extra = ["chunk_id"] if "chunk_id" in matched.columns else []
     return matched.select(
         "lat", "lon", "postcode", "admin_district", "region", "latitude", "longitude",
         F.lit(R.OK_CODE).cast("bigint").alias("estado_api"),
-        F.when(found, F.lit(R.OK_TEXT)).otherwise(F.lit(R.NO_RESULT_TEXT)).alias("descripcion_estado"))
+        F.when(found, F.lit(R.OK_TEXT)).otherwise(F.lit(R.NO_RESULT_TEXT)).alias("descripcion_estado"),
+        *extra)
 
 
 def no_result_records(enriched: DataFrame) -> DataFrame:
@@ -105,12 +108,13 @@ def save_new_rows(spark: SparkSession, enriched: DataFrame, paths: RunPaths, sav
     """Save newly enriched rows: chunk files, results-table rows and error-log lines.
 
     Rows are cut into chunks as ``split_chunks`` does (which checkpoints them, cutting the
-    lineage of the enrichment) and numbered after the last saved chunk.  The chunk files,
+    lineage of the enrichment) unless they already carry ``chunk_id``, and the chunks are
+    numbered after the last saved chunk.  The chunk files,
     the results-table rows and the error-log lines (``records`` when given, else one per
     unmatched row) are all written from that one materialised copy.  Returns the new rows.
     """
     base = chunk_files.last_chunk_number(saved) + 1
-    chunked = ordering.split_chunks(enriched, parts)
+    chunked = enriched if "chunk_id" in enriched.columns else ordering.split_chunks(enriched, parts)
     named = chunked.withColumn("chunk_file", chunk_files.chunk_name(F.col("chunk_id") + F.lit(base)))
     chunk_files.write_chunks(named, paths.chunks)
     rows = named.select(*ENRICHED_COLUMNS)
@@ -137,7 +141,11 @@ def enrich_nearest(spark: SparkSession, rows: DataFrame, gazetteer: DataFrame, p
     pending = pending_points(rows, saved).checkpoint(eager=True)
     if pending.isEmpty():
         return spark.createDataFrame([], ENRICHED_SCHEMA)
-    enriched = nearest_as_enriched(pending, gazetteer, radius_m)
+    # Chunk the points before the search (numbering needs only the coordinates), then
+    # materialise the enriched rows once for the three sinks.
+    chunked = ordering.split_chunks(pending, parts)
+    matched = spatial.nearest_postcode(chunked, gazetteer, radius_m, distinct_points=True)
+    enriched = as_enriched(matched).checkpoint(eager=True)
     return save_new_rows(spark, enriched, paths, saved, existing_store, parts)
 
 

@@ -85,12 +85,19 @@ def fixed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_append_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly enriched rows appended to the results table; the appended rows read back."""
+    return append_new_results(spark, data_dir, _paths(spark, "store_append_results").store)
+
+
+def append_new_results(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Append the enrichment's rows for points not yet stored -- in ``result_store`` or
+    already appended at ``target`` -- to the results table at ``target``; returns the rows
+    appended at ``target`` so far.  Running it again appends nothing."""
     rows = _rows(spark, data_dir)
     saved = read_table(spark, data_dir, "saved_chunks")
-    existing = read_table(spark, data_dir, "result_store")
+    existing = read_table(spark, data_dir, "result_store").select(*store.STORE_COLUMNS).unionByName(
+        store.read_store(spark, target))
     enriched = jobs.nearest_as_enriched(jobs.pending_points(rows, saved),
                                         read_table(spark, data_dir, "postcode_ref"))
-    target = _paths(spark, "store_append_results").store
     store.append_store(store.new_store_rows(enriched, existing), target)
     return store.read_store(spark, target)
 

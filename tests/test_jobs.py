@@ -110,3 +110,19 @@ def test_ingest_error_log_equals_python_parser(spark, folder):
             want.append((r.log_file, r.line_no, k, None if lat != lat else lat, o.get("error")))
     got = [(r.log_file, r.line_no, r.obj_index, r.lat, r.error) for r in runs.ingest_error_log(spark, data).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_store_append_twice_appends_nothing(spark, sf0001):
+    target = run_folder(spark, "append-twice") + "/store"
+    first = runs.append_new_results(spark, sf0001, target).count()
+    assert first > 0
+    assert runs.append_new_results(spark, sf0001, target).count() == first
+
+
+def test_reconcile_can_close_the_gap(spark, sf001):
+    from geoenrich.plans import audits
+    target = run_folder(spark, "reconcile") + "/store"
+    gaps = audits.reconcile_store_with_chunks(spark, sf001, append_to=target)
+    chunks_only = gaps.filter("side = 'chunks_only'").select("lat", "lon").distinct().count()
+    appended = store.read_store(spark, target).select("lat", "lon").distinct().count()
+    assert appended == chunks_only
