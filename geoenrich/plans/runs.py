@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from geoenrich.functions.values import utc_day
 from geoenrich.operators import clean, ordering, quality, replies
 from geoenrich.plans import jobs, remote_jobs
+from geoenrich.plans.lookups import CLASSIFY_OUTCOME_SQL, REMOTE_LOOKUP_SQL
 from geoenrich.plans.nearest import CLEAN_POINTS_CTE, GAZETTEER_CTE, candidates_cte
 from geoenrich.session import run_folder
 from geoenrich.sources import chunks as chunk_files
@@ -322,3 +323,63 @@ SELECT row_number() OVER (ORDER BY regexp_extract(chunk_file, '(\\d+)\\D*$', 1):
        estado_api, descripcion_estado
 FROM saved_chunks
 """
+
+
+ENRICH_POINTS_REMOTE_SQL = f"""
+WITH x AS ({REMOTE_LOOKUP_SQL}), {CLEAN_POINTS_CTE}
+SELECT x.* FROM x JOIN clean USING (lat, lon)
+WHERE NOT EXISTS (SELECT 1 FROM saved_chunks s WHERE s.lat = x.lat AND s.lon = x.lon)
+"""
+
+RETRY_FAILED_LOOKUPS_SQL = f"""
+WITH x AS ({REMOTE_LOOKUP_SQL}),
+good AS (SELECT * FROM x WHERE estado_api NOT IN (-1, -2, 0)),
+s AS (SELECT DISTINCT lat, lon, postcode, admin_district, region, latitude, longitude, estado_api, descripcion_estado
+      FROM saved_chunks),
+r AS (SELECT s.lat, s.lon,
+             CASE WHEN s.estado_api IN (-1, -2, 0) AND g.estado_api IS NOT NULL THEN g.postcode ELSE s.postcode END AS postcode,
+             CASE WHEN s.estado_api IN (-1, -2, 0) AND g.estado_api IS NOT NULL THEN g.admin_district ELSE s.admin_district END AS admin_district,
+             CASE WHEN s.estado_api IN (-1, -2, 0) AND g.estado_api IS NOT NULL THEN g.region ELSE s.region END AS region,
+             CASE WHEN s.estado_api IN (-1, -2, 0) AND g.estado_api IS NOT NULL THEN g.latitude ELSE s.latitude END AS latitude,
+             CASE WHEN s.estado_api IN (-1, -2, 0) AND g.estado_api IS NOT NULL THEN g.longitude ELSE s.longitude END AS longitude,
+             CASE WHEN s.estado_api IN (-1, -2, 0) AND g.estado_api IS NOT NULL THEN g.estado_api ELSE s.estado_api END AS estado_api,
+             CASE WHEN s.estado_api IN (-1, -2, 0) AND g.estado_api IS NOT NULL THEN g.descripcion_estado ELSE s.descripcion_estado END AS descripcion_estado
+      FROM s LEFT JOIN good g ON s.lat = g.lat AND s.lon = g.lon)
+SELECT DISTINCT * FROM r
+"""
+
+UPSERT_STORE_RESULTS_SQL = f"""
+WITH x AS ({REMOTE_LOOKUP_SQL}),
+good AS (SELECT * FROM x WHERE estado_api NOT IN (-1, -2, 0)),
+upd AS (SELECT r.id, r.lat, r.lon,
+               CASE WHEN r.estado_api IN (-1, -2, 0) AND g.estado_api IS NOT NULL THEN g.postcode ELSE r.postcode END AS postcode,
+               CASE WHEN r.estado_api IN (-1, -2, 0) AND g.estado_api IS NOT NULL THEN g.admin_district ELSE r.admin_district END AS admin_district,
+               CASE WHEN r.estado_api IN (-1, -2, 0) AND g.estado_api IS NOT NULL THEN g.region ELSE r.region END AS region,
+               CASE WHEN r.estado_api IN (-1, -2, 0) AND g.estado_api IS NOT NULL THEN g.latitude ELSE r.result_lat END AS result_lat,
+               CASE WHEN r.estado_api IN (-1, -2, 0) AND g.estado_api IS NOT NULL THEN g.longitude ELSE r.result_lon END AS result_lon,
+               CASE WHEN r.estado_api IN (-1, -2, 0) AND g.estado_api IS NOT NULL THEN g.estado_api ELSE r.estado_api END AS estado_api,
+               CASE WHEN r.estado_api IN (-1, -2, 0) AND g.estado_api IS NOT NULL THEN g.descripcion_estado ELSE r.descripcion_estado END AS descripcion_estado
+        FROM result_store r LEFT JOIN good g ON r.lat = g.lat AND r.lon = g.lon),
+ins AS (SELECT (SELECT MAX(id) FROM result_store) + row_number() OVER (ORDER BY lat, lon) AS id, lat, lon, postcode,
+               admin_district, region, latitude AS result_lat, longitude AS result_lon, estado_api, descripcion_estado
+        FROM x WHERE NOT EXISTS (SELECT 1 FROM result_store r WHERE r.lat = x.lat AND r.lon = x.lon))
+SELECT * FROM upd UNION ALL SELECT * FROM ins
+"""
+
+ERROR_LOG_SQL = f"""
+WITH c AS ({CLASSIFY_OUTCOME_SQL}), r AS (SELECT DISTINCT ON (request_id) request_id, lat, lon FROM lookup_replies)
+SELECT c.request_id, r.lat, r.lon, c.error FROM c JOIN r USING (request_id) WHERE c.error IS NOT NULL
+"""
+
+KEYED_LOOKUP_POSTCODE_SQL = """
+WITH top AS (SELECT postcode FROM result_store WHERE postcode IS NOT NULL GROUP BY postcode
+             ORDER BY COUNT(*) DESC, postcode LIMIT 10)
+SELECT id, lat, lon, postcode, admin_district, region, result_lat, result_lon, estado_api, descripcion_estado, created_at
+FROM result_store WHERE postcode IN (SELECT postcode FROM top)
+"""
+
+KEYED_LOOKUP_COORDINATES_SQL = """
+WITH top AS (SELECT lat, lon FROM result_store GROUP BY lat, lon ORDER BY COUNT(*) DESC, lat, lon LIMIT 10)
+SELECT id, lat, lon, postcode, admin_district, region, result_lat, result_lon, estado_api, descripcion_estado, created_at
+FROM result_store WHERE (lat, lon) IN (SELECT (lat, lon) FROM top)
+"""

@@ -16,17 +16,28 @@ CASES = [
     (runs.store_append_results, runs.STORE_APPEND_RESULTS_SQL),
     (runs.db_append, runs.DB_APPEND_SQL),
     (runs.results_table, runs.RESULTS_TABLE_SQL),
+    (runs.enrich_points_remote, runs.ENRICH_POINTS_REMOTE_SQL),
+    (runs.retry_failed_lookups, runs.RETRY_FAILED_LOOKUPS_SQL),
+    (runs.upsert_store_results, runs.UPSERT_STORE_RESULTS_SQL),
+    (runs.keyed_lookup_postcode, runs.KEYED_LOOKUP_POSTCODE_SQL),
+    (runs.keyed_lookup_coordinates, runs.KEYED_LOOKUP_COORDINATES_SQL),
 ]
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, query, sql):
     out = query(spark, sf001)
-    if "created_at" in out.columns:
+    if "created_at" in out.columns and "created_at" not in sql:
         out = out.drop("created_at")
     assert_same(out, sql, sf001)
 
 
+def test_error_log_records(spark, sf001):
+    out = runs.error_log_records(spark, sf001)
+    assert out.filter("timestamp < 1767225600").count() == 0
+    assert_same(out.drop("timestamp"), runs.ERROR_LOG_SQL, sf001)
+
+
 def test_fixed_batches(spark, sf001):
     from tests.oracle import duckdb_frame
     got = {r["batch_id"]: r for r in runs.fixed_batches(spark, sf001).collect()}
