@@ -253,10 +253,11 @@ def retry_failed(spark: SparkSession, saved: DataFrame, reply_log: DataFrame, pa
     renamed = outcomes.select("lat", "lon", *[F.col(c).alias(f"_new_{c}") for c in payload])
     joined = saved.join(renamed, on=["lat", "lon"], how="left")
     replace = failed() & F.col("_new_estado_api").isNotNull()
+    checkpoint_root(spark)
     updated = joined.select(
         "chunk_file", "lat", "lon",
         *[F.when(replace, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in payload],
-        replace.alias("_changed"))
+        replace.alias("_changed")).checkpoint(eager=True)
     changed_chunks = updated.filter("_changed").select("chunk_file").distinct()
     base = chunk_files.last_chunk_number(saved) + 1
     rewritten = (updated.join(changed_chunks, on="chunk_file", how="left_semi")
