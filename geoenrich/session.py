@@ -13,13 +13,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings every job relies on: adaptive execution with skew splitting, UTC session time.
+#: Settings the jobs are tuned for: adaptive execution with skew splitting, UTC session time.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (deduplicated points, running counts) lives in RocksDB, off the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
