@@ -56,16 +56,18 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def split_chunks(points: DataFrame, parts: int = 500, order: Sequence[str] = ("lat", "lon")) -> DataFrame:
+def split_chunks(points: DataFrame, parts: int = 500, order: Sequence[str] = ("lat", "lon"),
+                 number: str | None = None) -> DataFrame:
     """Add ``chunk_id = (number - 1) div max(1, n div parts)`` over points numbered in order.
 
     The remainder of ``n div parts`` makes extra chunks, so 1,450 points in 500 parts give
-    725 chunks of 2.
+    725 chunks of 2.  With ``number``, the 1-based position is kept in that column.
     """
     numbered = ordered_row_number(points, list(order), name="_n")
     n = numbered.agg(F.max("_n").alias("n")).first()["n"] or 0
     size = max(1, int(n) // parts)
-    return numbered.withColumn("chunk_id", F.floor((F.col("_n") - 1) / F.lit(size)).cast("bigint")).drop("_n")
+    out = numbered.withColumn("chunk_id", F.floor((F.col("_n") - 1) / F.lit(size)).cast("bigint"))
+    return out.withColumnRenamed("_n", number) if number else out.drop("_n")
 
 
 def fixed_batches(points: DataFrame, size: int = 100, lat: str = "lat", lon: str = "lon") -> DataFrame:

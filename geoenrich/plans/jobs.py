@@ -83,9 +83,9 @@ def nearest_as_enriched(points: DataFrame, gazetteer: DataFrame, radius_m: float
 
 def as_enriched(matched: DataFrame) -> DataFrame:
     """Nearest-postcode matches in the saved row shape ('ok' when matched, 'OK' when not);
-    a ``chunk_id`` column is kept when present."""
+    ``chunk_id`` and ``_position`` columns are kept when present."""
     found = F.col("postcode").isNotNull()
-    extra = ["chunk_id"] if "chunk_id" in matched.columns else []
+    extra = [c for c in ("chunk_id", "_position") if c in matched.columns]
     return matched.select(
         "lat", "lon", "postcode", "admin_district", "region", "latitude", "longitude",
         F.lit(R.OK_CODE).cast("bigint").alias("estado_api"),
@@ -118,7 +118,10 @@ def save_new_rows(spark: SparkSession, enriched: DataFrame, paths: RunPaths, sav
     named = chunked.withColumn("chunk_file", chunk_files.chunk_name(F.col("chunk_id") + F.lit(base)))
     chunk_files.write_chunks(named, paths.chunks)
     rows = named.select(*ENRICHED_COLUMNS)
-    store.append_store(store.new_store_rows(rows, existing_store), paths.store)
+    numbered = "_position" in named.columns
+    candidates = named.select(*ENRICHED_COLUMNS, "_position") if numbered else rows
+    store.append_store(store.new_store_rows(candidates, existing_store,
+                                            number="_position" if numbered else None), paths.store)
     error_log.append_records(records if records is not None else no_result_records(rows), paths.errors)
     return rows
 
@@ -143,7 +146,7 @@ def enrich_nearest(spark: SparkSession, rows: DataFrame, gazetteer: DataFrame, p
         return spark.createDataFrame([], ENRICHED_SCHEMA)
     # Chunk the points before the search (numbering needs only the coordinates), then
     # materialise the enriched rows once for the three sinks.
-    chunked = ordering.split_chunks(pending, parts)
+    chunked = ordering.split_chunks(pending, parts, number="_position")
     matched = spatial.nearest_postcode(chunked, gazetteer, radius_m, distinct_points=True)
     enriched = as_enriched(matched).checkpoint(eager=True)
     return save_new_rows(spark, enriched, paths, saved, existing_store, parts)

@@ -69,12 +69,31 @@ def next_id(store: DataFrame) -> int:
 
 
 def new_store_rows(enriched: DataFrame, store: DataFrame,
-                   order: Sequence[str] = ("lat", "lon")) -> DataFrame:
-    """Validated stored-shape rows for enriched points not yet in ``store``."""
+                   order: Sequence[str] = ("lat", "lon"), number: str | None = None) -> DataFrame:
+    """Validated stored-shape rows for enriched points not yet in ``store``.
+
+    ``number``, when given, names a column already holding each row's 1-based position in
+    ``order``; if no row is already stored, ids follow it directly and the rows need no
+    second numbering pass.
+    """
     keys = store.select("lat", "lon").distinct()
     fresh = enriched.join(keys, on=["lat", "lon"], how="left_anti")
-    validate(fresh)
-    return shape_for_store(fresh, next_id(store), [F.col(c).asc_nulls_first() for c in order])
+    first_id = next_id(store)
+    if number is not None:
+        stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.max(number).alias("top"),
+                          F.count(violations(fresh)).alias("bad")).first()
+        if stats["bad"]:
+            validate(fresh)
+        if stats["n"] == (stats["top"] or 0):
+            return fresh.select(
+                (F.col(number) + F.lit(first_id - 1)).cast("bigint").alias("id"),
+                "lat", "lon", "postcode", "admin_district", "region",
+                F.col("latitude").alias("result_lat"), F.col("longitude").alias("result_lon"),
+                F.col("estado_api").cast("bigint").alias("estado_api"), "descripcion_estado",
+                F.current_timestamp().alias("created_at"))
+    else:
+        validate(fresh)
+    return shape_for_store(fresh, first_id, [F.col(c).asc_nulls_first() for c in order])
 
 
 def append_store(rows: DataFrame, path: str) -> None:
