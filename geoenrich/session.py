@@ -7,7 +7,6 @@ intermediate tables below that same folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,12 +73,3 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder below the shared checkpoint folder for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/geoenrich-runs/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a local path can be used with ``os`` calls."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

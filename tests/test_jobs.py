@@ -126,3 +126,14 @@ def test_reconcile_can_close_the_gap(spark, sf001):
     chunks_only = gaps.filter("side = 'chunks_only'").select("lat", "lon").distinct().count()
     appended = store.read_store(spark, target).select("lat", "lon").distinct().count()
     assert appended == chunks_only
+
+
+def test_main_job_logs_each_unmatched_point(spark, sf0001):
+    from geoenrich.sources import error_log
+    rows, gaz, saved, stored = _tables(spark, sf0001)
+    paths = jobs.RunPaths.under(run_folder(spark, "logged"))
+    new = jobs.enrich_nearest(spark, rows, gaz, paths, saved, stored)
+    unmatched = {(r.lat, r.lon) for r in new.filter("descripcion_estado = 'OK'").collect()}
+    logged = error_log.read_records(spark, paths.errors).collect()
+    assert {(r.lat, r.lon) for r in logged} == unmatched and len(logged) == len(unmatched)
+    assert all(r.error == "No se encontro ningun resultado" for r in logged)
