@@ -123,7 +123,7 @@ def read_aligned_csv(spark: SparkSession, folder: str, schema: str | T.StructTyp
     as_array = F.array(*[F.col(f"_cells.c{i}") for i in range(width)])
     cells = cells.withColumn("_values", as_array)
     headers = (cells.filter(F.col("line_no") == 1)
-               .select("file_path", F.col("_values").alias("_header")))
+               .select("file_path", F.array_compact(F.col("_values")).alias("_header")))
     lacking = headers.filter(F.exists(F.array(*[F.lit(n) for n in names]),
                                       lambda n: ~F.array_contains(F.col("_header"), n)))
     bad = lacking.select("file_path").limit(5).collect()
