@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoenrich.functions.geo import UK_BOX
+from geoenrich.functions.values import percentage
 from geoenrich.operators import clean, spatial
 from geoenrich.operators.quality import top_values
 from geoenrich.operators.statistics import exact_median
@@ -97,6 +99,26 @@ def top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def match_rate_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded file: its distinct clean points, how many have a postcode within 100 m,
+    and that share in percent.  A file with a low share points at a bad upload (swapped
+    coordinates, a placeholder position) rather than at gaps in the postcode list.
+
+    The search runs once per distinct point; points are then attributed to every file
+    that recorded them.
+    """
+    raw = read_table(spark, data_dir, "coord_points")
+    file_points = (clean.present_points(raw).filter(UK_BOX.contains(F.col("lat"), F.col("lon")))
+                   .select("source_file", "lat", "lon").distinct())
+    matched = matched_clean_points(spark, data_dir).select(
+        "lat", "lon", F.col("postcode").isNotNull().alias("_matched"))
+    joined = file_points.join(matched, on=["lat", "lon"])
+    return joined.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.count(F.when(F.col("_matched"), F.lit(1))).alias("n_matched")).withColumn(
+        "pct_matched", percentage(F.col("n_matched"), F.col("n_points")))
+
+
 # Reference SQL (DuckDB) stating what the reports above return, used by the tests.  The
 # search is an independent brute force over a latitude band one radius wide.
 
@@ -171,3 +193,12 @@ TOP_DISTRICTS_SQL = _MATCHED + """
 SELECT admin_district, COUNT(*) AS n_points FROM m WHERE admin_district IS NOT NULL
 GROUP BY admin_district ORDER BY n_points DESC, admin_district LIMIT 10
 """
+
+MATCH_RATE_BY_SOURCE_FILE_SQL = _MATCHED + """,
+fp AS (SELECT DISTINCT source_file, lat, lon FROM coord_points
+       WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+         AND lat BETWEEN 49.9::DOUBLE AND 60.9::DOUBLE AND lon BETWEEN -8.6::DOUBLE AND 1.8::DOUBLE)
+SELECT source_file, COUNT(*) AS n_points, COUNT(*) FILTER (WHERE m.postcode IS NOT NULL) AS n_matched,
+       round_even(COUNT(*) FILTER (WHERE m.postcode IS NOT NULL) * 100.0::DOUBLE / COUNT(*), 2) AS pct_matched
+FROM fp JOIN m USING (lat, lon) GROUP BY source_file
+"""

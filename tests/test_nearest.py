@@ -13,6 +13,7 @@ CASES = [
     (nearest.unmatched_points_by_cell, nearest.UNMATCHED_POINTS_BY_CELL_SQL),
     (nearest.match_distance_by_district, nearest.MATCH_DISTANCE_BY_DISTRICT_SQL),
     (nearest.top_districts, nearest.TOP_DISTRICTS_SQL),
+    (nearest.match_rate_by_source_file, nearest.MATCH_RATE_BY_SOURCE_FILE_SQL),
 ]
 
 
