@@ -16,30 +16,37 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts and, per column, its type and present (non-null, non-NaN) cells."""
     return profiling.table_overview(_rows(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample std, min, exact quartiles and max of line_no, lat and lon."""
     return profiling.describe_numeric(_rows(spark, data_dir), NUMERIC)
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width bins (Sturges' rule) of latitude and longitude, empty bins included."""
     return profiling.histogram(_rows(spark, data_dir), COORDINATES)
 
 
 def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of latitude and longitude on 200 grid points (Scott's bandwidth)."""
     return profiling.kernel_density(_rows(spark, data_dir), COORDINATES)
 
 
 def skewness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bias-corrected sample skewness of latitude and longitude, rounded to 2 decimals."""
     return profiling.skewness(_rows(spark, data_dir), COORDINATES)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of line_no, lat and lon."""
     return profiling.correlation_matrix(_rows(spark, data_dir), NUMERIC)
 
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile row per column: type, missing and distinct shares, most common value, numeric summary, skewness and its strongest correlation."""
     return profiling.profile_report(_rows(spark, data_dir))
 
 
