@@ -203,14 +203,15 @@ def chunked_enrichment(spark: SparkSession, rows: DataFrame, gazetteer: DataFram
     staged = spark.read.parquet(staged_path)
     chunk_ids = sorted(r["chunk_id"] for r in staged.select("chunk_id").distinct().collect()) \
         if staged.columns else []
-    schema = staged.drop("chunk_id").schema
+    # The scoring plan is built once; each round only adds a partition filter, which
+    # prunes the scan to that chunk's folder.
+    scored = as_enriched(spatial.best_candidate(staged, index)) if chunk_ids else None
     for done, chunk_id in enumerate(chunk_ids):
         if max_rounds is not None and done >= max_rounds:
             break
-        chunk = spark.read.schema(schema).parquet(f"{staged_path}/chunk_id={chunk_id}")
-        enriched = as_enriched(spatial.best_candidate(chunk, index))
+        enriched = scored.filter(F.col("chunk_id") == F.lit(chunk_id)).select(*ENRICHED_COLUMNS)
         target = f"{paths.chunks.rstrip('/')}/chunk_file=chunk_{base + chunk_id}.csv"
-        enriched.select(*ENRICHED_COLUMNS).write.mode("overwrite").options(**chunk_files.CSV_OPTIONS).csv(target)
+        enriched.write.mode("overwrite").options(**chunk_files.CSV_OPTIONS).csv(target)
     return chunk_files.read_chunks(spark, paths.chunks).select(*ENRICHED_COLUMNS)
 
 
