@@ -174,11 +174,24 @@ def _match(points: DataFrame, index: CellIndex, lat: str, lon: str) -> DataFrame
 
 
 def best_candidate(joined: DataFrame, index: CellIndex, lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Score the ``_candidates`` attached to each point and keep the nearest within reach."""
-    best = F.array_min(_within(index, lat, lon, CANDIDATE_FIELDS))
+    """Score the ``_candidates`` attached to each point and keep the nearest within reach.
+
+    Each candidate is scored as a small ``(distance, postcode, position)`` struct, so the
+    minimum is taken over those alone and ties go to the smaller postcode; the winner's
+    attributes are then read from the candidate array by position.
+    """
+    candidates = F.col("_candidates")
+
+    def score(c: Column, i: Column) -> Column:
+        return F.struct(haversine_m(F.col(lat), F.col(lon), c["latitude"], c["longitude"]).alias("d"),
+                        c["postcode"].alias("p"), i.alias("i"))
+
+    best = F.array_min(F.filter(F.transform(candidates, score),
+                                lambda s: s["d"] <= F.lit(float(index.radius_m))))
+    winner = F.get(candidates, best["i"])
     columns = [c for c in joined.columns if c != "_candidates"]
-    return (joined.withColumn("_best", best)
-            .select(*columns, *[F.col(f"_best.{f}").alias(f) for f in MATCH_COLUMNS]))
+    return joined.select(*columns, *[winner[f].alias(f) for f in CANDIDATE_FIELDS],
+                         best["d"].alias("distance_m"))
 
 
 def _within(index: CellIndex, lat: str, lon: str, fields: list[str]) -> Column:
