@@ -181,13 +181,16 @@ def resume(spark: SparkSession, rows: DataFrame, gazetteer: DataFrame, paths: Ru
 
 def chunked_enrichment(spark: SparkSession, rows: DataFrame, gazetteer: DataFrame, paths: RunPaths,
                        earlier_saved: DataFrame | None = None, radius_m: float = 100.0,
-                       parts: int = 500, max_rounds: int | None = None) -> DataFrame:
+                       parts: int = 500, max_rounds: int | None = None,
+                       staged_candidate_limit: int = 50_000_000) -> DataFrame:
     """Enrich pending points one chunk per round, committing each chunk file before the next.
 
-    The pending points are cut into chunks once and staged, each with its cell's
-    candidate postcodes, as a table partitioned by chunk.  A round reads only its own
-    chunk's folder, scores the candidates and writes only its own chunk folder -- one
-    small job, so the rounds cost the same however many chunks exist.  A stop loses at
+    The pending points are cut into chunks once and staged as a table partitioned by
+    chunk -- with their candidate postcodes attached when the estimated candidate entries
+    stay within ``staged_candidate_limit``, else alone.  A round reads only its own
+    chunk's folder, scores it (joining the cached grid index if needed) and writes only
+    its own chunk folder -- one small job, so the rounds cost the same however many
+    chunks exist.  A stop loses at
     most the chunk in flight (a rewritten chunk replaces its own folder); a restart
     recomputes what is pending from the committed chunk files and carries on after the
     last one.  ``max_rounds`` stops early (for a planned pause).  Returns the rows of all
@@ -197,21 +200,35 @@ def chunked_enrichment(spark: SparkSession, rows: DataFrame, gazetteer: DataFram
     pending = pending_points(rows, saved)
     base = chunk_files.last_chunk_number(saved) + 1
     staged_path = f"{paths.chunks.rstrip('/')}_staging/from_{base}"
+    chunked = ordering.split_chunks(pending, parts)
     index = spatial.build_index(gazetteer, radius_m)
-    with_candidates = spatial.attach_candidates(ordering.split_chunks(pending, parts), index)
-    with_candidates.write.mode("overwrite").partitionBy("chunk_id").parquet(staged_path)
+    cells = index.cells.persist()
+    index = spatial.CellIndex(cells=cells, grid=index.grid, broadcast=index.broadcast, radius_m=radius_m)
+    # Stage each point with its candidate postcodes when that stays small (rounds then
+    # need no join); otherwise stage the points alone and join each round's chunk to the
+    # cached index, whose size is set by the postcode list rather than by the data.
+    stats = cells.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("_candidates")).alias("entries")).first()
+    per_point = (stats["entries"] or 0) / max(1, stats["n"] or 0)
+    with_candidates = index.broadcast and chunked.count() * per_point <= staged_candidate_limit
+    staged_rows = spatial.attach_candidates(chunked, index) if with_candidates else chunked
+    staged_rows.write.mode("overwrite").partitionBy("chunk_id").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     chunk_ids = sorted(r["chunk_id"] for r in staged.select("chunk_id").distinct().collect()) \
         if staged.columns else []
     # The scoring plan is built once; each round only adds a partition filter, which
     # prunes the scan to that chunk's folder.
-    scored = as_enriched(spatial.best_candidate(staged, index)) if chunk_ids else None
-    for done, chunk_id in enumerate(chunk_ids):
-        if max_rounds is not None and done >= max_rounds:
-            break
-        enriched = scored.filter(F.col("chunk_id") == F.lit(chunk_id)).select(*ENRICHED_COLUMNS)
-        target = f"{paths.chunks.rstrip('/')}/chunk_file=chunk_{base + chunk_id}.csv"
-        enriched.write.mode("overwrite").options(**chunk_files.CSV_OPTIONS).csv(target)
+    matched = (spatial.best_candidate(staged, index) if with_candidates else
+               spatial.nearest_postcode(staged, gazetteer, radius_m, index=index, distinct_points=True))
+    scored = as_enriched(matched)
+    try:
+        for done, chunk_id in enumerate(chunk_ids):
+            if max_rounds is not None and done >= max_rounds:
+                break
+            enriched = scored.filter(F.col("chunk_id") == F.lit(chunk_id)).select(*ENRICHED_COLUMNS)
+            target = f"{paths.chunks.rstrip('/')}/chunk_file=chunk_{base + chunk_id}.csv"
+            enriched.write.mode("overwrite").options(**chunk_files.CSV_OPTIONS).csv(target)
+    finally:
+        cells.unpersist()
     return chunk_files.read_chunks(spark, paths.chunks).select(*ENRICHED_COLUMNS)
 
 
