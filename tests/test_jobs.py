@@ -137,3 +137,12 @@ def test_main_job_logs_each_unmatched_point(spark, sf0001):
     logged = error_log.read_records(spark, paths.errors).collect()
     assert {(r.lat, r.lon) for r in logged} == unmatched and len(logged) == len(unmatched)
     assert all(r.error == "No se encontro ningun resultado" for r in logged)
+
+
+def test_chunk_loop_points_only_staging(spark, sf0001):
+    rows, gaz, saved, stored = _tables(spark, sf0001)
+    looped = _rows(jobs.chunked_enrichment(spark, rows, gaz, jobs.RunPaths.under(run_folder(spark, "lean")),
+                                           saved, parts=10, staged_candidate_limit=0))
+    single = _rows(jobs.enrich_nearest(spark, rows, gaz, jobs.RunPaths.under(run_folder(spark, "one-more")),
+                                       saved, stored))
+    assert looped == single
