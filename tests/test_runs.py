@@ -48,3 +48,14 @@ def test_fixed_batches(spark, sf001):
         assert row["n_points"] == rec.n_points
         assert [(p["latitude"], p["longitude"]) for p in row["geolocations"]] == \
             [(p["latitude"], p["longitude"]) for p in rec.geolocations]
+
+
+def _formatted_plan(df):
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def test_keyed_lookup_pushes_its_filter_into_the_scan(spark, sf001):
+    plan = _formatted_plan(runs.keyed_lookup_postcode(spark, sf001))
+    assert "PushedFilters: [In(postcode, [" in plan
+    plan = _formatted_plan(runs.keyed_lookup_coordinates(spark, sf001))
+    assert "PushedFilters: [" in plan and "lat" in plan.split("PushedFilters: [")[1].split("]")[0]
