@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.llm import exact_copies, sharding
+from geoenrich.llm import exact_copies, mixing, quality_rules, sharding
 from geoenrich.sources.tables import read_table
 
 SHARD_COUNT = 16
+#: Weights that the sources get in turn.
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +23,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     tree = sharding.even_tree(SHARD_COUNT)
     placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), tree, sharding.add_shard(tree, SHARD_COUNT))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each document goes into a mix whose sources weigh 5, 2 and 1 in turn."""
+    return mixing.mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and whether the quality rules keep it."""
+    judged = quality_rules.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         "kept", "score")

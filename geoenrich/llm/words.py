@@ -22,7 +22,7 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 
 _RANDOM = np.random.Generator(np.random.PCG64(20_260_101))
-_BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
@@ -92,7 +92,7 @@ class Words:
     def hashes(self, lower: bool = False) -> np.ndarray:
         """Per word, its 64-bit hash; with ``lower``, A-Z count as a-z."""
         data = _LOWER[self.data] if lower else self.data
-        return range_hash(running_hash(_BYTE_VALUES[data]), self.start, self.end)
+        return range_hash(running_hash(BYTE_VALUES[data]), self.start, self.end)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
