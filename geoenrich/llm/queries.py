@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.llm import exact_copies, mixing, quality_rules, sharding
+from geoenrich.llm import compression_quality, exact_copies, mixing, quality_rules, sharding
 from geoenrich.sources.tables import read_table
 
 SHARD_COUNT = 16
@@ -36,3 +36,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          "kept", "score")
+
+
+def text_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score by compression; a fifth of all documents is held out,
+    so that its labels can tell how good the scores are."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = compression_quality.score_quality(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), learnable=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
