@@ -26,7 +26,7 @@ from geoenrich.operators.ordering import join_on_keys, ordered_row_number
 from geoenrich.session import checkpoint_root
 
 #: Documents that one task rounds together, about.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 2_000
 #: Blocks whose residuals meet in the next round.
 FAN_IN = 1_000
 #: No source gives more than this many times its size.

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.llm import compression_quality, exact_copies, mixing, quality_rules, sharding
+from geoenrich.llm import compression_quality, exact_copies, mixing, packing, quality_rules, sharding
 from geoenrich.sources.tables import read_table
 
 SHARD_COUNT = 16
@@ -45,3 +48,13 @@ def text_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = compression_quality.score_quality(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), learnable=~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces and their places in sequences of 1,024 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary_ranks())
+
+
+def vocabulary_ranks(folder: str | None = None) -> bytes:
+    """The byte-level vocabulary with 50,256 entries, by default from ``TOKENIZER_DIR``."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()

@@ -14,16 +14,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from geoenrich.llm.numbering import number_within
 from geoenrich.session import checkpoint_root
 
 #: region -> rack -> {shard number: weight}
 Tree = Mapping[str, Mapping[str, Mapping[int, float]]]
 
-#: Parts into which a shard's rows are cut to be numbered.
-SLOT_PARTS = 256
-
 
 def even_tree(shards: int, per_rack: int = 4, racks_per_region: int = 2) -> dict[str, dict[str, dict[int, float]]]:
     """Shards of equal weight, filled up rack by rack and region by region."""
@@ -83,12 +80,6 @@ def assign_shards(documents: DataFrame, tree: Tree, grown: Tree | None = None, d
     placed = documents.select(
         key.alias("doc_id"), (F.octet_length(content) + F.lit(1)).cast("long").alias("size"),
         F.crc32(content).alias("text_crc32"), shard_of(key, tree).alias("shard"),
-        (shard_of(key, grown) if grown else F.lit(None).cast("int")).alias("grown_shard"),
-        F.pmod(F.xxhash64(key), F.lit(SLOT_PARTS)).cast("int").alias("_part")).checkpoint()
-    # Shards x parts rows: small whatever the number of documents.
-    counts = placed.groupBy("shard", "_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("shard", "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy("shard", "_part").orderBy("doc_id", "text_crc32", "size")
-    return placed.withColumn("_row", F.row_number().over(inside)).join(F.broadcast(offsets), ["shard", "_part"]).select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("_before") + F.col("_row") - 1).alias("slot"), "grown_shard")
+        (shard_of(key, grown) if grown else F.lit(None).cast("int")).alias("grown_shard")).checkpoint()
+    return number_within(placed, ["shard"], ["doc_id", "text_crc32", "size"], "slot").select(
+        "doc_id", "size", "text_crc32", "shard", "slot", "grown_shard")
