@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.llm import compression_quality, exact_copies, mixing, packing, quality_rules, sharding
+from geoenrich.llm import compression_quality, exact_copies, mixing, near_copies, packing, quality_rules, sharding
 from geoenrich.sources.tables import read_table
 
 SHARD_COUNT = 16
@@ -58,3 +58,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_ranks(folder: str | None = None) -> bytes:
     """The byte-level vocabulary with 50,256 entries, by default from ``TOKENIZER_DIR``."""
     return Path(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are near copies of another one, and which one of each group stays."""
+    return near_copies.mark_near_copies(read_table(spark, data_dir, "documents"))
