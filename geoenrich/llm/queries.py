@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.llm import compression_quality, exact_copies, mixing, near_copies, packing, quality_rules, sharding
+from geoenrich.llm import compression_quality, exact_copies, mixing, near_copies, packing, passages, quality_rules, sharding
 from geoenrich.sources.tables import read_table
 
 SHARD_COUNT = 16
@@ -63,3 +63,8 @@ def vocabulary_ranks(folder: str | None = None) -> bytes:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of another one, and which one of each group stays."""
     return near_copies.mark_near_copies(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of 50 words that an earlier one has."""
+    return passages.remove_repeated_passages(read_table(spark, data_dir, "documents")).drop("kept_text")
