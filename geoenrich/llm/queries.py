@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.llm import compression_quality, exact_copies, mixing, near_copies, packing, passages, quality_rules, sharding
+from geoenrich.llm import compression_quality, exact_copies, mixing, near_copies, packing, passages, quality_rules, repeated_text, sharding
 from geoenrich.sources.tables import read_table
 
 SHARD_COUNT = 16
@@ -68,3 +68,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in passages of 50 words that an earlier one has."""
     return passages.remove_repeated_passages(read_table(spark, data_dir, "documents")).drop("kept_text")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document lie in strings of 100 bytes that occur earlier."""
+    return repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents")).drop("kept")
