@@ -135,6 +135,6 @@ def take_mix(documents: DataFrame, weights: Sequence[float] | DataFrame, max_rep
     """The mixed corpus: every document as often as the mix takes it, with all its columns."""
     copies = mix_sources(documents, weights, max_repeats).where("copies > 0").select(
         F.col("doc_id").alias("_taken_id"), "copies")
-    repeated = documents.join(copies, documents["doc_id"].eqNullSafe(copies["_taken_id"]))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
-        *[repeated[c] for c in documents.columns])
+    taken = documents.join(copies, documents["doc_id"].eqNullSafe(copies["_taken_id"]))
+    return taken.select(*[documents[c] for c in documents.columns],
+                        F.explode(F.sequence(F.lit(1), copies["copies"].cast("int"))).alias("_copy")).drop("_copy")

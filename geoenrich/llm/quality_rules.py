@@ -63,6 +63,11 @@ def learn(counts: DataFrame, labels: DataFrame, label: str = "quality", most_row
     return train(features(sample), sample["_label"].to_numpy(), list(FEATURES.values()))
 
 
+def _fails(counts: DataFrame | pd.DataFrame):
+    """Whether texts fail the base rules; the same expression for Spark's and pandas' columns."""
+    return (counts["n_words"] < LEAST_WORDS) | (counts["n_repeat_words"] > counts["n_words"] * MOST_REPEATED)
+
+
 def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, its counts, ``base_failed``, ``score`` and ``kept``.
 
@@ -79,13 +84,22 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.assign(score=trees.scores(features(batch)))
 
-    failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > F.lit(MOST_REPEATED) * F.col("n_words"))
     scored = counts.mapInPandas(score, f"{', '.join(f'{n} {t}' for n, t in counts.dtypes)}, score double")
-    return scored.withColumn("base_failed", failed).withColumn(
+    return scored.withColumn("base_failed", _fails(scored)).withColumn(
         "kept", ~F.col("base_failed") & (F.col("score") >= LEAST_SCORE))
 
 
 def drop_poor(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with all their columns."""
-    kept = judge(documents, labels).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """The documents that the rules keep, with all their columns.
+
+    Once the trees are fitted, each text is judged where it is read: no text is shuffled.
+    """
+    checkpoint_root(documents.sparkSession)
+    trees = learn(count_documents(documents), labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            counts = pd.DataFrame(count_texts(part.column("text")))
+            yield part.filter(pa.array(~_fails(counts) & (trees.scores(features(counts)) >= LEAST_SCORE)))
+
+    return documents.mapInArrow(keep, documents.schema)
