@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoenrich.session import checkpoint_root
+from geoenrich.llm.checkpoints import settle
 
 
 def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
@@ -29,13 +29,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     around its smallest node, which takes a number of rounds that grows with the logarithm
     of the longest chain.  An empty table gives an empty result.
     """
-    checkpoint_root(links.sparkSession)
     links = links.toDF("a", "b").where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links, before = links.distinct().checkpoint(), None
+    links, before = settle(links.distinct()), None
     while True:
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return links.toDF("node", "component").union(links.select("b", "b").distinct())
         before = state
         larger = _to_smallest(links, larger=True).distinct()
-        links = _to_smallest(larger, larger=False).where("a != b").distinct().checkpoint()
+        links = settle(_to_smallest(larger, larger=False).where("a != b").distinct())

@@ -132,9 +132,12 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] | DataFrame, max_
 
 
 def take_mix(documents: DataFrame, weights: Sequence[float] | DataFrame, max_repeats: float = MAX_REPEATS) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, with all its columns."""
-    copies = mix_sources(documents, weights, max_repeats).where("copies > 0").select(
-        F.col("doc_id").alias("_taken_id"), "copies")
+    """The mixed corpus: every document as often as the mix takes it, with all its columns.
+
+    Rows that share a ``doc_id`` are taken equally often.
+    """
+    copies = mix_sources(documents, weights, max_repeats).groupBy(F.col("doc_id").alias("_taken_id")).agg(
+        F.max("copies").alias("copies")).where("copies > 0")
     taken = documents.join(copies, documents["doc_id"].eqNullSafe(copies["_taken_id"]))
     return taken.select(*[documents[c] for c in documents.columns],
                         F.explode(F.sequence(F.lit(1), copies["copies"].cast("int"))).alias("_copy")).drop("_copy")

@@ -28,10 +28,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoenrich.llm.checkpoints import settle
 from geoenrich.llm.components import connected_components
 from geoenrich.llm.shingles import MinHash, shingle_sets, similar
 from geoenrich.llm.words import mix, slices
-from geoenrich.session import checkpoint_root
 
 LEAST_PERCENT = 85
 #: A pair at the least similarity shares no band with probability (1 - 0.85**6)**24, about 1e-5.
@@ -157,16 +157,16 @@ def mark_near_copies(documents: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest ``doc_id`` that chains of near copies reach, and that
     document is kept.  Null texts and texts without words are linked with nothing.
-    Identifiers must not be null; a repeated row is marked like the first.
+    A row without ``doc_id`` has no component and is kept; a repeated row is marked like the
+    first.  An empty table gives an empty result.
     """
-    checkpoint_root(documents.sparkSession)
-    described = describe_sets(documents).checkpoint()
+    described = settle(describe_sets(documents))
     digest = ["n_shingles", "set_sum", "set_mix"]
     first = described.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
-    known = described.select("doc_id", *digest).join(first, digest, "left").select(
-        "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")).checkpoint()
+    known = settle(described.select("doc_id", *digest).join(first, digest, "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")).alias("first_id")))
     distinct = known.where("doc_id = first_id AND n_shingles > 0").select("doc_id").distinct()
-    sets = described.join(distinct, "doc_id").select("doc_id", "bands", "signature").dropDuplicates(["doc_id"]).checkpoint()
+    sets = settle(described.join(distinct, "doc_id").select("doc_id", "bands", "signature").dropDuplicates(["doc_id"]))
 
     members = sets.select("doc_id", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
@@ -174,22 +174,25 @@ def mark_near_copies(documents: DataFrame) -> DataFrame:
         F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("_who")).where("_n > 1")
     # Near copies often share many buckets; of those with the same members one is enough.
     buckets = buckets.groupBy("_n", "leader", "_who").agg(F.min("bucket").alias("bucket")).select("bucket", "leader")
-    members = members.join(buckets, "bucket").checkpoint()
+    members = settle(members.join(buckets, "bucket"))
 
     by_leader = members.where("doc_id != leader").groupBy("doc_id").agg(F.min("leader").alias("a")).select(
         "a", F.col("doc_id").alias("b"))
-    links = confirm_pairs(prune_pairs(by_leader, sets).checkpoint(), documents).checkpoint()
-    joined = connected_components(links).checkpoint()
-    labelled = members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")).checkpoint()
-    more = confirm_pairs(_pairs_across(labelled, sets).checkpoint(), documents).checkpoint()
+    links = settle(confirm_pairs(settle(prune_pairs(by_leader, sets)), documents))
+    joined = settle(connected_components(links))
+    labelled = settle(members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    more = settle(confirm_pairs(settle(_pairs_across(labelled, sets)), documents))
     components = connected_components(joined.select("node", "component").union(more))
     return known.join(components.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")).withColumn(
-        "kept", F.col("doc_id") == F.col("component_id"))
+        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
-    """One document of each group of near copies, with all its columns."""
-    kept = mark_near_copies(documents).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return documents.join(kept, documents["doc_id"] == kept["_kept_id"], "left_semi")
+    """One document of each group of near copies, with all its columns.
+
+    Rows that share a ``doc_id`` stay or go together.
+    """
+    dropped = mark_near_copies(documents).where("NOT kept").select(F.col("doc_id").alias("_dropped_id"))
+    return documents.join(dropped, documents["doc_id"] == dropped["_dropped_id"], "left_anti")

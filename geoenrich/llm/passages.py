@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoenrich.llm.checkpoints import settle
 from geoenrich.llm.words import Words, find_words, range_hash, running_hash, slices
-from geoenrich.session import checkpoint_root
 
 WINDOW = 50
 PERIOD = 31
@@ -103,20 +103,20 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     Words go that lie in a window of ``WINDOW`` words which also starts in a document with a
     smaller ``doc_id``; the kept words are joined by one space.  Windows are judged on the
-    input.  Null counts as empty.  Identifiers must be unique and not null.
+    input.  Null counts as empty, a row without ``doc_id`` is left whole, and rows that share
+    one count as one document.  An empty table gives an empty result.
     """
-    checkpoint_root(documents.sparkSession)
     documents = documents.select("doc_id", "text")
-    found = anchors(documents)
+    found = anchors(documents.where("doc_id IS NOT NULL"))
     shared = found.groupBy("anchor").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where(
         "_first < _last").select("anchor")
     positions = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
-    candidates = documents.join(positions, "doc_id").checkpoint()
+    candidates = settle(documents.join(positions, "doc_id"))
 
     windows = _windows_near(candidates)
     earliest = windows.groupBy("passage").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last")
-    repeated = windows.join(earliest, "passage").where("doc_id > _first").groupBy("doc_id").agg(
-        F.collect_list("start").alias("starts")).checkpoint()
+    repeated = settle(windows.join(earliest, "passage").where("doc_id > _first").groupBy("doc_id").agg(
+        F.collect_list("start").alias("starts")))
     changed = _cut(candidates.join(repeated, "doc_id"))
     untouched = _cut(documents.withColumn("starts", F.lit(None).cast("array<int>")))
     return changed.union(untouched.join(repeated.select("doc_id"), "doc_id", "left_anti"))

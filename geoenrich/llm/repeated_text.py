@@ -27,9 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoenrich.llm.checkpoints import settle
 from geoenrich.llm.suffixes import equal_windows
 from geoenrich.llm.words import BYTE_VALUES, range_hash, running_hash, slices, text_bytes
-from geoenrich.session import checkpoint_root
 
 LENGTH = 100
 #: Bytes that the hashes within a string cover.
@@ -160,39 +160,39 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept``.
 
     ``n_spans`` counts the removed runs and ``kept`` holds the bytes that stay.  Strings are
-    judged on the input and never cross documents.  Null counts as empty.  Identifiers must
-    be unique and not null.
+    judged on the input and never cross documents.  Null counts as empty, a row without
+    ``doc_id`` is left whole, and rows that share one count as one document.  An empty table
+    gives an empty result.
     """
-    checkpoint_root(documents.sparkSession)
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = stretches(documents)
+    found = stretches(documents.where("doc_id IS NOT NULL"))
     shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
     near = found.join(shared, "anchor").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "starts", "anchor")).alias("stretches"))
-    candidates = documents.join(near, "doc_id").checkpoint()
+    candidates = settle(documents.join(near, "doc_id"))
 
     data = F.encode("text", "UTF-8")
     pieces = candidates.select("doc_id", data.alias("data"), F.explode("stretches").alias("s")).select(
         "doc_id", "s.*", F.substring("data", F.col("s.start").cast("int") + 1, F.col("s.starts") + (LENGTH - 1)).alias("content"))
     pieces = pieces.withColumn("form", F.xxhash64("content"))
-    forms = pieces.groupBy("anchor", "form").agg(
-        F.min(F.struct("doc_id", "start", "starts", "content")).alias("first")).select("anchor", "form", "first.*").checkpoint()
+    forms = settle(pieces.groupBy("anchor", "form").agg(
+        F.min(F.struct("doc_id", "start", "starts", "content")).alias("first")).select("anchor", "form", "first.*"))
     later = pieces.select("anchor", "form", "doc_id", "start", "starts").join(
         forms.select("anchor", "form", F.col("doc_id").alias("_doc_id"), F.col("start").alias("_start")), ["anchor", "form"]).where(
         "doc_id != _doc_id OR start != _start").select("doc_id", "start", "starts")
 
     parts = forms.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / STRETCHES).cast("int").alias("parts"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    sorted_out = forms.join(parts, "anchor").withColumn("part", F.pmod("form", "parts").cast("int")).repartition(
+    sorted_out = settle(forms.join(parts, "anchor").withColumn("part", F.pmod("form", "parts").cast("int")).repartition(
         "anchor", "part").sortWithinPartitions("anchor", "part").select(
         "doc_id", "start", "starts", "content", "anchor", "part", "parts").mapInArrow(
-        _sort_blocks, f"doc_id {kind}, start long, starts int, string long").checkpoint()
+        _sort_blocks, f"doc_id {kind}, start long, starts int, string long"))
     divided = sorted_out.where("string IS NOT NULL")
     oldest = divided.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("_oldest"))
     across = divided.join(oldest, "string").where(F.struct("doc_id", "start") > F.col("_oldest")).select("doc_id", "start", "starts")
 
-    repeats = sorted_out.where("string IS NULL").select("doc_id", "start", "starts").union(later).union(across).groupBy(
-        "doc_id").agg(F.collect_list(F.struct("start", "starts")).alias("repeats")).checkpoint()
+    repeats = settle(sorted_out.where("string IS NULL").select("doc_id", "start", "starts").union(later).union(across).groupBy(
+        "doc_id").agg(F.collect_list(F.struct("start", "starts")).alias("repeats")))
     changed = _cut(candidates.select("doc_id", "text").join(repeats, "doc_id"))
     whole = documents.select("doc_id", F.octet_length(data).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
                              F.lit(0).cast("long").alias("n_spans"), F.sha2(data, 256).alias("kept_sha256"), data.alias("kept"))
