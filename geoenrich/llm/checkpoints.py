@@ -20,6 +20,6 @@ def settle(rows: DataFrame) -> DataFrame:
     before = spark.conf.get(_CLEANUP)
     spark.conf.set(_CLEANUP, "true")
     try:
-        return rows.checkpoint()
+        return rows.select("*").checkpoint()         # a plan takes the setting over when it is made
     finally:
         spark.conf.set(_CLEANUP, before)
