@@ -14,8 +14,8 @@ All random draws are hashes of identifiers, so a rerun takes the same documents.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial, reduce
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -88,6 +88,12 @@ def _settle(last: bool, rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(part=part, copies=copies)
 
 
+def _rounder(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        return _settle(last, rows)
+    return settle
+
+
 def mix_sources(documents: DataFrame, weights: Sequence[float] | DataFrame, max_repeats: float = MAX_REPEATS,
                 doc_id: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id, source, size, source_size, target, copies, taken``.
@@ -119,10 +125,10 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] | DataFrame, max_
     left = targets.agg(F.max(blocks)).first()[0] or 1
     settled = []
     while True:
-        rounded = open_rows.groupBy("source", "block").applyInPandas(
-            partial(_settle, left == 1), open_rows.schema).checkpoint()
+        last = left == 1
+        rounded = open_rows.groupBy("source", "block").applyInPandas(_rounder(last), open_rows.schema).checkpoint()
         settled.append(rounded.where("part = 0"))
-        if left == 1:
+        if last:
             break
         open_rows = rounded.where("part > 0").withColumn("block", F.floor(F.col("block") / FAN_IN))
         left = -(-left // FAN_IN)
