@@ -5,6 +5,8 @@
     python -m geoenrich resume  --tables /data/tables --out /shared/runs/2026-07-01
     python -m geoenrich report  --tables /data/tables --out /shared/runs/2026-07-01
 
+    python -m geoenrich run-all --points /data/uploads --tables /data/tables --out /shared/runs/2026-07-01
+
 ``--tables`` holds ``coord_points``, ``postcode_ref`` and, when an earlier run left them,
 ``saved_chunks`` and ``result_store`` as ``<name>.parquet``.  ``--out`` receives the chunk
 files, the results table, the error log and the reports; rerunning into the same
@@ -14,15 +16,27 @@ folder only does what is left.
 from __future__ import annotations
 
 import argparse
-import os
+
+from pyspark.errors import AnalysisException
 
 from geoenrich.plans import jobs
 from geoenrich.session import build_session
+from geoenrich.sources.csv_io import NULL_TOKENS, read_aligned_csv
 from geoenrich.sources.tables import read_table
 
 
+#: Columns of uploaded coordinate files that the jobs use.
+UPLOAD_SCHEMA = "lat double, lon double"
+
+
 def _optional(spark, folder: str, name: str):
-    return read_table(spark, folder, name) if os.path.exists(os.path.join(folder, f"{name}.parquet")) else None
+    """A table that may be absent, wherever Spark can read it from."""
+    try:
+        return read_table(spark, folder, name)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -30,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=["enrich", "resume", "report", "run-all"])
     parser.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="folder for this run's outputs")
+    parser.add_argument("--points", help="folder of coordinate CSV files to enrich instead of coord_points")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--radius-m", type=float, default=100.0)
     args = parser.parse_args(argv)
@@ -41,7 +56,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "report":
         result = jobs.reporting(spark, jobs.saved_rows(spark, paths, saved), paths)
     else:
-        rows = read_table(spark, args.tables, "coord_points")
+        rows = (read_aligned_csv(spark, args.points, UPLOAD_SCHEMA, null_tokens=NULL_TOKENS) if args.points
+                else read_table(spark, args.tables, "coord_points"))
         gazetteer = read_table(spark, args.tables, "postcode_ref")
         run = {"enrich": jobs.enrich_nearest, "resume": jobs.resume, "run-all": jobs.run_all}[args.job]
         result = run(spark, rows, gazetteer, paths, saved, stored, radius_m=args.radius_m)

@@ -42,12 +42,12 @@ def double_text(col: Column) -> Column:
     """A double as text in shortest round-trip form with Python-style notation.
 
     Spark prints ``1.0E-4`` where Python prints ``0.0001``.  Values whose magnitude is in
-    [1e-4, 1e16) are rendered in plain decimal notation through an exact decimal cast,
-    which keeps the shortest digit string; others keep Spark's own text.
+    [1e-4, 1e16) are rendered in plain decimal notation from the digits of Spark's own
+    text, which are the shortest that read back exactly; others keep that text.
     """
     mag = F.abs(col)
     plain_range = (mag >= F.lit(1e-4)) & (mag < F.lit(1e16))
-    fixed = col.try_cast("decimal(38,18)").cast("string")
+    fixed = col.cast("string").try_cast("decimal(38,22)").cast("string")
     fixed = F.regexp_replace(fixed, r"0+$", "")
     fixed = F.regexp_replace(fixed, r"\.$", ".0")
     return (F.when(col.isNull(), F.lit(None).cast("string"))

@@ -139,7 +139,7 @@ def skewness(df: DataFrame, columns: Sequence[str] | None = None, digits: int =
         F.count(F.lit(1)).alias("n"), F.skewness("v").alias("g1"), F.stddev_pop("v").alias("sd"))
     n = F.col("n").cast("double")
     corrected = F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2)
-    value = (F.when(F.col("n") < 3, F.lit(None).cast("double"))
+    value = (F.when(F.coalesce("n", F.lit(0)) < 3, F.lit(None).cast("double"))
              .when((F.col("sd") == 0) | F.col("g1").isNull() | F.isnan(F.col("g1")), F.lit(0.0))
              .otherwise(round_half_even(corrected, digits)))
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _ord int")

@@ -29,6 +29,7 @@ from pyspark.sql.window import Window
 
 from geoenrich.functions.geo import Grid, haversine_m
 from geoenrich.functions.values import is_present
+from geoenrich.session import checkpoint_root
 
 #: Default search radius in metres.
 DEFAULT_RADIUS_M = 100.0
@@ -36,6 +37,9 @@ DEFAULT_RADIUS_M = 100.0
 #: Most candidate entries (nine per gazetteer position) a broadcast cell table may hold.
 DEFAULT_BROADCAST_LIMIT = 2_000_000
 
+#: A point is hot from one in so many rows on.
+HOT_SHARE = 1000
+
 #: Attributes carried for every candidate postcode.
 CANDIDATE_FIELDS = ["postcode", "admin_district", "region", "latitude", "longitude"]
 
@@ -53,26 +57,30 @@ class CellIndex:
     radius_m: float
 
 
+#: Grid cells neither narrow towards a pole nor wrap at the antimeridian.
+MAX_ABS_LATITUDE, MAX_ABS_LONGITUDE = 85.0, 179.0
+
+
 def usable_gazetteer(gazetteer: DataFrame) -> DataFrame:
-    """Gazetteer rows with a position (latitude and longitude neither null nor NaN)."""
-    return gazetteer.filter(is_present(F.col("latitude")) & is_present(F.col("longitude")))
+    """Gazetteer rows with a position that the grid can hold.
+
+    Rows without a latitude or longitude and those beyond ``MAX_ABS_LATITUDE`` or
+    ``MAX_ABS_LONGITUDE`` match no point.
+    """
+    return gazetteer.filter(is_present(F.col("latitude")) & is_present(F.col("longitude"))
+                            & (F.abs("latitude") <= MAX_ABS_LATITUDE) & (F.abs("longitude") <= MAX_ABS_LONGITUDE))
 
 
 def plan_grid(gazetteer: DataFrame, radius_m: float) -> tuple[Grid, int]:
     """Size the grid from the gazetteer's extent; returns the grid and its usable row count.
 
-    One small aggregate over the reference list.  Positions within one cell of the
-    antimeridian are rejected, since cells there do not wrap.
+    One small aggregate over the reference list.
     """
     stats = usable_gazetteer(gazetteer).agg(
         F.count(F.lit(1)).alias("n"),
-        F.max(F.abs("latitude")).alias("max_abs_lat"),
-        F.min("longitude").alias("min_lon"),
-        F.max("longitude").alias("max_lon")).first()
+        F.max(F.abs("latitude")).alias("max_abs_lat")).first()
     n = int(stats["n"] or 0)
     grid = Grid.for_radius(radius_m, float(stats["max_abs_lat"] or 0.0))
-    if n and max(abs(stats["min_lon"]), abs(stats["max_lon"])) > 180.0 - 2 * grid.cell_lon:
-        raise ValueError("grid search does not support positions next to the antimeridian")
     return grid, n
 
 
@@ -140,8 +148,7 @@ def attach_candidates(points: DataFrame, index: CellIndex, lat: str = "lat",
 
 def nearest_postcode(points: DataFrame, gazetteer: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
                      lat: str = "lat", lon: str = "lon", index: CellIndex | None = None,
-                     distinct_points: bool = False, hot_key_rows: int = 100_000,
-                     max_hot_keys: int = 1000) -> DataFrame:
+                     distinct_points: bool = False) -> DataFrame:
     """Add the nearest postcode within ``radius_m`` to every row of ``points``.
 
     Adds ``postcode, admin_district, region, latitude, longitude, distance_m``, all null
@@ -150,18 +157,19 @@ def nearest_postcode(points: DataFrame, gazetteer: DataFrame, radius_m: float =
 
     With a broadcast index every row is matched where it sits (map-only).  Otherwise the
     search runs once per distinct coordinate pair and the result is joined back to the
-    rows; pairs repeated on more than ``hot_key_rows`` rows (at most ``max_hot_keys`` of
-    them, so the side is bounded) are joined through a broadcast instead of the shuffle,
-    so one heavily repeated coordinate never lands in a single task.
+    rows; pairs on a thousandth of all rows or more, of which there can't be more than a
+    thousand, are joined through a broadcast instead of the shuffle, so one heavily repeated
+    coordinate never lands in a single task.
     """
     index = index or build_index(gazetteer, radius_m)
     if index.broadcast or distinct_points:
         return _match(points, index, lat, lon)
     keys = [lat, lon]
     counted = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    matched = _match(counted, index, lat, lon)
-    hot = (matched.filter(F.col("_rows") >= hot_key_rows)
-           .orderBy(F.col("_rows").desc()).limit(max_hot_keys).drop("_rows"))
+    checkpoint_root(points.sparkSession)
+    matched = _match(counted, index, lat, lon).checkpoint()
+    total = matched.agg(F.sum("_rows")).first()[0] or 0
+    hot = matched.filter(F.col("_rows") * HOT_SHARE >= total).drop("_rows")
     hot_rows = points.join(F.broadcast(hot), on=keys, how="inner")
     cold_rows = (points.join(F.broadcast(hot.select(*keys)), on=keys, how="left_anti")
                  .join(matched.drop("_rows"), on=keys, how="left"))

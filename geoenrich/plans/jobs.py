@@ -9,8 +9,9 @@ shared checkpoint folder, so a lost executor never forces the whole plan to reru
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,6 +114,7 @@ def save_new_rows(spark: SparkSession, enriched: DataFrame, paths: RunPaths, sav
     the results-table rows and the error-log lines (``records`` when given, else one per
     unmatched row) are all written from that one materialised copy.  Returns the new rows.
     """
+    store.validate(enriched)          # a row that the table refuses must stop the job before any write
     base = chunk_files.last_chunk_number(saved) + 1
     chunked = enriched if "chunk_id" in enriched.columns else ordering.split_chunks(enriched, parts)
     named = chunked.withColumn("chunk_file", chunk_files.chunk_name(F.col("chunk_id") + F.lit(base)))
@@ -126,6 +128,24 @@ def save_new_rows(spark: SparkSession, enriched: DataFrame, paths: RunPaths, sav
     return rows
 
 
+def complete_outputs(spark: SparkSession, paths: RunPaths, existing_store: DataFrame) -> None:
+    """Bring the results table and the error log up to the run's own chunk files.
+
+    A run that died between its writes left chunk files whose points the other two lack.
+    Only missing points are appended, so on complete outputs this writes nothing.
+    """
+    rows = chunk_files.read_chunks(spark, paths.chunks).select(*ENRICHED_COLUMNS).distinct()
+    if rows.isEmpty():
+        return
+    missing = rows.join(existing_store.select("lat", "lon").distinct(), ["lat", "lon"], "left_anti")
+    if not missing.isEmpty():
+        store.append_store(store.new_store_rows(missing, existing_store), paths.store)
+    logged = error_log.read_records(spark, paths.errors).select("lat", "lon").distinct()
+    unlogged = no_result_records(rows).join(logged, ["lat", "lon"], "left_anti")
+    if not unlogged.isEmpty():
+        error_log.append_records(unlogged, paths.errors)
+
+
 def enrich_nearest(spark: SparkSession, rows: DataFrame, gazetteer: DataFrame, paths: RunPaths,
                    earlier_saved: DataFrame | None = None, earlier_store: DataFrame | None = None,
                    radius_m: float = 100.0, parts: int = 500) -> DataFrame:
@@ -134,8 +154,10 @@ def enrich_nearest(spark: SparkSession, rows: DataFrame, gazetteer: DataFrame, p
     ``rows`` are raw coordinate rows read with a declared schema.  Points already saved
     (in ``earlier_saved`` or in the run's chunk folder) are skipped.  New rows are saved as
     chunk files, appended to the results table (skipping stored points) and logged to the
-    error log when unmatched.  Returns the new rows; a rerun finds nothing to do.
+    error log when unmatched.  Returns the new rows.  A rerun first completes what a run
+    that died between these writes left undone, and otherwise finds nothing to do.
     """
+    complete_outputs(spark, paths, stored_rows(spark, paths, earlier_store))
     saved = saved_rows(spark, paths, earlier_saved)
     existing_store = stored_rows(spark, paths, earlier_store)
     checkpoint_root(spark)
@@ -179,60 +201,64 @@ def resume(spark: SparkSession, rows: DataFrame, gazetteer: DataFrame, paths: Ru
     return latest_saved_per_point(saved_rows(spark, paths, earlier_saved))
 
 
+def _uncommitted_chunks(spark: SparkSession, staging: str, chunks: str) -> list[int]:
+    """Numbers of the staged chunks without a chunk file; none if nothing is staged."""
+    try:
+        staged = spark.read.parquet(staging).select("chunk_number").distinct()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    committed = chunk_files.read_chunks(spark, chunks).select(
+        chunk_files.chunk_number(F.col("chunk_file")).alias("chunk_number")).distinct()
+    return sorted(r[0] for r in staged.join(committed, "chunk_number", "left_anti").collect())
+
+
 def chunked_enrichment(spark: SparkSession, rows: DataFrame, gazetteer: DataFrame, paths: RunPaths,
                        earlier_saved: DataFrame | None = None, radius_m: float = 100.0,
-                       parts: int = 500, max_rounds: int | None = None,
-                       staged_candidate_limit: int = 50_000_000) -> DataFrame:
+                       parts: int = 500, max_rounds: int | None = None) -> DataFrame:
     """Enrich pending points one chunk per round, committing each chunk file before the next.
 
-    The pending points are cut into chunks once and staged as a table partitioned by
-    chunk -- with their candidate postcodes attached when the estimated candidate entries
-    stay within ``staged_candidate_limit``, else alone.  A round reads only its own
-    chunk's folder, scores it (joining the cached grid index if needed) and writes only
-    its own chunk folder -- one small job, so the rounds cost the same however many
-    chunks exist.  A stop loses at
-    most the chunk in flight (a rewritten chunk replaces its own folder); a restart
-    recomputes what is pending from the committed chunk files and carries on after the
-    last one.  ``max_rounds`` stops early (for a planned pause).  Returns the rows of all
-    chunk files written by the loop so far.
+    The pending points are cut into about ``parts`` chunks once and staged as a table
+    partitioned by chunk.  A round reads only its own chunk's folder, joins it to the cached
+    grid index and writes only its own chunk folder, so the rounds cost the same however
+    many chunks exist.  A stop loses at most the chunk in flight; a restart keeps the cut
+    made at the start and carries on with the chunks that have no file yet.  ``max_rounds``
+    stops early (for a planned pause).  Returns the rows of all chunk files written by the
+    loop so far, with their ``chunk_file``.
     """
-    saved = saved_rows(spark, paths, earlier_saved)
-    pending = pending_points(rows, saved)
-    base = chunk_files.last_chunk_number(saved) + 1
-    staged_path = f"{paths.chunks.rstrip('/')}_staging/from_{base}"
-    chunked = ordering.split_chunks(pending, parts)
-    index = spatial.build_index(gazetteer, radius_m)
-    cells = index.cells.persist()
-    index = spatial.CellIndex(cells=cells, grid=index.grid, broadcast=index.broadcast, radius_m=radius_m)
-    # Stage each point with its candidate postcodes when that stays small (rounds then
-    # need no join); otherwise stage the points alone and join each round's chunk to the
-    # cached index, whose size is set by the postcode list rather than by the data.
-    stats = cells.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("_candidates")).alias("entries")).first()
-    per_point = (stats["entries"] or 0) / max(1, stats["n"] or 0)
-    with_candidates = index.broadcast and chunked.count() * per_point <= staged_candidate_limit
-    staged_rows = spatial.attach_candidates(chunked, index) if with_candidates else chunked
-    staged_rows.write.mode("overwrite").partitionBy("chunk_id").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    chunk_ids = sorted(r["chunk_id"] for r in staged.select("chunk_id").distinct().collect()) \
-        if staged.columns else []
-    # The scoring plan is built once; each round only adds a partition filter, which
-    # prunes the scan to that chunk's folder.
-    matched = (spatial.best_candidate(staged, index) if with_candidates else
-               spatial.nearest_postcode(staged, gazetteer, radius_m, index=index, distinct_points=True))
-    scored = as_enriched(matched)
-    try:
-        for done, chunk_id in enumerate(chunk_ids):
-            if max_rounds is not None and done >= max_rounds:
-                break
-            enriched = scored.filter(F.col("chunk_id") == F.lit(chunk_id)).select(*ENRICHED_COLUMNS)
-            target = f"{paths.chunks.rstrip('/')}/chunk_file=chunk_{base + chunk_id}.csv"
-            enriched.write.mode("overwrite").options(**chunk_files.CSV_OPTIONS).csv(target)
-    finally:
-        cells.unpersist()
-    return chunk_files.read_chunks(spark, paths.chunks).select(*ENRICHED_COLUMNS)
-
-
-def reporting(spark: SparkSession, saved: DataFrame, paths: RunPaths, files: int = 1) -> DataFrame:
+    if parts < 1:
+        raise ValueError("parts must be at least 1")
+    staging = f"{paths.chunks.rstrip('/')}_staging"
+    todo = _uncommitted_chunks(spark, staging, paths.chunks)
+    if not todo:
+        saved = saved_rows(spark, paths, earlier_saved)
+        checkpoint_root(spark)
+        pending = pending_points(rows, saved).checkpoint()
+        if not pending.isEmpty():
+            number = F.col("chunk_id") + F.lit(chunk_files.last_chunk_number(saved) + 1)
+            (ordering.split_chunks(pending, parts).select("lat", "lon", number.alias("chunk_number"))
+             .write.mode("append").partitionBy("chunk_number").parquet(staging))
+            todo = _uncommitted_chunks(spark, staging, paths.chunks)
+    if todo:
+        index = spatial.build_index(gazetteer, radius_m)
+        cells = index.cells.persist()
+        try:
+            # The plan is built once; each round only adds a partition filter, which prunes
+            # the scan to that chunk's folder.
+            scored = as_enriched(spatial.nearest_postcode(
+                spark.read.parquet(staging).withColumnRenamed("chunk_number", "chunk_id"), gazetteer, radius_m,
+                index=replace(index, cells=cells), distinct_points=True))
+            for number in todo[:max_rounds]:
+                target = f"{paths.chunks.rstrip('/')}/chunk_file=chunk_{number}.csv"
+                (scored.filter(F.col("chunk_id") == F.lit(number)).select(*ENRICHED_COLUMNS)
+                 .write.mode("overwrite").options(**chunk_files.CSV_OPTIONS).csv(target))
+        finally:
+            cells.unpersist()
+    return chunk_files.read_chunks(spark, paths.chunks)
+
+
+def reporting(spark: SparkSession, saved: DataFrame, paths: RunPaths, files: int | None = None) -> DataFrame:
     """Consolidate saved chunk rows into their own folder, then write the quality report
     of the seven enriched columns and the ten most frequent postcodes as CSV with header.
 
@@ -273,21 +299,18 @@ def retry_failed(spark: SparkSession, saved: DataFrame, reply_log: DataFrame, pa
     payload = [c for c in ENRICHED_COLUMNS if c not in ("lat", "lon")]
     renamed = outcomes.select("lat", "lon", *[F.col(c).alias(f"_new_{c}") for c in payload])
     joined = saved.join(renamed, on=["lat", "lon"], how="left")
-    replace = failed() & F.col("_new_estado_api").isNotNull()
+    newer = failed() & F.col("_new_estado_api").isNotNull()
     checkpoint_root(spark)
     updated = joined.select(
         "chunk_file", "lat", "lon",
-        *[F.when(replace, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in payload],
-        replace.alias("_changed")).checkpoint(eager=True)
+        *[F.when(newer, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in payload],
+        newer.alias("_changed")).checkpoint(eager=True)
     changed_chunks = updated.filter("_changed").select("chunk_file").distinct()
     base = chunk_files.last_chunk_number(saved) + 1
-    rewritten = (updated.join(changed_chunks, on="chunk_file", how="left_semi")
-                 .withColumn("_old", chunk_files.chunk_number(F.col("chunk_file"))))
-    numbers = ordering.ordered_row_number(changed_chunks.select(
-        "chunk_file", chunk_files.chunk_number(F.col("chunk_file")).alias("_old")), ["_old"], name="_k")
-    renumbered = (rewritten.drop("chunk_file")
-                  .join(numbers.select("_old", "_k"), "_old")
-                  .withColumn("chunk_file", chunk_files.chunk_name(F.col("_k") + F.lit(base - 1))))
+    numbers = ordering.ordered_row_number(changed_chunks, [
+        chunk_files.chunk_number(F.col("chunk_file")), F.col("chunk_file")], name="_k")
+    renumbered = updated.join(numbers, "chunk_file").withColumn(
+        "chunk_file", chunk_files.chunk_name(F.col("_k") + F.lit(base - 1)))
     chunk_files.write_chunks(renumbered, paths.chunks)
     return updated.select(*ENRICHED_COLUMNS).distinct()
 
@@ -305,11 +328,11 @@ def upsert_store(spark: SparkSession, existing: DataFrame, source: DataFrame, ta
                "descripcion_estado"]
     renamed = good.select("lat", "lon", *[F.col(c).alias(f"_new_{c}") for c in payload])
     joined = existing.join(renamed, on=["lat", "lon"], how="left")
-    replace = failed() & F.col("_new_estado_api").isNotNull()
+    newer = failed() & F.col("_new_estado_api").isNotNull()
     stored_names = {"latitude": "result_lat", "longitude": "result_lon"}
     updated = joined.select(
         "id", "lat", "lon",
-        *[F.when(replace, F.col(f"_new_{c}")).otherwise(F.col(stored_names.get(c, c))).alias(stored_names.get(c, c))
+        *[F.when(newer, F.col(f"_new_{c}")).otherwise(F.col(stored_names.get(c, c))).alias(stored_names.get(c, c))
           for c in payload],
         "created_at").select(*STORE_COLUMNS)
     fresh = source.join(existing.select("lat", "lon").distinct(), on=["lat", "lon"], how="left_anti")

@@ -50,9 +50,16 @@ def resume_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunked_enrichment_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunk-per-round enrichment of every pending point; the union of new chunks."""
-    return jobs.chunked_enrichment(spark, _rows(spark, data_dir), read_table(spark, data_dir, "postcode_ref"),
-                                   _paths(spark, "chunked_enrichment_loop"),
-                                   earlier_saved=read_table(spark, data_dir, "saved_chunks"))
+    return chunked_enrichment_loop_parts(spark, data_dir).drop("chunk_id")
+
+
+def chunked_enrichment_loop_parts(spark: SparkSession, data_dir: str, parts: int = 500) -> DataFrame:
+    """The same loop with its number of commits as a parameter; adds each point's chunk."""
+    saved = read_table(spark, data_dir, "saved_chunks")
+    new = jobs.chunked_enrichment(spark, _rows(spark, data_dir), read_table(spark, data_dir, "postcode_ref"),
+                                  _paths(spark, "chunked_enrichment_loop"), earlier_saved=saved, parts=parts)
+    first = chunk_files.last_chunk_number(saved) + 1
+    return new.select(*ENRICHED_COLUMNS, (chunk_files.chunk_number(F.col("chunk_file")) - F.lit(first)).alias("chunk_id"))
 
 
 def reporting_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoenrich.sources.csv_io import READ_OPTIONS
 from geoenrich.sources.tables import ENRICHED_COLUMNS, ENRICHED_SCHEMA
 
-#: CSV options that keep text exactly as written (spaces included) and empty cells as null.
+#: CSV options that keep text exactly as written, spaces included.
 CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
 
@@ -31,7 +32,7 @@ def read_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved chunk row with its ``chunk_file``; an absent folder reads as empty."""
     schema = "chunk_file string, " + ENRICHED_SCHEMA
     try:
-        df = (spark.read.options(**CSV_OPTIONS).schema(ENRICHED_SCHEMA + ", chunk_file string")
+        df = (spark.read.options(**READ_OPTIONS).schema(ENRICHED_SCHEMA + ", chunk_file string")
               .option("basePath", folder).csv(folder))
     except Exception as exc:  # the folder does not exist yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
@@ -52,13 +53,14 @@ def last_chunk_number(saved: DataFrame) -> int:
     return -1 if value is None else int(value)
 
 
-def compact_chunks(spark: SparkSession, chunks: DataFrame, target: str, files: int = 1) -> DataFrame:
-    """Write all chunk rows, without ``chunk_file``, as at most ``files`` CSV files at
-    ``target`` (apart from the chunks, which are left untouched); returns them read back.
+def compact_chunks(spark: SparkSession, chunks: DataFrame, target: str, files: int | None = None) -> DataFrame:
+    """Write all chunk rows, without ``chunk_file``, as one CSV dataset at ``target`` (apart
+    from the chunks, which are left untouched); returns them read back.
 
-    ``repartition`` rather than ``coalesce`` keeps the upstream scan parallel; only the
-    final write runs in ``files`` tasks.
+    The number of files follows the data, at a size that reads well, unless ``files`` is
+    given; then the final write runs in as many tasks.
     """
-    (chunks.select(*ENRICHED_COLUMNS).repartition(files)
-     .write.mode("overwrite").options(**CSV_OPTIONS).csv(target))
-    return spark.read.options(**CSV_OPTIONS).schema(ENRICHED_SCHEMA).csv(target)
+    rows = chunks.select(*ENRICHED_COLUMNS)
+    rows = rows.repartition(files) if files else rows.hint("rebalance")
+    (rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(target))
+    return spark.read.options(**READ_OPTIONS).schema(ENRICHED_SCHEMA).csv(target)

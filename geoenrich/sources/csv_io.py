@@ -25,6 +25,10 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 EXACT_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
                  "ignoreTrailingWhiteSpace": "false", "timestampFormat": TIMESTAMP_FORMAT}
 
+#: Reading back what was written: only an unquoted empty cell is null, a quoted one is an
+#: empty string, and a quoted text may hold line breaks.
+READ_OPTIONS = {**EXACT_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
+
 #: Cells that mean "missing" in uploaded files.
 NULL_TOKENS = ("", "NA", "null")
 
@@ -114,7 +118,8 @@ def read_aligned_csv(spark: SparkSession, folder: str, schema: str | T.StructTyp
         if _missing_path(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             raise FileNotFoundError(f"no CSV files in: {folder}") from exc
         raise
-    width = len(names) + 8
+    # Commas inside quotes only make this an upper bound on the cells of a header.
+    width = lines.filter(F.col("line_no") == 1).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
     cells_schema = ", ".join(f"c{i} string" for i in range(width))
     cells = lines.withColumn("_cells", F.from_csv(F.col("value"), cells_schema,
                                                   {"ignoreLeadingWhiteSpace": "false",
@@ -123,7 +128,7 @@ def read_aligned_csv(spark: SparkSession, folder: str, schema: str | T.StructTyp
     as_array = F.array(*[F.col(f"_cells.c{i}") for i in range(width)])
     cells = cells.withColumn("_values", as_array)
     headers = (cells.filter(F.col("line_no") == 1)
-               .select("file_path", F.array_compact(F.col("_values")).alias("_header")))
+               .select("file_path", F.transform("_values", lambda cell: F.coalesce(cell, F.lit(""))).alias("_header")))
     lacking = headers.filter(F.exists(F.array(*[F.lit(n) for n in names]),
                                       lambda n: ~F.array_contains(F.col("_header"), n)))
     bad = lacking.select("file_path").limit(5).collect()
@@ -156,7 +161,7 @@ def read_aligned_csv(spark: SparkSession, folder: str, schema: str | T.StructTyp
 def write_csv(df: DataFrame, path: str, files: int | None = None, **options: str) -> None:
     """Write with a header and no index column, replacing earlier output at ``path``.
 
-    Text keeps its spaces and timestamps keep microseconds.  ``files`` caps the number of
+    Text keeps its spaces and line breaks, and timestamps keep microseconds.  ``files`` caps the number of
     part files (for small reports); by default the write stays fully parallel.
     """
     out = df.repartition(files) if files else df
@@ -165,4 +170,4 @@ def write_csv(df: DataFrame, path: str, files: int | None = None, **options: str
 
 def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Read CSV written by ``write_csv`` back with a declared schema."""
-    return spark.read.options(**{**EXACT_OPTIONS, **options}).schema(schema).csv(path)
+    return spark.read.options(**{**READ_OPTIONS, **options}).schema(schema).csv(path)

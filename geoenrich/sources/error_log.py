@@ -7,6 +7,7 @@ objects and sends any line with text outside complete objects to a quarantine, w
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,8 @@ RECORD_SCHEMA = "lat double, lon double, error string, timestamp double"
 _NON_FINITE = r"([:,\[]\s*)(?:NaN|-?Infinity)"
 
 # One flat JSON object: any run of non-brace, non-quote characters or quoted strings.
-_OBJECT_PATTERN = r'\{(?:[^{}"]|"(?:[^"\\]|\\.)*")*\}'
+# Possessive repetitions keep the matcher's stack flat, however long a text is.
+_OBJECT_PATTERN = r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}'
 
 
 def append_records(records: DataFrame, path: str) -> None:
@@ -28,7 +30,13 @@ def append_records(records: DataFrame, path: str) -> None:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(RECORD_SCHEMA).json(path)
+    """The logged records; an absent log reads as empty."""
+    try:
+        return spark.read.schema(RECORD_SCHEMA).json(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], RECORD_SCHEMA)
 
 
 def split_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -139,10 +139,15 @@ def test_main_job_logs_each_unmatched_point(spark, sf0001):
     assert all(r.error == "No se encontro ningun resultado" for r in logged)
 
 
-def test_chunk_loop_points_only_staging(spark, sf0001):
+def test_chunk_loop_keeps_its_cut_after_a_stop(spark, sf0001):
     rows, gaz, saved, stored = _tables(spark, sf0001)
-    looped = _rows(jobs.chunked_enrichment(spark, rows, gaz, jobs.RunPaths.under(run_folder(spark, "lean")),
-                                           saved, parts=10, staged_candidate_limit=0))
+    whole = jobs.chunked_enrichment(spark, rows, gaz, jobs.RunPaths.under(run_folder(spark, "whole")), saved, parts=10)
+    paths = jobs.RunPaths.under(run_folder(spark, "stopped"))
+    first = jobs.chunked_enrichment(spark, rows, gaz, paths, saved, parts=10, max_rounds=4)
+    assert first.select("chunk_file").distinct().count() == 4
+    again = jobs.chunked_enrichment(spark, rows, gaz, paths, saved, parts=3)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, whole.collect()))
+    looped = _rows(again)
     single = _rows(jobs.enrich_nearest(spark, rows, gaz, jobs.RunPaths.under(run_folder(spark, "one-more")),
                                        saved, stored))
     assert looped == single

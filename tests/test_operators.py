@@ -98,7 +98,7 @@ def test_grid_join_equals_brute_force(spark, broadcast_limit):
     g = spark.createDataFrame(gaz, GAZ_SCHEMA)
     df = spark.createDataFrame(rows, "lat double, lon double")
     index = spatial.build_index(g, 100.0, broadcast_limit=broadcast_limit)
-    got = spatial.nearest_postcode(df, g, 100.0, index=index, hot_key_rows=10).collect()
+    got = spatial.nearest_postcode(df, g, 100.0, index=index).collect()
     want = _brute(pts, gaz)
     assert len(got) == len(rows)
     assert all(r.postcode == want[(r.lat, r.lon)] for r in got)
