@@ -87,112 +87,90 @@ def fixed_batches(points: DataFrame, size: int = 100, lat: str = "lat", lon: str
                                                p["longitude"].alias("longitude"))).alias("geolocations"))
 
 
+def _running_scan(group: Sequence[str], value: str, how: str, before: bool):
+    """A pass over a sorted partition that adds ``_pid`` and ``_local``: the running value
+    within the group, up to the row or (``before``) only from the rows above it.
+
+    Batches are handled one by one.  Only the last group's key and running value pass from
+    one to the next, so memory doesn't depend on the size of a partition or a group.
+    """
+    def scan(batches):
+        import numpy as np
+        import pandas as pd
+        from pyspark import TaskContext
+
+        pid, last, carried = TaskContext.get().partitionId(), None, np.nan
+        combine = np.fmax if how == "max" else lambda a, b: np.nansum([a, b], axis=0)
+        for frame in batches:
+            if frame.empty:
+                continue
+            values = frame[value].astype("float64")
+            keys = [frame[g] for g in group] or [pd.Series(0, index=frame.index)]
+            grouped = values.groupby(keys, sort=False, dropna=False)
+            number = grouped.ngroup().to_numpy()
+            running = (grouped.cummax() if how == "max" else grouped.cumsum()).groupby(number).ffill().to_numpy(copy=True)
+            first, final = ([None if pd.isna(k.iloc[i]) else k.iloc[i] for k in keys] for i in (0, -1))
+            continues = number == number[0] if first == last else np.zeros(len(frame), dtype=bool)
+            running[continues] = combine(running[continues], np.full(continues.sum(), carried))
+            local = running
+            if before:
+                local = np.concatenate([[carried], running[:-1]])
+                starts = np.concatenate([[first != last], number[1:] != number[:-1]])
+                local[starts] = np.nan
+            last, carried = final, running[-1]
+            yield frame.assign(_pid=pid, _local=local)
+    return scan
+
+
+def _with_running(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, how: str, before: bool,
+                  num_partitions: int | None) -> DataFrame:
+    """``df`` with ``_local`` (see ``_running_scan``) and ``_carry`` from the group's earlier slices."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group, *order]
+    ordered = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    schema = T.StructType([*ordered.schema.fields, T.StructField("_pid", T.LongType()), T.StructField("_local", T.DoubleType())])
+    scanned = ordered.mapInPandas(_running_scan(list(group), value, how, before), schema).checkpoint(eager=True)
+    total = F.sum if how == "sum" else F.max
+    number = F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double"))
+    slices = scanned.groupBy("_pid", *group).agg(total(number).alias("_slice"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carries = slices.withColumn("_carry", total("_slice").over(earlier)).drop("_slice")
+    return join_on_keys(scanned, carries, ["_pid", *group], how="left").withColumn(
+        "_local", F.nanvl("_local", F.lit(None).cast("double")))
+
+
 def ordered_running(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str,
                     name: str, how: str = "sum", exclusive: bool = False,
                     num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the running ``sum`` or ``max`` of ``value`` within each group, in order.
 
-    With ``exclusive`` (sums only) the current row is left out.  Rows are range-partitioned on ``group + order``, so a
-    group holding a large share of the rows is spread over many tasks; each task scans
-    its slice in order with pandas, and the carry from earlier slices of the same group
-    comes from a table with one row per (slice, group).  Order keys should be unique
-    within a group; ties are scanned in any order.
+    With ``exclusive`` (sums only) the current row is left out.  Rows are range-partitioned on
+    ``group + order``, so a group holding a large share of the rows is spread over many
+    tasks; each task scans its slice in order, and the carry from earlier slices of the same
+    group comes from a table with one row per (slice, group).  Order keys should be unique
+    within a group; ties are scanned in any order.  Missing values count as absent.
     """
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = list(group) + list(order)
-    ordered = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    schema = T.StructType(list(ordered.schema.fields) + [
-        T.StructField("_pid", T.LongType()), T.StructField("_local", T.DoubleType()),
-        T.StructField("_slice", T.DoubleType())])
-    group_cols = list(group)
-
-    def scan(batches):
-        import pandas as pd
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        frames = list(batches)
-        if not frames:
-            return
-        frame = pd.concat(frames, ignore_index=True)
-        vals = frame[value].astype("float64")
-        if group_cols:
-            grouped = vals.groupby([frame[g] for g in group_cols], sort=False, dropna=False)
-            local = grouped.cumsum() if how == "sum" else grouped.cummax()
-            total = grouped.transform("sum" if how == "sum" else "max")
-        else:
-            local = vals.cumsum() if how == "sum" else vals.cummax()
-            total = pd.Series(vals.sum() if how == "sum" else vals.max(), index=vals.index)
-        frame["_pid"] = pid
-        frame["_local"] = local
-        frame["_slice"] = total
-        yield frame
-
-    scanned = ordered.mapInPandas(scan, schema).checkpoint(eager=True)
-    slices = scanned.groupBy("_pid", *group_cols).agg(F.first("_slice").alias("_slice"))
-    earlier = Window.partitionBy(*[F.col(g) for g in group_cols]).orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1) if group_cols else Window.orderBy("_pid").rowsBetween(
-        Window.unboundedPreceding, -1)
-    carry_agg = F.sum("_slice") if how == "sum" else F.max("_slice")
-    carries = slices.withColumn("_carry", carry_agg.over(earlier)).drop("_slice")
-    joined = join_on_keys(scanned, carries, ["_pid", *group_cols], how="left")
+    if how == "max" and exclusive:
+        raise ValueError("use max_before for the largest value on earlier rows")
+    joined = _with_running(df, group, order, value, how, False, num_partitions)
     if how == "sum":
-        running = F.coalesce(F.col("_carry"), F.lit(0.0)) + F.col("_local")
+        running = F.coalesce(F.col("_carry"), F.lit(0.0)) + F.coalesce(F.col("_local"), F.lit(0.0))
         if exclusive:
-            running = running - F.col(value).cast("double")
+            running = running - F.coalesce(F.col(value).cast("double"), F.lit(0.0))
     else:
-        if exclusive:
-            raise ValueError("use max_before for the largest value on earlier rows")
         running = F.greatest(F.col("_carry"), F.col("_local"))
-    return joined.withColumn(name, running).drop("_pid", "_local", "_slice", "_carry")
+    return joined.withColumn(name, running).drop("_pid", "_local", "_carry")
 
 
 def max_before(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str,
                name: str, num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the largest ``value`` on earlier rows of the same group (null on the first).
 
-    Built on ``ordered_running``: the running max is shifted by one row inside each task,
-    and the first row of a slice takes the carry of earlier slices.
+    Partitioned and scanned as in ``ordered_running``.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = list(group) + list(order)
-    ordered = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    schema = T.StructType(list(ordered.schema.fields) + [
-        T.StructField("_pid", T.LongType()), T.StructField("_prev", T.DoubleType()),
-        T.StructField("_slice", T.DoubleType())])
-    group_cols = list(group)
-
-    def scan(batches):
-        import pandas as pd
-        from pyspark import TaskContext
-        pid = TaskContext.get().partitionId()
-        frames = list(batches)
-        if not frames:
-            return
-        frame = pd.concat(frames, ignore_index=True)
-        vals = frame[value].astype("float64")
-        if group_cols:
-            grouped = vals.groupby([frame[g] for g in group_cols], sort=False, dropna=False)
-            prev = grouped.cummax().groupby([frame[g] for g in group_cols], sort=False, dropna=False).shift(1)
-            total = grouped.transform("max")
-        else:
-            prev = vals.cummax().shift(1)
-            total = pd.Series(vals.max(), index=vals.index)
-        frame["_pid"] = pid
-        frame["_prev"] = prev
-        frame["_slice"] = total
-        yield frame
-
-    scanned = ordered.mapInPandas(scan, schema).checkpoint(eager=True)
-    slices = scanned.groupBy("_pid", *group_cols).agg(F.first("_slice").alias("_slice"))
-    spec = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
-    earlier = spec.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    carries = slices.withColumn("_carry", F.max("_slice").over(earlier)).drop("_slice")
-    joined = join_on_keys(scanned, carries, ["_pid", *group_cols], how="left")
-    best = F.greatest(F.col("_carry"), F.nanvl(F.col("_prev"), F.lit(None).cast("double")))
-    return joined.withColumn(name, best).drop("_pid", "_prev", "_slice", "_carry")
+    joined = _with_running(df, group, order, value, "max", True, num_partitions)
+    return joined.withColumn(name, F.greatest(F.col("_carry"), F.col("_local"))).drop("_pid", "_local", "_carry")
