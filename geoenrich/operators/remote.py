@@ -63,7 +63,8 @@ def _wait_seconds(retry_after: str | None, default: float) -> float:
 
 
 def _should_retry(reply: Reply) -> bool:
-    if reply.failure is not None or reply.http_status is None:
+    """A timeout, a lost connection, throttling and server errors may pass; other replies are final."""
+    if reply.failure == "timeout" or reply.http_status is None:
         return True
     return reply.http_status == 429 or reply.http_status >= 500
 

@@ -94,9 +94,9 @@ def as_enriched(matched: DataFrame) -> DataFrame:
         *extra)
 
 
-def no_result_records(enriched: DataFrame) -> DataFrame:
-    """Error-log records for enriched rows without a match."""
-    return enriched.filter(F.col("descripcion_estado") != F.lit(R.OK_TEXT)).select(
+def no_result_records(enriched: DataFrame, every: bool = False) -> DataFrame:
+    """Error-log records for enriched rows without a match, or for ``every`` given row."""
+    return enriched.filter(F.lit(every) | (F.col("descripcion_estado") != F.lit(R.OK_TEXT))).select(
         "lat", "lon",
         F.when(F.col("estado_api").isin(list(R.FAILURE_CODES)), F.col("descripcion_estado"))
         .otherwise(F.lit(R.NO_RESULT_ERROR)).alias("error"),
@@ -174,6 +174,42 @@ def enrich_nearest(spark: SparkSession, rows: DataFrame, gazetteer: DataFrame, p
     return save_new_rows(spark, enriched, paths, saved, existing_store, parts)
 
 
+def recover_outputs(spark: SparkSession, saved: DataFrame, existing_store: DataFrame, logged: DataFrame,
+                    paths: RunPaths) -> DataFrame:
+    """Complete chunk files, results table and error log from one another after a run died.
+
+    A point that one of ``saved`` chunk rows and ``existing_store`` lacks gets there every
+    different row that the other has for it; a point without a postcode anywhere gets an
+    error line unless ``logged`` has its coordinates.  All rows are validated before the
+    first write, and what is there stays as it is.  Returns ``target, lat, lon, n_added`` for
+    every point that got something; on complete outputs nothing is written.
+    """
+    checkpoint_root(spark)
+    point = ["lat", "lon"]
+    in_chunks = saved.select(*ENRICHED_COLUMNS).distinct()
+    in_store = existing_store.withColumnsRenamed({"result_lat": "latitude", "result_lon": "longitude"}).select(
+        *ENRICHED_COLUMNS).distinct()
+    to_store = in_chunks.join(in_store.select(*point).distinct(), point, "left_anti").checkpoint()
+    to_chunks = in_store.join(in_chunks.select(*point).distinct(), point, "left_anti").checkpoint()
+    unmatched = in_chunks.union(in_store).groupBy(*point).agg(
+        F.count("postcode").alias("_matches"), F.max("estado_api").alias("estado_api"),
+        F.max("descripcion_estado").alias("descripcion_estado")).where("_matches = 0")
+    to_log = no_result_records(unmatched, every=True).join(
+        logged.select(*point).distinct(), point, "left_anti").checkpoint()
+    store.validate(to_store.unionByName(to_chunks))
+    if not to_chunks.isEmpty():
+        name = chunk_files.chunk_name(F.lit(chunk_files.last_chunk_number(saved) + 1))
+        chunk_files.write_chunks(to_chunks.withColumn("chunk_file", name), paths.chunks)
+    if not to_store.isEmpty():
+        order = [F.col(c).asc_nulls_first() for c in ("lat", "lon", "postcode", "estado_api", "descripcion_estado")]
+        store.append_store(store.shape_for_store(to_store, store.next_id(existing_store), order), paths.store)
+    if not to_log.isEmpty():
+        error_log.append_records(to_log, paths.errors)
+    added = [rows.groupBy(*point).agg(F.count(F.lit(1)).alias("n_added")).select(F.lit(target).alias("target"), *point, "n_added")
+             for target, rows in (("store", to_store), ("chunks", to_chunks), ("log", to_log))]
+    return added[0].union(added[1]).union(added[2])
+
+
 def latest_saved_per_point(saved: DataFrame) -> DataFrame:
     """One saved row per point: the one from the chunk with the largest number."""
     number = chunk_files.chunk_number(F.col("chunk_file"))

@@ -135,12 +135,13 @@ g0 AS (SELECT * FROM postcode_ref WHERE latitude IS NOT NULL AND longitude IS NO
        AND NOT isnan(latitude) AND NOT isnan(longitude))"""
 
 
-def candidates_cte(points: str) -> str:
-    """Every postcode within 100 m of each point of CTE ``points``, with distance ``d``."""
+def candidates_cte(points: str, radius_m: int = 100) -> str:
+    """Every postcode within ``radius_m`` of each point of CTE ``points``, with distance ``d``."""
+    degrees = radius_m / 100_000
     return f"""
 cand AS (SELECT p.lat, p.lon, g.postcode, g.admin_district, g.region, g.latitude, g.longitude, {_HAVERSINE} AS d
-         FROM {points} p JOIN g0 g ON g.latitude BETWEEN p.lat - 0.001 AND p.lat + 0.001
-         WHERE {_HAVERSINE} <= 100),
+         FROM {points} p JOIN g0 g ON g.latitude BETWEEN p.lat - {degrees} AND p.lat + {degrees}
+         WHERE {_HAVERSINE} <= {radius_m}),
 best AS (SELECT lat, lon, arg_min(struct_pack(postcode, admin_district, region, latitude, longitude, d),
                                   (d, postcode)) AS b
          FROM cand GROUP BY lat, lon)"""

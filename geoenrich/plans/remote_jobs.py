@@ -8,6 +8,7 @@ request is sent.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ from geoenrich.functions import replies as R
 from geoenrich.functions.values import epoch_seconds
 from geoenrich.operators import ordering, remote, replies
 from geoenrich.plans import jobs
-from geoenrich.sources.tables import BULK_LOG_SCHEMA, ENRICHED_SCHEMA, REPLY_LOG_SCHEMA
+from geoenrich.session import checkpoint_root
+from geoenrich.sources.tables import BULK_LOG_SCHEMA, ENRICHED_COLUMNS, ENRICHED_SCHEMA, REPLY_LOG_SCHEMA
 
 
 def _store_raw(spark: SparkSession, log: DataFrame, path: str, schema: str) -> DataFrame:
@@ -34,25 +36,70 @@ def enrich_remote(spark: SparkSession, rows: DataFrame, paths: jobs.RunPaths,
                   policy: remote.LookupPolicy = remote.LookupPolicy(), partitions: int = 15) -> DataFrame:
     """Look up each clean, unsaved point with one request per point.
 
-    Without ``reply_log`` the points are sent through ``transport`` under ``policy`` and
-    the replies are stored once.  Points with at least one reply get one row from their
+    Without ``reply_log`` the points are sent through ``transport`` under ``policy``, chunk by
+    chunk (see ``enrich_service``).  Points with at least one reply get one row from their
     final reply; the rows are saved as chunk files and results-table rows, and every
     non-'ok' outcome is logged.  Returns the new rows.
     """
-    saved = jobs.saved_rows(spark, paths, earlier_saved)
-    existing_store = jobs.stored_rows(spark, paths, earlier_store)
-    pending = jobs.pending_points(rows, saved)
     if reply_log is None:
         if transport is None:
             raise ValueError("either reply_log or transport is needed")
-        reply_log = _store_raw(spark, remote.fetch_replies(pending, transport, policy, partitions),
-                               paths.replies, REPLY_LOG_SCHEMA)
+        return enrich_service(spark, rows, paths, transport, earlier_saved, earlier_store, policy, partitions)
+    saved = jobs.saved_rows(spark, paths, earlier_saved)
+    existing_store = jobs.stored_rows(spark, paths, earlier_store)
+    pending = jobs.pending_points(rows, saved)
     asked = reply_log.join(pending, on=["lat", "lon"], how="left_semi")
     if asked.isEmpty():
         return spark.createDataFrame([], ENRICHED_SCHEMA)
+    return _save_outcomes(spark, asked, paths, saved, existing_store)
+
+
+def _save_outcomes(spark: SparkSession, asked: DataFrame, paths: jobs.RunPaths, saved: DataFrame,
+                   existing_store: DataFrame, parts: int = 500) -> DataFrame:
+    """Save one row per point of a reply log, from its final reply."""
     classified = replies.classify_replies(replies.final_replies(asked))
     outcomes = replies.enriched_outcomes(classified)
-    return jobs.save_new_rows(spark, outcomes, paths, saved, existing_store, records=_records(classified))
+    return jobs.save_new_rows(spark, outcomes, paths, saved, existing_store, parts, records=_records(classified))
+
+
+def _stored_replies(spark: SparkSession, path: str) -> DataFrame:
+    """The replies stored so far; none if the folder doesn't exist yet."""
+    try:
+        return spark.read.schema(REPLY_LOG_SCHEMA).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], REPLY_LOG_SCHEMA)
+
+
+def enrich_service(spark: SparkSession, rows: DataFrame, paths: jobs.RunPaths, transport: remote.Transport,
+                   earlier_saved: DataFrame | None = None, earlier_store: DataFrame | None = None,
+                   policy: remote.LookupPolicy = remote.LookupPolicy(), partitions: int = 15,
+                   parts: int = 500, max_chunks: int | None = None) -> DataFrame:
+    """Look up pending points chunk by chunk and save each chunk before the next begins.
+
+    The raw replies of a chunk are stored first and its outcomes are derived from them.
+    After a stop at any place, a restart asks only for points without a stored reply, so no
+    request whose chunk was stored is sent again.  ``max_chunks`` stops early (for a planned
+    pause).  Returns the rows that this run saved.
+    """
+    checkpoint_root(spark)
+    pending = jobs.pending_points(rows, jobs.saved_rows(spark, paths, earlier_saved)).checkpoint()
+    if pending.isEmpty():
+        return spark.createDataFrame([], ENRICHED_SCHEMA)
+    chunked = ordering.split_chunks(pending, parts).checkpoint()
+    chunk_ids = sorted(r["chunk_id"] for r in chunked.select("chunk_id").distinct().collect())
+    for chunk_id in chunk_ids[:max_chunks]:
+        points = chunked.where(F.col("chunk_id") == chunk_id).select("lat", "lon")
+        known = _stored_replies(spark, paths.replies).select("lat", "lon").distinct()
+        unasked = points.join(known, ["lat", "lon"], "left_anti").checkpoint()
+        if not unasked.isEmpty():
+            remote.fetch_replies(unasked, transport, policy, partitions).write.mode("append").parquet(paths.replies)
+        asked = _stored_replies(spark, paths.replies).join(points, ["lat", "lon"], "left_semi")
+        _save_outcomes(spark, asked, paths, jobs.saved_rows(spark, paths, earlier_saved),
+                       jobs.stored_rows(spark, paths, earlier_store), parts=1)
+    done = chunked.where(F.col("chunk_id").isin(chunk_ids[:max_chunks])).select("lat", "lon")
+    return jobs.saved_rows(spark, paths).select(*ENRICHED_COLUMNS).join(done, ["lat", "lon"], "left_semi")
 
 
 def enrich_bulk(spark: SparkSession, points: DataFrame, paths: jobs.RunPaths,

@@ -62,6 +62,13 @@ def chunked_enrichment_loop_parts(spark: SparkSession, data_dir: str, parts: int
     return new.select(*ENRICHED_COLUMNS, (chunk_files.chunk_number(F.col("chunk_file")) - F.lit(first)).alias("chunk_id"))
 
 
+def recover_interrupted_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete whichever of the earlier run's chunk files, results table and error log is behind."""
+    records, _ = error_log.parse_log(read_table(spark, data_dir, "error_log_lines"))
+    return jobs.recover_outputs(spark, read_table(spark, data_dir, "saved_chunks"), read_table(spark, data_dir, "result_store"),
+                                records, _paths(spark, "recover_interrupted_run"))
+
+
 def reporting_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate all saved chunks and write the quality report and top ten."""
     saved = read_table(spark, data_dir, "saved_chunks")
@@ -142,25 +149,32 @@ def compact_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunk_files.compact_chunks(spark, read_table(spark, data_dir, "saved_chunks"), target, files=1)
 
 
-def keyed_lookup_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows for the ten most frequent stored postcodes, served from a copy of the
-    table sorted by postcode (the list is taken from the table itself)."""
+def _keyed(spark: SparkSession, table: DataFrame, copy: str | None, keys: list[str]) -> DataFrame:
+    """The table from an existing sorted ``copy``, or from one made now."""
+    if copy is None:
+        copy = run_folder(spark, "keyed_by_" + "_".join(keys))
+        store.keyed_copy(table, copy, keys)
+    return spark.read.parquet(copy)
+
+
+def keyed_lookup_postcode(spark: SparkSession, data_dir: str, postcodes: list[str] | None = None,
+                          copy: str | None = None) -> DataFrame:
+    """Stored rows of the given ``postcodes`` (by default the ten most frequent ones), served
+    from a copy of the table sorted by postcode; pass ``copy`` to use one made before."""
     table = read_table(spark, data_dir, "result_store")
-    path = run_folder(spark, "keyed_by_postcode")
-    store.keyed_copy(table, path, ["postcode"])
-    wanted = [r["postcode"] for r in quality.top_values(table, "postcode", k=10).collect()]
-    return spark.read.parquet(path).filter(F.col("postcode").isin(wanted))
+    wanted = postcodes or [r["postcode"] for r in quality.top_values(table, "postcode", k=10).collect()]
+    return _keyed(spark, table, copy, ["postcode"]).filter(F.col("postcode").isin(wanted))
 
 
-def keyed_lookup_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows for the ten most often stored points, served from a copy of the table
-    sorted by ``(lat, lon)`` (the list is taken from the table itself)."""
+def keyed_lookup_coordinates(spark: SparkSession, data_dir: str, points: list[tuple[float, float]] | None = None,
+                             copy: str | None = None) -> DataFrame:
+    """Stored rows of the given ``(lat, lon)`` points (by default the ten most often stored
+    ones), served from a copy of the table sorted by them; pass ``copy`` to use one made before."""
     table = read_table(spark, data_dir, "result_store")
-    path = run_folder(spark, "keyed_by_point")
-    store.keyed_copy(table, path, ["lat", "lon"])
-    counts = table.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n"))
-    pairs = [(r["lat"], r["lon"]) for r in counts.orderBy(F.col("n").desc(), "lat", "lon").limit(10).collect()]
-    return lookup_points(spark.read.parquet(path), pairs)
+    if points is None:
+        counts = table.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n"))
+        points = [(r["lat"], r["lon"]) for r in counts.orderBy(F.col("n").desc(), "lat", "lon").limit(10).collect()]
+    return lookup_points(_keyed(spark, table, copy, ["lat", "lon"]), points)
 
 
 def lookup_points(table: DataFrame, pairs: list[tuple[float, float]]) -> DataFrame:
@@ -390,3 +404,16 @@ WITH top AS (SELECT lat, lon FROM result_store GROUP BY lat, lon ORDER BY COUNT(
 SELECT id, lat, lon, postcode, admin_district, region, result_lat, result_lon, estado_api, descripcion_estado, created_at
 FROM result_store WHERE (lat, lon) IN (SELECT (lat, lon) FROM top)
 """
+
+RECOVER_INTERRUPTED_RUN_SQL = """
+WITH s AS (SELECT DISTINCT lat, lon, postcode, admin_district, region, latitude, longitude, estado_api, descripcion_estado FROM saved_chunks),
+t AS (SELECT DISTINCT lat, lon, postcode, admin_district, region, result_lat, result_lon, estado_api, descripcion_estado FROM result_store),
+objects AS (SELECT unnest(regexp_extract_all(line, '\\{[^{}]*\\}')) AS o, regexp_replace(line, '\\{[^{}]*\\}', '', 'g') AS rest FROM error_log_lines),
+logged AS (SELECT DISTINCT try_cast(regexp_extract(o, '"lat": *([^,}]+)', 1) AS DOUBLE) AS lat,
+                  try_cast(regexp_extract(o, '"lon": *([^,}]+)', 1) AS DOUBLE) AS lon FROM objects WHERE trim(rest) = ''),
+both_ AS (SELECT lat, lon, postcode FROM s UNION ALL SELECT lat, lon, postcode FROM t),
+missed AS (SELECT lat, lon FROM both_ GROUP BY lat, lon HAVING COUNT(postcode) = 0)
+SELECT 'store' AS target, lat, lon, COUNT(*) AS n_added FROM s ANTI JOIN t USING (lat, lon) GROUP BY lat, lon
+UNION ALL SELECT 'chunks', lat, lon, COUNT(*) FROM t ANTI JOIN s USING (lat, lon) GROUP BY lat, lon
+UNION ALL SELECT 'log', lat, lon, 1 FROM missed ANTI JOIN logged USING (lat, lon)
+"""

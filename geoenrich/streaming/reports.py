@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,18 +74,47 @@ def top_postcodes_stream(spark: SparkSession, source: str, sink: str, checkpoint
 def points_per_window_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, schema: str,
                              window: str = "1 day", watermark: str = "2 days", available_now: bool = True,
                              file_format: str = "parquet") -> StreamingQuery:
-    """Recorded points per event-time window, emitted once the watermark passes the window.
+    """Recorded points per event-time window; read them with ``window_counts``.
 
-    Rows arriving more than ``watermark`` behind the latest event time are dropped, so
-    the state holds only the open windows.
+    Each micro-batch adds one small table of counts per window.  Rows recorded more than
+    ``watermark`` before the latest one of earlier batches are late: they don't change
+    windows already reported, but are kept as they are below ``<sink>/late``.  Counts and
+    late rows together account for every row with a time, and a replayed batch replaces
+    its own output.
     """
     rows = spark.readStream.schema(schema).format(file_format).load(source)
-    counts = (rows.filter(F.col("captured_at").isNotNull())
-              .withWatermark("captured_at", watermark)
-              .groupBy(F.window("captured_at", window).alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_points"),
-                   F.count(F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.lit(1))).alias("n_with_position"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "n_points", "n_with_position"))
-    return (_trigger(counts.writeStream.outputMode("append").format("parquet")
-                     .option("path", sink).option("checkpointLocation", checkpoint), available_now).start())
+    sink = sink.rstrip("/")
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        latest = _window_batches(spark, sink).where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
+        timed = batch.filter(F.col("captured_at").isNotNull())
+        late = F.lit(False) if latest is None else F.col("captured_at") < F.lit(latest) - F.expr(f"INTERVAL {watermark}")
+        if latest is not None:
+            timed.filter(late).write.mode("overwrite").parquet(f"{sink}/late/batch_id={batch_id}")
+        (timed.filter(~late).groupBy(F.window("captured_at", window).alias("w")).agg(
+            F.count(F.lit(1)).alias("n_points"),
+            F.count(F.when(F.col("lat").isNotNull() & F.col("lon").isNotNull(), F.lit(1))).alias("n_with_position"),
+            F.max("captured_at").alias("latest"))
+         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_points", "n_with_position", "latest")
+         .write.mode("overwrite").parquet(f"{sink}/counts/batch_id={batch_id}"))
+
+    return _trigger(rows.writeStream.foreachBatch(count_batch).option("checkpointLocation", checkpoint), available_now).start()
+
+
+_WINDOW_SCHEMA = ("window_start timestamp, window_end timestamp, n_points bigint, n_with_position bigint, latest timestamp, "
+                  "batch_id bigint")
+
+
+def _window_batches(spark: SparkSession, sink: str) -> DataFrame:
+    try:
+        return spark.read.schema(_WINDOW_SCHEMA).parquet(f"{sink.rstrip('/')}/counts")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _WINDOW_SCHEMA)
+
+
+def window_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """``window_start, window_end, n_points, n_with_position`` over all batches so far."""
+    return _window_batches(spark, sink).groupBy("window_start", "window_end").agg(
+        F.sum("n_points").alias("n_points"), F.sum("n_with_position").alias("n_with_position"))

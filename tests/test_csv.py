@@ -70,3 +70,19 @@ def test_row_numbers_do_not_use_one_partition(spark):
     assert numbered.rdd.getNumPartitions() > 1
     sizes = numbered.rdd.glom().map(len).collect()
     assert max(sizes) < 20000 / 2
+
+
+def test_headers_with_unnamed_and_many_columns(spark, scratch):
+    folder = os.path.join(scratch, "wide")
+    extra = ",".join(f"x{i}" for i in range(50))
+    _write(folder, "index.csv", ",lat,lon\n0,51.5,-0.1\n1,52.5,-0.2\n")
+    _write(folder, "wide.csv", f"{extra},lon,lat\n{',' * 50}1.5,53.0\n")
+    rows = csv_io.read_aligned_csv(spark, folder, "lat double, lon double").collect()
+    assert sorted((r.lat, r.lon) for r in rows) == [(51.5, -0.1), (52.5, -0.2), (53.0, 1.5)]
+
+
+def test_text_survives_writing_and_reading(spark, scratch):
+    texts = ["plain", "", None, "two\nlines", " spaced ", 'a "quote", and comma', "tab\t"]
+    table = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    csv_io.write_csv(table, f"{scratch}/text")
+    assert dict(csv_io.read_csv(spark, f"{scratch}/text", "i int, t string").collect()) == dict(enumerate(texts))
