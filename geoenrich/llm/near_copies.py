@@ -122,11 +122,46 @@ def confirm_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return pairs.join(named("b"), "b").join(named("a"), "a").select("a", "b", "ta", "tb").mapInArrow(confirm, pairs.schema)
 
 
-def _pairs_across(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs in open buckets that lie in different components and may be similar enough.
+def _full_sets(documents: DataFrame) -> DataFrame:
+    """``doc_id, shingles``: the full shingle sets as bytes."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            sets = [s.tobytes() for s in shingle_sets(part.column("text"))]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(gather, f"doc_id {kind}, shingles binary")
+
+
+def _first_links(cell: pd.DataFrame) -> pd.DataFrame:
+    """Confirmed links between documents of a cell, none within what is connected already."""
+    left, right = cell[cell["outside"]], cell[~cell["outside"]]
+    links, joined = [], {}
+
+    def find(component: int) -> int:
+        while (above := joined.get(component, component)) != component:
+            component = above
+        return component
+
+    a, b = np.nonzero(left["component"].to_numpy()[:, None] != right["component"].to_numpy())
+    if len(a):
+        ids, components, shingles = ([part[c].tolist() for part in (left, right)] for c in ("doc_id", "component", "shingles"))
+        full = [[np.frombuffer(s, dtype=np.uint64) for s in side] for side in shingles]
+        alive = surviving_pairs(_signatures(left["signature"]), _signatures(right["signature"]), a, b)
+        for i, j in zip(a[alive].tolist(), b[alive].tolist()):
+            one, other = find(components[0][i]), find(components[1][j])
+            if one != other and similar(full[0][i], full[1][j], LEAST_PERCENT):
+                joined[max(one, other)] = min(one, other)
+                links.append((ids[0][i], ids[1][j]))
+    return pd.DataFrame(links, columns=["a", "b"])
+
+
+def _links_across(members: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links ``a, b`` in open buckets that join different components.
 
     ``members`` has ``bucket, doc_id, component``.  Documents outside the bucket's largest
-    component meet all members, cut into blocks on either side.
+    component meet all members, cut into blocks on either side, with their full sets: pairs
+    that survive the pruning but are no links never leave the task.
     """
     per_component = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("_n"))
     buckets = per_component.groupBy("bucket").agg(
@@ -135,21 +170,16 @@ def _pairs_across(members: DataFrame, sets: DataFrame) -> DataFrame:
     blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
     own = lambda n: F.pmod(F.xxhash64("doc_id"), blocks(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
-    placed = members.join(buckets, "bucket").join(sets.select("doc_id", "signature"), "doc_id")
-    columns = ["bucket", "doc_id", "component", "signature"]
+    placed = settle(members.join(buckets, "bucket"))
+    wanted = documents.join(placed.select("doc_id").distinct(), "doc_id", "left_semi")
+    full = settle(_full_sets(wanted).dropDuplicates(["doc_id"]).join(sets.select("doc_id", "signature"), "doc_id"))
+    placed = placed.join(full, "doc_id")
+    columns = ["bucket", "doc_id", "component", "signature", "shingles"]
     outside = placed.where("component != _main").select(*columns, F.lit(True).alias("outside"), own("_outside").alias("i"), every("_members").alias("j"))
     inside = placed.select(*columns, F.lit(False).alias("outside"), every("_outside").alias("i"), own("_members").alias("j"))
 
-    def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        here = cell["outside"].to_numpy()
-        left, right = cell[here], cell[~here]
-        a, b = np.nonzero(left["component"].to_numpy()[:, None] != right["component"].to_numpy())
-        alive = surviving_pairs(_signatures(left["signature"]), _signatures(right["signature"]), a, b) if len(a) else a
-        ids = np.stack([left["doc_id"].to_numpy()[a[alive]], right["doc_id"].to_numpy()[b[alive]]])
-        return pd.DataFrame({"a": ids.min(axis=0), "b": ids.max(axis=0)})
-
     kind = members.schema["doc_id"].dataType.simpleString()
-    return outside.union(inside).groupBy("bucket", "i", "j").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
+    return outside.union(inside).groupBy("bucket", "i", "j").applyInPandas(_first_links, f"a {kind}, b {kind}")
 
 
 def mark_near_copies(documents: DataFrame) -> DataFrame:
@@ -182,7 +212,7 @@ def mark_near_copies(documents: DataFrame) -> DataFrame:
     joined = settle(connected_components(links))
     labelled = settle(members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    more = settle(confirm_pairs(settle(_pairs_across(labelled, sets)), documents))
+    more = settle(_links_across(labelled, sets, documents))
     components = connected_components(joined.select("node", "component").union(more))
     return known.join(components.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")).withColumn(
