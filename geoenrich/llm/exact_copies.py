@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from geoenrich.session import checkpoint_root
+from geoenrich.llm.checkpoints import settle
 
 #: Places over which the copies of one text are spread before they are merged.
 SHARDS = 256
@@ -41,7 +41,6 @@ def mark_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     table gives an empty result; a repeated row counts as another copy with the same
     identifier, and every copy of the identifier that stays is marked as kept.
     """
-    checkpoint_root(documents.sparkSession)
     content = documents.select(
         F.col(doc_id).alias("doc_id"), F.length(F.coalesce(F.col(text), F.lit(""))).alias("_chars"),
         without_space(F.col(text)).alias("_content"))
@@ -51,10 +50,9 @@ def mark_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
         F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).cast("int").alias("_shard")).repartitionByRange(*place)
     equal = Window.partitionBy(*place, "_content")
     best_first = equal.orderBy(F.desc("_chars"), "doc_id")
-    members = placed.select(
+    members = settle(placed.select(
         "doc_id", "_chars", "_shard", F.row_number().over(best_first).alias("_rank"),
-        F.count(F.lit(1)).over(equal).alias("_copies"), F.sha2(F.encode("_content", "UTF-8"), 256).alias("text_sha256"),
-    ).checkpoint()
+        F.count(F.lit(1)).over(equal).alias("_copies"), F.sha2(F.encode("_content", "UTF-8"), 256).alias("text_sha256")))
 
     heads = members.where("_rank = 1").select("text_sha256", "_shard", "doc_id", "_chars", "_copies")
     groups = heads.groupBy("text_sha256").agg(
