@@ -16,7 +16,7 @@ from geoenrich.llm import compression_quality, licences, mixing, packing, packin
 from geoenrich.llm.boosted_trees import train
 from geoenrich.llm.queries import vocabulary_ranks
 
-from .conftest import odd_texts, prose, table
+from .conftest import odd_texts, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
