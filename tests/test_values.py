@@ -41,10 +41,10 @@ def test_positions_at_the_pole_and_antimeridian_stop_nothing(spark):
 
 def test_many_equally_frequent_points_without_broadcast(spark):
     """More points share the highest frequency than can be hot; each row still comes out once."""
-    points = spark.range(1_500).selectExpr("50 + id / 1000 AS lat", "0D AS lon").crossJoin(spark.range(3).select("id"))
+    points = spark.range(4_500).selectExpr("50 + (id % 1500) / 1000 AS lat", "0D AS lon", "id")
     gazetteer = spark.createDataFrame(
         [("A", "d", "r", 51.0, 0.0)], "postcode string, admin_district string, region string, latitude double, longitude double")
     index = spatial.build_index(gazetteer, broadcast_limit=0)
     found = spatial.nearest_postcode(points, gazetteer, index=index)
-    assert found.count() == found.select("lat", "id").distinct().count() == 4_500
+    assert found.count() == found.select("id").distinct().count() == 4_500
     assert found.where("postcode = 'A'").count() == 3
