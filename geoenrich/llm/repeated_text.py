@@ -12,14 +12,14 @@ occur once are out; the stretches of the others are sorted anchor by anchor, in
 bounded size, and neighbours in suffix order that share ``LENGTH`` bytes are repeats.
 
 * A stretch that occurs several times in the same form is sorted once, for its first place;
-  at the later places all its strings are repeats of that one.
+  at the later places all its strings are repeats of that one.  An anchor with one form only
+  needs no sorting.
 * An anchor with very many different stretches is divided over several blocks.  The strings
   of these blocks are compared once more across blocks, by hash.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,13 +59,13 @@ def _stretches(column: pa.Array) -> tuple[np.ndarray, ...]:
     if not len(starts):
         return tuple(np.zeros(0, dtype=np.int64) for _ in range(4))
     grams = np.arange(len(data) - GRAM + 1)
-    hashes = range_hash(running_hash(BYTE_VALUES[data]), grams, grams + GRAM)
+    hashes = range_hash(running_hash(BYTE_VALUES[data]), grams, grams + GRAM, spread=False)
     # The position takes the low bits, so that the smallest value also says where it is.
     mask = np.uint64((1 << _OFFSET_BITS) - 1)
     ranked = (hashes & ~mask) | (grams.astype(np.uint64) & mask)
     smallest = _smallest_ahead(ranked, LENGTH - GRAM + 1)[starts]
     anchor = starts + ((smallest - starts.astype(np.uint64)) & mask).astype(np.int64)
-    row = np.searchsorted(offsets, starts, side="right") - 1
+    row = np.repeat(np.arange(len(column)), np.diff(offsets))[starts]
     first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])]))
     return row[first], (starts - offsets[row])[first], np.diff(np.append(first, len(starts))), hashes[anchor[first]].view(np.int64)
 
@@ -166,7 +166,8 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = stretches(documents.where("doc_id IS NOT NULL"))
-    shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Small and written first, so that the joins below can split very common anchors.
+    shared = settle(found.groupBy("anchor").count().where("count > 1").select("anchor"))
     near = found.join(shared, "anchor").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "starts", "anchor")).alias("stretches"))
     candidates = settle(documents.join(near, "doc_id"))
@@ -181,7 +182,9 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
         forms.select("anchor", "form", F.col("doc_id").alias("_doc_id"), F.col("start").alias("_start")), ["anchor", "form"]).where(
         "doc_id != _doc_id OR start != _start").select("doc_id", "start", "starts")
 
-    parts = forms.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / STRETCHES).cast("int").alias("parts"))
+    # Strings of one stretch differ from one another, so an anchor with a single form has none to compare.
+    parts = settle(forms.groupBy("anchor").agg(F.count(F.lit(1)).alias("_forms")).where("_forms > 1").select(
+        "anchor", F.ceil(F.col("_forms") / STRETCHES).cast("int").alias("parts")))
     kind = documents.schema["doc_id"].dataType.simpleString()
     sorted_out = settle(forms.join(parts, "anchor").withColumn("part", F.pmod("form", "parts").cast("int")).repartition(
         "anchor", "part").sortWithinPartitions("anchor", "part").select(

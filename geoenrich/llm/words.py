@@ -66,9 +66,13 @@ def running_hash(values: np.ndarray) -> np.ndarray:
     return sums
 
 
-def range_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of the values from ``start`` up to ``end``, whatever their position."""
-    return mix((sums[end] - sums[start]) * _down(len(sums))[start])
+def range_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray, spread: bool = True) -> np.ndarray:
+    """Hash of the values from ``start`` up to ``end``, whatever their position.
+
+    Without ``spread`` the final mix is left out; then only the high bits are well spread.
+    """
+    hashes = (sums[end] - sums[start]) * _down(len(sums))[start]
+    return mix(hashes) if spread else hashes
 
 
 @dataclass
