@@ -108,13 +108,15 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", "text")
     found = anchors(documents.where("doc_id IS NOT NULL"))
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where(
-        "_first < _last").select("anchor")
+    # Small and written first, so that the joins below can split very common anchors and passages.
+    shared = settle(found.groupBy("anchor").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where(
+        "_first < _last").select("anchor"))
     positions = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
     candidates = settle(documents.join(positions, "doc_id"))
 
     windows = _windows_near(candidates)
-    earliest = windows.groupBy("passage").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last")
+    earliest = settle(windows.groupBy("passage").agg(
+        F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last").select("passage", "_first"))
     repeated = settle(windows.join(earliest, "passage").where("doc_id > _first").groupBy("doc_id").agg(
         F.collect_list("start").alias("starts")))
     changed = _cut(candidates.join(repeated, "doc_id"))
