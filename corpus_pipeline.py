@@ -13,6 +13,10 @@ from geoenrich.llm.queries import SOURCE_WEIGHTS, vocabulary_ranks
 from geoenrich.session import run_folder
 from geoenrich.sources.tables import read_table
 
+#: Documents that share this many hundredths of their shingles are near copies: training data
+#: is hurt more by a copy that stays than by a document that goes.
+NEAR_COPY_PERCENT = 80
+
 
 def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -26,7 +30,7 @@ def copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return near_copies.drop_near_copies(docs)
+    return near_copies.drop_near_copies(docs, NEAR_COPY_PERCENT)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Near duplicates: MinHash candidates, sequential Bayesian pruning, exact confirmation.
 
-Texts are sets of five-word shingles and count as near copies from a Jaccard similarity of
-0.85.  Equal sets are merged first.  Signatures are cut into bands, and sets that agree in a
+Texts are sets of five-word shingles and count as near copies from a least Jaccard similarity
+that the caller sets in hundredths.  Equal sets are merged first.  Signatures are cut into bands, and sets that agree in a
 whole band are candidates.  Candidates are compared batch by batch: after each batch the
 posterior of their similarity, from the matches so far, tells whether they can still be
 similar enough; what remains is confirmed on the full sets.
@@ -20,7 +20,8 @@ A link that no pair was compared for therefore always lies inside one component.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from functools import cache
+from math import comb, log
 
 import numpy as np
 import pandas as pd
@@ -33,9 +34,12 @@ from geoenrich.llm.components import connected_components
 from geoenrich.llm.shingles import MinHash, shingle_sets, similar
 from geoenrich.llm.words import mix, slices
 
+#: Least similarity of near copies in hundredths, where the caller sets none.
 LEAST_PERCENT = 85
-#: A pair at the least similarity shares no band with probability (1 - 0.85**6)**24, about 1e-5.
-BANDS, ROWS = 24, 6
+#: Signature values in a band.
+ROWS = 6
+#: A pair at the least similarity shares no band with about this probability.
+NO_BAND_PROBABILITY = 1e-5
 #: Signature values compared before the posterior is looked at again.
 BATCH = 24
 #: Pairs are dropped once they are similar enough with less than this probability.
@@ -44,6 +48,13 @@ MISS_PROBABILITY = 1e-6
 BLOCK = 500
 
 
+def band_count(percent: int) -> int:
+    """Bands that pairs at the least similarity need: 24 at 85 hundredths, 38 at 80."""
+    alike = (percent / 100) ** ROWS
+    return max(1, round(log(NO_BAND_PROBABILITY) / log(1 - alike))) if alike < 1 else 1
+
+
+@cache
 def least_matches(compared: int, percent: int = LEAST_PERCENT, miss: float = MISS_PROBABILITY) -> int:
     """Fewest matches among ``compared`` values that leave a pair a chance above ``miss``.
 
@@ -58,27 +69,28 @@ def least_matches(compared: int, percent: int = LEAST_PERCENT, miss: float = MIS
     return compared
 
 
-def surviving_pairs(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def surviving_pairs(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     """Which pairs of signatures ``left[a]`` and ``right[b]`` can still be similar enough."""
     alive, matches = np.arange(len(a)), np.zeros(len(a), dtype=np.int64)
     for start in range(0, left.shape[1], BATCH):
         end = min(start + BATCH, left.shape[1])
         matches += (left[a[alive], start:end] == right[b[alive], start:end]).sum(axis=1)
-        going = matches >= least_matches(end)
+        going = matches >= least_matches(end, percent)
         alive, matches = alive[going], matches[going]
     return alive
 
 
 def _signatures(column: pd.Series | pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column), dtype=np.uint32).reshape(len(column), BANDS * ROWS)
+    values = np.frombuffer(b"".join(column), dtype=np.uint32)
+    return values.reshape(len(column), len(values) // max(len(column), 1))
 
 
-def describe_sets(documents: DataFrame) -> DataFrame:
+def describe_sets(documents: DataFrame, bands: int) -> DataFrame:
     """``doc_id, n_shingles, set_sum, set_mix, bands, signature`` of every document.
 
     Equal sets have equal ``n_shingles, set_sum, set_mix``, a digest of 128 bits and a count.
     """
-    minhash = MinHash(BANDS, ROWS)
+    minhash = MinHash(bands, ROWS)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -97,25 +109,25 @@ def describe_sets(documents: DataFrame) -> DataFrame:
         describe, f"doc_id {kind}, n_shingles long, set_sum long, set_mix long, bands array<long>, signature binary")
 
 
-def prune_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def prune_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` that their signatures don't rule out."""
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.arange(batch.num_rows)
             left, right = (_signatures(batch.column(c).to_pylist()) for c in ("sa", "sb"))
-            yield batch.select(["a", "b"]).take(pa.array(surviving_pairs(left, right, rows, rows)))
+            yield batch.select(["a", "b"]).take(pa.array(surviving_pairs(left, right, rows, rows, percent)))
 
     named = lambda end: sets.select(F.col("doc_id").alias(end), F.col("signature").alias(f"s{end}"))
     return pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "sa", "sb").mapInArrow(prune, pairs.schema)
 
 
-def confirm_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def confirm_pairs(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "tb"):
             right, coded = shingle_sets(part.column("tb")), part.column("ta").dictionary_encode()
             left = shingle_sets(coded.dictionary)              # one document often stands in many pairs
-            same = [similar(left[i], b, LEAST_PERCENT) for i, b in zip(coded.indices.to_pylist(), right)]
+            same = [similar(left[i], b, percent) for i, b in zip(coded.indices.to_pylist(), right)]
             yield part.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
     named = lambda end: documents.select(F.col("doc_id").alias(end), F.col("text").alias(f"t{end}"))
@@ -133,7 +145,7 @@ def _full_sets(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(gather, f"doc_id {kind}, shingles binary")
 
 
-def _first_links(cell: pd.DataFrame) -> pd.DataFrame:
+def _first_links(cell: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Confirmed links between documents of a cell, none within what is connected already."""
     left, right = cell[cell["outside"]], cell[~cell["outside"]]
     links, joined = [], {}
@@ -147,16 +159,16 @@ def _first_links(cell: pd.DataFrame) -> pd.DataFrame:
     if len(a):
         ids, components, shingles = ([part[c].tolist() for part in (left, right)] for c in ("doc_id", "component", "shingles"))
         full = [[np.frombuffer(s, dtype=np.uint64) for s in side] for side in shingles]
-        alive = surviving_pairs(_signatures(left["signature"]), _signatures(right["signature"]), a, b)
+        alive = surviving_pairs(_signatures(left["signature"]), _signatures(right["signature"]), a, b, percent)
         for i, j in zip(a[alive].tolist(), b[alive].tolist()):
             one, other = find(components[0][i]), find(components[1][j])
-            if one != other and similar(full[0][i], full[1][j], LEAST_PERCENT):
+            if one != other and similar(full[0][i], full[1][j], percent):
                 joined[max(one, other)] = min(one, other)
                 links.append((ids[0][i], ids[1][j]))
     return pd.DataFrame(links, columns=["a", "b"])
 
 
-def _links_across(members: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+def _links_across(members: DataFrame, sets: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` in open buckets that join different components.
 
     ``members`` has ``bucket, doc_id, component``.  Documents outside the bucket's largest
@@ -179,18 +191,20 @@ def _links_across(members: DataFrame, sets: DataFrame, documents: DataFrame) ->
     inside = placed.select(*columns, F.lit(False).alias("outside"), every("_outside").alias("i"), own("_members").alias("j"))
 
     kind = members.schema["doc_id"].dataType.simpleString()
-    return outside.union(inside).groupBy("bucket", "i", "j").applyInPandas(_first_links, f"a {kind}, b {kind}")
+    return outside.union(inside).groupBy("bucket", "i", "j").applyInPandas(
+        lambda cell: _first_links(cell, percent), f"a {kind}, b {kind}")
 
 
-def mark_near_copies(documents: DataFrame) -> DataFrame:
+def mark_near_copies(documents: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
+    Near copies share at least ``percent`` hundredths of their shingles.
     ``component_id`` is the smallest ``doc_id`` that chains of near copies reach, and that
     document is kept.  Null texts and texts without words are linked with nothing.
     A row without ``doc_id`` has no component and is kept; a repeated row is marked like the
     first.  An empty table gives an empty result.
     """
-    described = settle(describe_sets(documents))
+    described = settle(describe_sets(documents, band_count(percent)))
     digest = ["n_shingles", "set_sum", "set_mix"]
     first = described.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
     known = settle(described.select("doc_id", *digest).join(first, digest, "left").select(
@@ -208,21 +222,21 @@ def mark_near_copies(documents: DataFrame) -> DataFrame:
 
     by_leader = members.where("doc_id != leader").groupBy("doc_id").agg(F.min("leader").alias("a")).select(
         "a", F.col("doc_id").alias("b"))
-    links = settle(confirm_pairs(settle(prune_pairs(by_leader, sets)), documents))
+    links = settle(confirm_pairs(settle(prune_pairs(by_leader, sets, percent)), documents, percent))
     joined = settle(connected_components(links))
     labelled = settle(members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    more = settle(_links_across(labelled, sets, documents))
+    more = settle(_links_across(labelled, sets, documents, percent))
     components = connected_components(joined.select("node", "component").union(more))
     return known.join(components.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def drop_near_copies(documents: DataFrame) -> DataFrame:
+def drop_near_copies(documents: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """One document of each group of near copies, with all its columns.
 
     Rows that share a ``doc_id`` stay or go together.
     """
-    dropped = mark_near_copies(documents).where("NOT kept").select(F.col("doc_id").alias("_dropped_id"))
+    dropped = mark_near_copies(documents, percent).where("NOT kept").select(F.col("doc_id").alias("_dropped_id"))
     return documents.join(dropped, documents["doc_id"] == dropped["_dropped_id"], "left_anti")

@@ -62,7 +62,7 @@ def vocabulary_ranks(folder: str | None = None) -> bytes:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of another one, and which one of each group stays."""
-    return near_copies.mark_near_copies(read_table(spark, data_dir, "documents"))
+    return near_copies.mark_near_copies(read_table(spark, data_dir, "documents"), percent=85)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from geoenrich.llm import exact_copies, near_copies, passages, repeated_text
 from geoenrich.llm.components import connected_components
 from geoenrich.llm.suffixes import suffix_array
@@ -50,14 +51,14 @@ def test_much_repeated_text_is_spread(spark):
     assert all(rows[i]["kept"] for i in range(600, 1200))
 
 
-def near_components(texts: list[str | None]) -> dict[int, tuple[int, int]]:
+def near_components(texts: list[str | None], percent: int = 85) -> dict[int, tuple[int, int]]:
     sets = {}
     for i, text in enumerate(texts):
         words = WORD.findall((text or "").translate(LOWER))
         sets[i] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
     component = {i: i for i in sets}
     for a, b in combinations(sets, 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             old, new = max(component[a], component[b]), min(component[a], component[b])
             component = {i: new if c == old else c for i, c in component.items()}
     return {i: (len(sets[i]), component[i]) for i in sets}
@@ -85,6 +86,19 @@ def test_near_copies_chained_through_others(spark):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in rows.items()} == near_components(texts)
 
 
+def test_pipeline_drops_near_copies_from_four_fifths(spark):
+    """Pairs at 0.81 are near copies in the pipeline and none at the default; 0.77 is too little for both."""
+    texts = []
+    for i in range(20):
+        base = prose(60 + i, 200)
+        texts += [base, changed(base, range(10, 10 + 10 * (4 + i % 2), 10))]
+    documents = table(spark, texts)
+    expected = {i for i, (_, component) in near_components(texts, 80).items() if i == component}
+    assert len(expected) == 30 and len(set(near_components(texts).values())) == 40
+    assert set(by_id(corpus_pipeline.near_duplicates(spark, documents, ""))) == expected
+    assert near_copies.drop_near_copies(documents).count() == 40
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     """Hardly any pair with the least similarity may fall below the fewest matches."""
     random = np.random.default_rng(1)
