@@ -46,30 +46,30 @@ CUE = r"(?i)licen[cs]e|public domain|redistribution|permission is"
 #: Passages end with a line or a sentence.
 PASSAGE_END = r"[\r\n]+|(?<=[.!?])\s+"
 LEAST_COSINE = 0.7
+#: Terms in a smaller share of the files weigh no more than at this share, so that names and
+#: other rare words count alike in small and large corpora.
+LEAST_SHARE = 1e-3
 
 
 def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda term: term != "")
 
 
-def _inverse_frequency(files: int, having: Column) -> Column:
-    return F.log((F.lit(files) + 1) / (having + 1)) + 1
+def _term_weights(files: DataFrame, total: int) -> DataFrame:
+    """``term, idf`` of every term, from the share of all files that have it."""
+    counted = files.select(F.explode(F.array_distinct(_terms(F.coalesce("text", F.lit(""))))).alias("term")).groupBy("term").count()
+    return counted.select("term", _rarity(F.col("count") / F.lit(max(total, 1))).alias("idf"))
 
 
-def _term_weights(files: DataFrame, total: int, vocabulary: DataFrame) -> DataFrame:
-    """``term, idf`` of the templates' terms, from how many of all files have them."""
-    terms = sorted(r["term"] for r in vocabulary.collect())
-    present = F.array_intersect(_terms(F.coalesce("text", F.lit(""))), F.array(*map(F.lit, terms)))
-    counted = files.select(F.explode(present).alias("term")).groupBy("term").count()
-    return vocabulary.join(counted, "term", "left").select(
-        "term", _inverse_frequency(total, F.coalesce("count", F.lit(0))).alias("idf"))
+def _rarity(share: Column) -> Column:
+    return 1 - F.log(F.greatest(share, F.lit(LEAST_SHARE)))
 
 
-def _vectors(passages: DataFrame, key: Sequence[str], idf: DataFrame, total: int) -> DataFrame:
-    """``key, term, weight`` with unit length; a term that no template has is as rare as can be."""
+def _vectors(passages: DataFrame, key: Sequence[str], idf: DataFrame) -> DataFrame:
+    """``key, term, weight`` with unit length; a term that no file has is as rare as can be."""
     counted = passages.select(*key, F.explode(_terms(F.col("passage"))).alias("term")).groupBy(*key, "term").count()
-    weighted = counted.join(F.broadcast(idf), "term", "left").select(
-        *key, "term", (F.col("count") * F.coalesce("idf", _inverse_frequency(total, F.lit(0)))).alias("weight"))
+    weighted = counted.join(idf, "term", "left").select(
+        *key, "term", (F.col("count") * F.coalesce("idf", _rarity(F.lit(0.0)))).alias("weight"))
     lengths = weighted.groupBy(*key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_length"))
     return weighted.join(lengths, list(key)).select(*key, "term", (F.col("weight") / F.col("_length")).alias("weight"))
 
@@ -80,7 +80,6 @@ def _own_licences(files: DataFrame, notices: Sequence[tuple[str, str]]) -> DataF
     templates = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(notices)],
                                       "template int, licence string, passage string")
     total = files.count()
-    idf = _term_weights(files, total, templates.select(F.explode(_terms(F.col("passage"))).alias("term")).distinct()).checkpoint()
     text = F.coalesce("text", F.lit(""))
     stated = F.filter(F.split(text, PASSAGE_END), lambda passage: passage.rlike(CUE))
     whole = F.when(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE), F.array(text)).otherwise(
@@ -89,8 +88,10 @@ def _own_licences(files: DataFrame, notices: Sequence[tuple[str, str]]) -> DataF
     passages = files.where(text.rlike(CUE)).select("path", F.explode(F.concat(stated, whole)).alias("passage")).select(
         "path", "passage", F.sha2("passage", 256).alias("_digest")).checkpoint()
     distinct = passages.groupBy("_digest").agg(F.first("passage").alias("passage"))
-    near = _vectors(distinct, ["_digest"], idf, total).withColumnRenamed("weight", "_weight").join(
-        F.broadcast(_vectors(templates, ["template", "licence"], idf, total)), "term").groupBy("_digest", "template", "licence").agg(
+    used = distinct.select("passage").union(templates.select("passage")).select(F.explode(_terms(F.col("passage"))).alias("term")).distinct()
+    idf = _term_weights(files, total).join(used, "term", "left_semi").checkpoint()
+    near = _vectors(distinct, ["_digest"], idf).withColumnRenamed("weight", "_weight").join(
+        F.broadcast(_vectors(templates, ["template", "licence"], idf)), "term").groupBy("_digest", "template", "licence").agg(
         F.sum(F.col("weight") * F.col("_weight")).alias("similarity"))
     # Rounded, so that sums in another order give the same licence.
     best = near.groupBy("_digest").agg(F.min(F.struct(-F.round("similarity", 6), "licence")).alias("_best")).select(

@@ -217,6 +217,18 @@ def test_licences(spark):
     assert licences.scan_licences(spark.createDataFrame([], "path string, text string")).collect() == []
 
 
+def test_licences_do_not_depend_on_corpus_size(spark):
+    """A made-up notice with a name in it scores alike among few and many files."""
+    notice, scores = "Licensed under the Apache License, Version 2.0, by Acme.", []
+    for copies in (1, 50):
+        files = spark.range(1_000 * copies).selectExpr(
+            "concat('d', id, '/x.txt') AS path",
+            f"CASE WHEN id = 0 THEN '{notice}' WHEN id % 100 = 1 THEN 'licensed under the apache license version 2 0' "
+            "WHEN id % 2 = 0 THEN 'the word by word' ELSE 'other words' END AS text")
+        scores += [r["similarity"] for r in licences.scan_licences(files).where("path = 'd0/x.txt'").collect()]
+    assert scores[0] > 0.7 and scores[1] == pytest.approx(scores[0], abs=0.01)
+
+
 def test_pipeline_stages(spark, odd_documents, no_documents, tmp_path):
     """Every stage takes odd and empty tables, and all but the last keep the columns."""
     spark.createDataFrame([(i, 1) for i in range(0, 30, 2)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
