@@ -1,7 +1,9 @@
 """Which licence covers each file: its own notice, or that of the nearest directory above.
 
 Passages that speak of a licence are compared with template notices as sparse TF-IDF
-vectors, by cosine.  A file's best passage names its licence; a licence file (LICENSE,
+vectors, by cosine: lines, sentences and paragraphs with notices and standard headers, licence
+texts inside a file and whole licence files with the full texts.  An SPDX line names its licence
+itself.  A file's best passage names its licence; a licence file (LICENSE,
 COPYING, ...) also counts as a whole, and covers every file at and below its directory that
 has no notice of its own and no nearer licence file.
 
@@ -11,7 +13,9 @@ table, whose size does not depend on the corpus.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +26,6 @@ from geoenrich.session import checkpoint_root
 NOTICES = [
     ("AGPL-3.0", "This program is licensed under the GNU Affero General Public License, version 3."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted."),
     ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -38,13 +41,42 @@ NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."),
     ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, version 2.0."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+                 "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."),
+    ("AGPL-3.0", "GNU Affero General Public License, version 3, 19 November 2007"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance "
+                   "with the License."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+                "License as published by the Free Software Foundation; either version 2 of the License, or any later version."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+                "License as published by the Free Software Foundation, either version 3 of the License, or any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+                 "Public License as published by the Free Software Foundation; either version 2.1 of the License, or any later version."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+                 "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."),
+    ("MIT", "Distributed under the MIT License."),
+    ("MIT", "This project is licensed under the MIT License, see the LICENSE file for details."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the Software), to deal in the Software without restriction."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
 ]
+#: Full licence texts, without copyright lines, in files called by SPDX name.
+TEXTS = Path(__file__).with_name("licence_texts")
+#: Words that tell licences apart: a notice with one of them fits only passages that have it too.
+NAMING = ("mit", "apache", "affero", "lesser", "mozilla", "bsd", "creative", "noncommercial", "sharealike", "cc", "nc", "sa", "cc0",
+          "gnu", "2", "3", "4")
 #: Names of licence files, in any case and with any ending.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([.\-_].*)?$"
 #: A passage without any of these states no licence.
 CUE = r"(?i)licen[cs]e|public domain|redistribution|permission is"
 #: Passages end with a line or a sentence.
 PASSAGE_END = r"[\r\n]+|(?<=[.!?])\s+"
+#: Paragraphs end with a line without letters and digits, which comments have too.
+PARAGRAPH_END = r"\r?\n[^\p{L}\p{N}\r\n]*\r?\n"
+#: The short licence texts, wherever they stand in a file.
+SHORT_TEXT = r"(?is)redistribution and use in.*?such\W+damage|permission is hereby granted.*?dealings\W+in\W+the\W+software"
+SPDX_LINE = r"(?i)SPDX-License-Identifier:[ \t]*([\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+-]+)*)"
 LEAST_COSINE = 0.7
 #: Terms in a smaller share of the files weigh no more than at this share, so that names and
 #: other rare words count alike in small and large corpora.
@@ -74,14 +106,25 @@ def _vectors(passages: DataFrame, key: Sequence[str], idf: DataFrame) -> DataFra
     return weighted.join(lengths, list(key)).select(*key, "term", (F.col("weight") / F.col("_length")).alias("weight"))
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """SPDX name and full text of the licences whose texts come with the library."""
+    return [(path.stem, path.read_text()) for path in sorted(TEXTS.glob("*.txt"))]
+
+
 def _own_licences(files: DataFrame, notices: Sequence[tuple[str, str]]) -> DataFrame:
     """``path, licence, similarity`` of the files whose best passage is near enough to a notice."""
     spark = files.sparkSession
-    templates = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(notices)],
-                                      "template int, licence string, passage string")
+    naming = lambda text: sorted(set(re.findall(r"[^\W_]+", text.lower())) & set(NAMING))
+    templates = spark.createDataFrame(
+        [(i, name, text, naming(text) if i < len(notices) else []) for i, (name, text) in enumerate([*notices, *full_texts()])],
+        "template int, licence string, passage string, naming array<string>")
     total = files.count()
     text = F.coalesce("text", F.lit(""))
-    stated = F.filter(F.split(text, PASSAGE_END), lambda passage: passage.rlike(CUE))
+    paragraphs = F.split(text, PARAGRAPH_END)
+    sentences = F.flatten(F.transform(paragraphs, lambda paragraph: F.split(paragraph, r"(?<=[.!?])\s+")))
+    stated = F.filter(F.array_distinct(F.concat(F.split(text, PASSAGE_END), sentences, paragraphs,
+                                                F.regexp_extract_all(text, F.lit(SHORT_TEXT), F.lit(0)))),
+                      lambda passage: passage.rlike(CUE))
     whole = F.when(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE), F.array(text)).otherwise(
         F.array().cast("array<string>"))
     # The same notice stands in very many files and is compared once.
@@ -91,12 +134,17 @@ def _own_licences(files: DataFrame, notices: Sequence[tuple[str, str]]) -> DataF
     used = distinct.select("passage").union(templates.select("passage")).select(F.explode(_terms(F.col("passage"))).alias("term")).distinct()
     idf = _term_weights(files, total).join(used, "term", "left_semi").checkpoint()
     near = _vectors(distinct, ["_digest"], idf).withColumnRenamed("weight", "_weight").join(
-        F.broadcast(_vectors(templates, ["template", "licence"], idf)), "term").groupBy("_digest", "template", "licence").agg(
-        F.sum(F.col("weight") * F.col("_weight")).alias("similarity"))
+        F.broadcast(_vectors(templates, ["template", "licence", "naming"], idf)), "term").groupBy("_digest", "template", "licence", "naming").agg(
+        F.sum(F.col("weight") * F.col("_weight")).alias("similarity"),
+        F.count_if(F.array_contains("naming", F.col("term"))).alias("_named")).where("_named = size(naming)")
     # Rounded, so that sums in another order give the same licence.
     best = near.groupBy("_digest").agg(F.min(F.struct(-F.round("similarity", 6), "licence")).alias("_best")).select(
         "_digest", F.col("_best.licence").alias("licence"), (-F.col("_best.col1")).alias("similarity"))
-    return passages.join(best.where(F.col("similarity") >= LEAST_COSINE), "_digest").groupBy("path").agg(
+    names = F.regexp_extract_all(text, F.lit(SPDX_LINE), F.lit(1))
+    identified = files.where(text.rlike(SPDX_LINE)).select("path", F.explode(names).alias("licence")).select(
+        "path", F.regexp_replace("licence", r"(?i)-(only|or-later)\b", "").alias("licence"), F.lit(1.0).alias("similarity"))
+    return passages.join(best.where(F.col("similarity") >= LEAST_COSINE), "_digest").select(
+        "path", "licence", "similarity").union(identified).groupBy("path").agg(
         F.min(F.struct(-F.col("similarity"), "licence")).alias("_best")).select(
         "path", F.col("_best.licence").alias("licence"), (-F.col("_best.col1")).alias("similarity"))
 

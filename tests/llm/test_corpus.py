@@ -217,6 +217,26 @@ def test_licences(spark):
     assert licences.scan_licences(spark.createDataFrame([], "path string, text string")).collect() == []
 
 
+def test_licences_of_usual_headers_and_texts(spark):
+    """Headers and licence files as projects have them; holders and code are made up."""
+    texts = dict(licences.full_texts())
+    comment = lambda text: "/*\n" + "".join(f" * {line}\n" for line in text.splitlines()) + " */\nint main() {}"
+    gpl = texts["GPL-3.0"]
+    header = gpl[gpl.index("    This program is free software"):gpl.index("Also add information")]
+    apache = texts["Apache-2.0"]
+    cases = [
+        ("MIT", "# SPDX-License-Identifier: MIT\nimport os"), ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0\n"),
+        ("Zlib", "// SPDX-License-Identifier: Zlib\n"), ("GPL-3.0", comment(header)), ("MIT", "Distributed under the MIT License."),
+        (None, "Distributed under the Acme License."),
+        ("Apache-2.0", comment(apache[apache.index("   Licensed under the Apache"):])),
+        *((name, comment(f"Copyright 2020 Acme\n\n{texts[name]}")) for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause")),
+        ("MIT", texts["MIT"].split("\n\n")[0].replace("\n", " ")),
+    ]
+    files = [(f"{i}/x.c", text) for i, (_, text) in enumerate(cases)] + [(f"{name}/LICENSE", text) for name, text in texts.items()]
+    found = {r["path"]: r["licence"] for r in licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {f"{i}/x.c": name for i, (name, _) in enumerate(cases)} | {f"{name}/LICENSE": name for name in texts}
+
+
 def test_licences_do_not_depend_on_corpus_size(spark):
     """A made-up notice with a name in it scores alike among few and many files."""
     notice, scores = "Licensed under the Apache License, Version 2.0, by Acme.", []
