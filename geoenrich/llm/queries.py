@@ -8,7 +8,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoenrich.llm import compression_quality, exact_copies, mixing, near_copies, packing, passages, quality_rules, repeated_text, sharding
+from geoenrich.llm import (
+    compression_quality, exact_copies, inner_products, middle, mixing, near_copies, packing, passages, quality_rules, repeated_text,
+    sharding, spelling)
 from geoenrich.sources.tables import read_table
 
 SHARD_COUNT = 16
@@ -73,3 +75,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each document lie in strings of 100 bytes that occur earlier."""
     return repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word that occurs twice, its words one edit away and its usual spelling.  In a share
+    of the words a letter is deleted first, so that there are misspellings to find."""
+    words = spelling.count_words(read_table(spark, data_dir, "documents"), misspell=31)
+    return spelling.group_variants(words.where(F.col("n") >= spelling.LEAST_COUNT)).select(
+        "word", "form", "root", "n", "n_near", "form_n")
+
+
+def middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with checksums of the example and of the
+    text restored from it."""
+    examples = middle.fill_in_middle(read_table(spark, data_dir, "documents")).withColumn("output_sha256", F.sha2("output", 256))
+    return middle.restore_texts(examples).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2("text", 256).alias("restored_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    return inner_products.search_top(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
