@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from geoenrich.sources.csv_io import READ_OPTIONS
 from geoenrich.sources.tables import ENRICHED_COLUMNS, ENRICHED_SCHEMA
 
-#: CSV options that keep text exactly as written, spaces included.
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+#: CSV options that keep text exactly as written, spaces included, and double the quotes in it.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
                "ignoreTrailingWhiteSpace": "false"}
 
 

@@ -1,28 +1,40 @@
 """CSV readers and writers.
 
-``read_aligned_csv`` reads a folder of CSV files whose headers may list the columns in
-different orders.  Spark's CSV reader aligns columns by position, which would silently
-swap reordered columns, so the files are read as text lines instead: every line gets its
-file name and exact line number, each file's first line is its header, and every cell is
-placed under the column its own file's header names.  Line numbers come from the split
-each line was read in (``_metadata.file_block_start``) plus its position inside the split,
-so no file is ever funnelled through a single task.
+Files are read as other tools write them: text in double quotes may hold commas, doubled
+quotes and line breaks.  Spark's own reader splits a file into several tasks only if no cell
+holds a line break, and it aligns columns by position, which would silently swap columns
+that files list in different orders.  So files are read as text lines, in as many splits as
+their size asks for:
+
+1. A first pass counts the lines and the quotes of every split.  The quotes of all earlier
+   splits of a file tell whether a split starts inside a quoted text.
+2. The second pass puts lines together to records; a quote inside a text must be doubled.  Only a record that crosses from one split
+   into the next leaves pieces, which are few and are joined afterwards.
+
+Every cell is then placed under the column that its own file's header names.
 """
 
 from __future__ import annotations
 
-from typing import Iterable
+import csv
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from geoenrich.session import checkpoint_root
+
 #: Write and read timestamps with microseconds and a zone offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-#: Options that keep text exactly as written and timestamps to the microsecond.
-EXACT_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+#: Options that keep text exactly as written, double the quotes in it, and keep microseconds.
+EXACT_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
                  "ignoreTrailingWhiteSpace": "false", "timestampFormat": TIMESTAMP_FORMAT}
 
 #: Reading back what was written: only an unquoted empty cell is null, a quoted one is an
@@ -33,31 +45,26 @@ READ_OPTIONS = {**EXACT_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multi
 NULL_TOKENS = ("", "NA", "null")
 
 
-def _missing_path(exc: Exception) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text
-
-
 def read_csv_file(spark: SparkSession, path: str, null_tokens: Iterable[str] = NULL_TOKENS,
                   **options: str) -> DataFrame:
     """Read one CSV file with a header, inferring each column's type.
 
     Cells equal to a null token read as null.  Types are inferred in one distributed
     aggregate over the text values: a column is ``bigint`` if every value casts to one,
-    else ``double``, else ``timestamp``, else ``string``.  Extra ``options`` go to the
-    reader.  A missing path raises FileNotFoundError naming it.
+    else ``double``, else ``timestamp``, else ``string``.  Extra ``options`` of Spark's CSV
+    reader, such as ``sep``, apply to the cells.  A missing path raises FileNotFoundError naming it.
     """
-    reader = spark.read.options(**{**EXACT_OPTIONS, **options}).option("inferSchema", "false")
-    try:
-        raw = reader.csv(path)
-    except Exception as exc:
-        if _missing_path(exc):
-            raise FileNotFoundError(f"no such file: {path}") from exc
-        raise
+    quote = options.get("quote", '"')
+    splits = _scan_splits(spark, path, quote)
+    first = splits.where("block_start = 0").select("first_line").first()
+    if first is None:
+        return spark.createDataFrame([], "")
+    header = next(csv.reader([first[0].rstrip("\r")], delimiter=options.get("sep", ","), quotechar=quote))
+    names = [name or f"_c{i}" for i, name in enumerate(header)]
+    rows = _cells(_records(spark, path, splits, quote).where("line_no > 1 AND value != ''"), len(names), options)
     tokens = list(null_tokens)
-    cleaned = raw.select(*[F.when(F.col(c).isin(tokens), F.lit(None)).otherwise(F.col(c)).alias(c)
-                           for c in raw.columns])
-    return cast_inferred(cleaned)
+    cell = lambda i: F.get("_values", F.lit(i))
+    return cast_inferred(rows.select(*[F.when(~cell(i).isin(tokens), cell(i)).alias(name) for i, name in enumerate(names)]))
 
 
 _CANDIDATE_TYPES = ["bigint", "double", "timestamp"]
@@ -75,27 +82,137 @@ def cast_inferred(strings: DataFrame) -> DataFrame:
                             for c in strings.columns])
 
 
-def numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Text lines with ``file_name``, ``line_no`` (1-based) and ``value``.
+_SPLITS = "file_path string, file_name string, block_start long, first_line string, n_lines long, n_quotes long"
+_PIECES = "file_path string, file_name string, line_no long, value string, begins boolean, ends boolean"
+
+
+def _lines(spark: SparkSession, paths: str) -> DataFrame:
+    """Text lines with their file and where the split starts in it, in file order within a split.
+    Only line feeds end a line, so that carriage returns inside a text are kept."""
+    try:
+        text = spark.read.option("lineSep", "\n").text(paths)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no such CSV files: {paths}") from exc
+    return text.select(
+        "value", *[F.col(f"_metadata.file_{part}").alias(name) for part, name in
+                   (("path", "file_path"), ("name", "file_name"), ("block_start", "block_start"))])
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where another split begins."""
+    start = batch.column("block_start").to_numpy()
+    other = start[1:] != start[:-1]
+    path = batch.column("file_path")
+    other |= pc.not_equal(path[1:], path[:-1]).to_numpy(zero_copy_only=False)
+    cuts = [0, *(np.flatnonzero(other) + 1), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)
+
 
-    Lines of one split are contiguous in their partition, so a line's number is the count
-    of lines in earlier splits of its file plus its place in its own split.
+def _scan_splits(spark: SparkSession, paths: str, quote: str = '"') -> DataFrame:
+    """One row per split: its first line and how many lines and quotes it has."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["file_path", "file_name", "block_start", "first_line", "n_lines", "n_quotes"]
+        row: list = []
+        for batch in batches:
+            for run in _runs(batch):
+                key = [run.column(c)[0].as_py() for c in names[:3]]
+                if row[:3] != key:
+                    if row:
+                        yield pa.RecordBatch.from_pylist([dict(zip(names, row))], schema)
+                    row = [*key, run.column("value")[0].as_py(), 0, 0]
+                row[4] += run.num_rows
+                row[5] += pc.sum(pc.count_substring(run.column("value"), quote)).as_py()
+        if row:
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row))], schema)
+
+    schema = pa.schema([(c, pa.string() if kind == "string" else pa.int64()) for c, kind in (f.split() for f in _SPLITS.split(", "))])
+    checkpoint_root(spark)
+    splits = _lines(spark, paths).mapInArrow(scan, _SPLITS).checkpoint()
+    unclosed = splits.groupBy("file_path").agg(F.sum("n_quotes").alias("n")).where("n % 2 = 1").limit(5).collect()
+    if unclosed:
+        raise ValueError("CSV files that end inside a quoted text: " + ", ".join(r["file_path"] for r in unclosed))
+    return splits
+
+
+def _join_lines(quote: str):
+    """Put lines together to records; ``_odd`` and ``_before`` tell a split's state and first line.
+
+    Rows that miss their begin or end are pieces of records that cross splits.
     """
-    text = spark.read.text(paths)
-    lines = text.select("value", F.col("_metadata.file_path").alias("file_path"),
-                        F.col("_metadata.file_name").alias("file_name"),
-                        F.col("_metadata.file_block_start").alias("block_start"),
-                        F.monotonically_increasing_id().alias("_mid"))
-    splits = lines.groupBy("file_path", "block_start").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first_mid"))
-    per_file = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("_before", F.coalesce(F.sum("_n").over(per_file), F.lit(0)))
-    return (lines.join(offsets.select("file_path", "block_start", "_first_mid", "_before"),
-                       on=["file_path", "block_start"])
-            .select("file_name", "file_path",
-                    (F.col("_before") + F.col("_mid") - F.col("_first_mid") + 1).alias("line_no"),
-                    "value"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["file_path", "file_name", "line_no", "value", "begins", "ends"]
+        key, line, open_lines, first, begins = None, 0, [], 0, True       # the record that is still open
+
+        def piece(ends: bool) -> pa.RecordBatch:
+            return pa.record_batch([[key[0]], [key[1]], [first], ["\n".join(open_lines)], [begins], [ends]], names=names)
+
+        for batch in batches:
+            for part in _runs(batch):
+                here = [part.column(c)[0].as_py() for c in ("file_path", "file_name", "block_start")]
+                if here != key:
+                    if open_lines:
+                        yield piece(ends=False)
+                    key, line, open_lines = here, part.column("_before")[0].as_py() + 1, []
+                    inside = bool(part.column("_odd")[0].as_py())
+                    first, begins = line, not inside
+                quotes = pc.count_substring(part.column("value"), quote).to_numpy()
+                # A line ends a record if the quotes up to there are even.
+                ends = np.flatnonzero((np.cumsum(quotes) + inside) % 2 == 0)
+                starts = np.concatenate([[0], ends + 1])
+                inside = bool((quotes.sum() + inside) % 2)
+                values, at = part.column("value"), 0
+                if len(ends) and (open_lines or not begins):               # the open record ends here
+                    open_lines += values[:ends[0] + 1].to_pylist()
+                    yield piece(ends=True)
+                    open_lines, begins, at = [], True, 1
+                if len(ends) > at:
+                    a, b = starts[at:-1], ends[at:]
+                    texts = values.take(pa.array(a)) if (a == b).all() else pa.array(
+                        ["\n".join(values[i:j + 1].to_pylist()) for i, j in zip(a.tolist(), b.tolist())], pa.string())
+                    whole = pa.array(np.ones(len(a), bool))
+                    yield pa.record_batch([part.column("file_path")[:len(a)], part.column("file_name")[:len(a)], pa.array(a + line), texts, whole, whole],
+                                          names=names)
+                if starts[-1] < part.num_rows:
+                    if not open_lines:
+                        first = line + int(starts[-1]) if begins else first
+                    open_lines += values[starts[-1]:].to_pylist()
+                line += part.num_rows
+        if open_lines:
+            yield piece(ends=False)
+    return run
+
+
+def _records(spark: SparkSession, paths: str, splits: DataFrame, quote: str = '"') -> DataFrame:
+    """``file_path, file_name, line_no, value``: every record with the number of its first line."""
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    states = splits.select("file_path", "block_start", F.sum("n_lines").over(earlier).alias("_before"),
+                           (F.sum("n_quotes").over(earlier) % 2).alias("_odd")).where("block_start > 0").checkpoint()
+    # Only splits after a file's first one are looked up: one row for every so many megabytes of input.
+    lines = _lines(spark, paths).join(F.broadcast(states), ["file_path", "block_start"], "left")
+    unknown = F.raise_error(F.concat(F.lit("the files were split differently in two passes, run the job again: "), "file_path"))
+    lines = lines.withColumns({c: F.when(F.col("block_start") == 0, 0).when(F.col(c).isNull(), unknown.cast("long")).otherwise(F.col(c))
+                               for c in ("_before", "_odd")})
+    pieces = lines.mapInArrow(_join_lines(quote), _PIECES)
+    records = pieces.where("begins AND ends")
+    if not states.where("_odd = 1").isEmpty():
+        begun = Window.partitionBy("file_path").orderBy("line_no")
+        crossing = pieces.where("NOT (begins AND ends)").withColumn("_record", F.sum(F.col("begins").cast("int")).over(begun))
+        texts = F.array_sort(F.collect_list(F.struct("line_no", "value")))
+        records = records.select("file_path", "file_name", "line_no", "value").union(
+            crossing.groupBy("file_path", "file_name", "_record").agg(F.min("line_no").alias("line_no"), texts.alias("_texts")).select(
+                "file_path", "file_name", "line_no", F.array_join("_texts.value", "\n")))
+    return records.select("file_path", "file_name", "line_no", F.rtrim("value", F.lit("\r")).alias("value"))
+
+
+def _cells(rows: DataFrame, width: int, options: dict[str, str] | None = None) -> DataFrame:
+    """Add ``_values``, the cells of each row's ``value``."""
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    parsed = F.from_csv("value", schema, {**READ_OPTIONS, **(options or {}), "header": "false"})
+    return rows.withColumn("_parsed", parsed).withColumn("_values", F.array(*[F.col(f"_parsed.c{i}") for i in range(width)])).drop("_parsed")
 
 
 def read_aligned_csv(spark: SparkSession, folder: str, schema: str | T.StructType,
@@ -110,32 +227,20 @@ def read_aligned_csv(spark: SparkSession, folder: str, schema: str | T.StructTyp
     """
     struct = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
     names = [f.name for f in struct.fields]
-    target = f"{folder.rstrip('/')}/{pattern}"
-    try:
-        lines = numbered_lines(spark, target)
-        lines.schema  # resolve now so that a missing folder fails here
-    except Exception as exc:
-        if _missing_path(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            raise FileNotFoundError(f"no CSV files in: {folder}") from exc
-        raise
+    splits = _scan_splits(spark, f"{folder.rstrip('/')}/{pattern}")
+    files = splits.where("block_start = 0").select("file_path", F.rtrim("first_line", F.lit("\r")).alias("value"))
     # Commas inside quotes only make this an upper bound on the cells of a header.
-    width = lines.filter(F.col("line_no") == 1).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
-    cells_schema = ", ".join(f"c{i} string" for i in range(width))
-    cells = lines.withColumn("_cells", F.from_csv(F.col("value"), cells_schema,
-                                                  {"ignoreLeadingWhiteSpace": "false",
-                                                   "ignoreTrailingWhiteSpace": "false",
-                                                   "nullValue": "\u0000"}))
-    as_array = F.array(*[F.col(f"_cells.c{i}") for i in range(width)])
-    cells = cells.withColumn("_values", as_array)
-    headers = (cells.filter(F.col("line_no") == 1)
-               .select("file_path", F.transform("_values", lambda cell: F.coalesce(cell, F.lit(""))).alias("_header")))
+    width = files.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    headers = _cells(files, width).select(
+        "file_path", F.transform("_values", lambda cell: F.coalesce(cell, F.lit(""))).alias("_header")).checkpoint()
     lacking = headers.filter(F.exists(F.array(*[F.lit(n) for n in names]),
                                       lambda n: ~F.array_contains(F.col("_header"), n)))
     bad = lacking.select("file_path").limit(5).collect()
     if bad:
         raise ValueError("CSV files whose header lacks a declared column: "
                          + ", ".join(r["file_path"] for r in bad))
-    data = cells.filter(F.col("line_no") > 1).join(headers, on="file_path")
+    records = _records(spark, f"{folder.rstrip('/')}/{pattern}", splits).where("line_no > 1 AND value != ''")
+    data = _cells(records, width).join(headers, on="file_path")
     tokens = list(null_tokens)
     out = []
     for field in struct.fields:
@@ -155,7 +260,7 @@ def read_aligned_csv(spark: SparkSession, folder: str, schema: str | T.StructTyp
         extra.append(F.col("file_name").alias(file_column))
     if line_column:
         extra.append(F.col("line_no").cast("bigint").alias(line_column))
-    return data.filter(F.length("value") > 0).select(*extra, *out)
+    return data.select(*extra, *out)
 
 
 def write_csv(df: DataFrame, path: str, files: int | None = None, **options: str) -> None:

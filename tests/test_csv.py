@@ -1,5 +1,6 @@
 """CSV readers and writer on small files written here (made-up content)."""
 
+import csv
 import os
 
 import pytest
@@ -86,3 +87,52 @@ def test_text_survives_writing_and_reading(spark, scratch):
     table = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     csv_io.write_csv(table, f"{scratch}/text")
     assert dict(csv_io.read_csv(spark, f"{scratch}/text", "i int, t string").collect()) == dict(enumerate(texts))
+
+
+TEXTS = ["plain", 'say ""hi"", ok'.replace('""', '"'), "two\nlines", "a\r\nb\rc", ",", '"', '""', "\n\n\n", " spaced ", "back\\slash", "", None,
+         '{\n"a": "x,y",\n"b": null}', "x" * 200, "\n" * 150, 'end"', "ñ漢🙂"]
+
+
+@pytest.fixture
+def small_splits(spark):
+    """Files are read in splits of 60 bytes, so that records cross one or several of them."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "60")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_files_of_other_tools_read_exactly(spark, scratch, small_splits, ending):
+    """Commas, quotes and line breaks inside texts survive wherever a file is split."""
+    expected = {}
+    for k in range(4):
+        folder = os.path.join(scratch, "others")
+        os.makedirs(folder, exist_ok=True)
+        columns = ["note", "i", "lat"] if k % 2 else ["lat", "note", "i"]
+        rows = [{"i": 100 * k + i, "note": text, "lat": i / 7} for i, text in enumerate(TEXTS[k:] + TEXTS[:k])]
+        with open(os.path.join(folder, f"f{k}.csv"), "w", newline="") as file:
+            writer = csv.DictWriter(file, columns, lineterminator=ending, quoting=csv.QUOTE_NONNUMERIC if k > 1 else csv.QUOTE_MINIMAL)
+            writer.writeheader()
+            writer.writerows(rows)
+        expected |= {r["i"]: (r["note"] or None, r["lat"]) for r in rows}
+    read = csv_io.read_aligned_csv(spark, folder, "i int, note string, lat double")
+    assert read.rdd.getNumPartitions() > 10
+    assert {r["i"]: (r["note"], r["lat"]) for r in read.collect()} == expected
+    one = csv_io.read_csv_file(spark, os.path.join(folder, "f3.csv"))
+    assert [f.dataType.simpleString() for f in one.schema.fields] == ["string", "bigint", "double"]
+    assert {r["i"]: (r["note"], r["lat"]) for r in one.collect()} == {i: row for i, row in expected.items() if i >= 300}
+
+
+def test_other_tools_read_what_is_written(spark, scratch):
+    table = spark.createDataFrame([(i, text, 1.5) for i, text in enumerate(TEXTS)], "i int, t string, x double")
+    csv_io.write_csv(table, f"{scratch}/text", files=1)
+    part = next(name for name in os.listdir(f"{scratch}/text") if name.startswith("part-"))
+    with open(f"{scratch}/text/{part}", newline="") as file:
+        assert [row[1:] for row in csv.reader(file)] == [["t", "x"], *([text or "", "1.5"] for text in TEXTS)]
+    assert dict(csv_io.read_csv(spark, f"{scratch}/text", "i int, t string, x double").select("i", "t").collect()) == dict(enumerate(TEXTS))
+
+
+def test_unclosed_quote_stops_the_job(spark, scratch):
+    _write(scratch, "cut.csv", 'note,lat\n"never closed,1\nx,2\n')
+    with pytest.raises(ValueError, match="cut.csv"):
+        csv_io.read_aligned_csv(spark, scratch, "lat double")
