@@ -46,31 +46,45 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
 
 @dataclass(frozen=True)
 class Grid:
-    """Equal-angle grid whose cells are at least one search radius across.
+    """A grid over the whole Earth whose cells are at least one search radius across.
 
-    A point and any position within ``radius_m`` of it lie in the same or in
-    neighbouring cells, as long as both are within ``max_abs_lat`` degrees of the equator.
+    Latitude is cut into bands.  Every band has its own number of cells around the Earth, fewer
+    towards the poles, where degrees of longitude get short, and its last cell borders on its
+    first one.  A point and any position within ``radius_m`` of it lie in the same band or in
+    neighbouring ones, and, counted in the point's band, in the same cell or in neighbouring ones.
     """
 
-    cell_lat: float
-    cell_lon: float
+    radius_m: float
 
-    @staticmethod
-    def for_radius(radius_m: float, max_abs_lat: float) -> "Grid":
-        if radius_m <= 0:
+    def __post_init__(self):
+        if self.radius_m <= 0:
             raise ValueError("radius_m must be positive")
-        reach = radius_m / EARTH_RADIUS_M
-        lat_limit = abs(max_abs_lat) + math.degrees(reach)
-        if lat_limit >= 89.0:
-            raise ValueError("grid search does not support positions within a degree of a pole")
-        # Latitude: distance >= R * |dphi|.  Longitude: sin(dlambda/2) <= sin(d/2R) / cos(phi).
-        cell_lat = math.degrees(reach) * 1.001
-        ratio = min(1.0, math.sin(reach / 2.0) / math.cos(math.radians(lat_limit)))
-        cell_lon = math.degrees(2.0 * math.asin(ratio)) * 1.001
-        return Grid(cell_lat=cell_lat, cell_lon=cell_lon)
-
-    def cell_y(self, lat: Column) -> Column:
-        return F.floor(lat / F.lit(self.cell_lat)).cast("long")
-
-    def cell_x(self, lon: Column) -> Column:
-        return F.floor(lon / F.lit(self.cell_lon)).cast("long")
+
+    @property
+    def band_degrees(self) -> float:
+        return math.degrees(self.radius_m / EARTH_RADIUS_M) * 1.001
+
+    def band(self, lat: Column) -> Column:
+        return F.floor((lat + 90.0) / F.lit(self.band_degrees)).cast("long")
+
+    def cells_in(self, band: Column) -> Column:
+        """How many cells a band has: as many as stay wide enough at its edge towards the pole,
+        a band further on, since the position to be found may lie there."""
+        south = band * F.lit(self.band_degrees) - 90.0
+        edge = F.greatest(F.abs(south), F.abs(south + self.band_degrees)) + self.band_degrees
+        # sin(dlambda / 2) <= sin(d / 2R) / cos(phi)
+        ratio = F.lit(math.sin(min(math.pi, self.radius_m / EARTH_RADIUS_M) / 2)) / F.cos(F.radians(edge))
+        cells = F.floor(360.0 / (F.degrees(2 * F.asin(ratio)) * 1.001))
+        return F.when((edge >= 90) | (ratio >= 1), 1).otherwise(F.greatest(cells, F.lit(1))).cast("long")
+
+    def cell(self, lon: Column, band: Column) -> Column:
+        """A longitude's cell in a band, from 0."""
+        n = self.cells_in(band)
+        return F.pmod(F.floor((lon + 180.0) / 360.0 * n).cast("long"), n)
+
+    def cells_around(self, lat: Column, lon: Column) -> Column:
+        """The cells, as ``(_cy, _cx)``, in which points within the radius of a position can lie."""
+        def around(band: Column) -> Column:
+            return F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda step: F.struct(
+                band.alias("_cy"), F.pmod(self.cell(lon, band) + step, self.cells_in(band)).alias("_cx")))
+        return F.array_distinct(F.concat(*[around(self.band(lat) + step) for step in (-1, 0, 1)]))

@@ -3,11 +3,11 @@
 Spark has no spatial join, and a distance condition alone plans as a nested loop.  The
 search here gives the join an equality key instead:
 
-1. The gazetteer's positions are binned into grid cells at least one search radius across
-   (``Grid.for_radius``), so every position within the radius of a point lies in the
-   point's cell or one of its eight neighbours.
-2. Each position is copied into the nine cells around it and gathered per cell, giving one
-   row per cell with the array of candidates that can be within reach of a point there.
+1. The Earth is cut into grid cells at least one search radius across (``Grid``), so every
+   position within the radius of a point lies in the point's cell or next to it, also across
+   the 180th meridian and near the poles.
+2. Each position is copied into the (at most nine) cells around it and gathered per cell, giving
+   one row per cell with the array of candidates that can be within reach of a point there.
 3. Points are equi-joined on their own cell: one row in, one row out.  The candidate array
    is scored with built-in higher-order functions (haversine distance, radius filter,
    minimum by ``(distance, postcode)``), so no Python runs and no per-point regrouping
@@ -57,53 +57,20 @@ class CellIndex:
     radius_m: float
 
 
-#: Grid cells neither narrow towards a pole nor wrap at the antimeridian.
-MAX_ABS_LATITUDE, MAX_ABS_LONGITUDE = 85.0, 179.0
-
-
 def usable_gazetteer(gazetteer: DataFrame) -> DataFrame:
-    """Gazetteer rows with a position that the grid can hold.
-
-    Rows without a latitude or longitude and those beyond ``MAX_ABS_LATITUDE`` or
-    ``MAX_ABS_LONGITUDE`` match no point.
-    """
-    return gazetteer.filter(is_present(F.col("latitude")) & is_present(F.col("longitude"))
-                            & (F.abs("latitude") <= MAX_ABS_LATITUDE) & (F.abs("longitude") <= MAX_ABS_LONGITUDE))
-
-
-def plan_grid(gazetteer: DataFrame, radius_m: float) -> tuple[Grid, int]:
-    """Size the grid from the gazetteer's extent; returns the grid and its usable row count.
-
-    One small aggregate over the reference list.
-    """
-    stats = usable_gazetteer(gazetteer).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(F.abs("latitude")).alias("max_abs_lat")).first()
-    n = int(stats["n"] or 0)
-    grid = Grid.for_radius(radius_m, float(stats["max_abs_lat"] or 0.0))
-    return grid, n
-
-
-_NEIGHBOURS = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
+    """Gazetteer rows with a position on Earth; rows without one match no point."""
+    return gazetteer.filter(is_present(F.col("latitude")) & is_present(F.col("longitude")) & (F.abs("latitude") <= 90))
 
 
 def neighbourhood_cells(sites: DataFrame, grid: Grid) -> DataFrame:
-    """One row per grid cell with ``candidates``: every site in that cell or its neighbours.
+    """One row per grid cell with ``_candidates``: every site in or next to that cell.
 
     ``sites`` needs ``latitude`` and ``longitude``; all its columns travel in the candidate
     structs.  A cell's list is bounded by the reference list's density, not by the data.
     """
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                        for dy, dx in _NEIGHBOURS])
-    spread = sites.select(
-        F.struct(*[F.col(c) for c in sites.columns]).alias("site"),
-        grid.cell_y(F.col("latitude")).alias("_cy0"),
-        grid.cell_x(F.col("longitude")).alias("_cx0"),
-        F.explode(offsets).alias("_o"))
-    return (spread
-            .groupBy((F.col("_cy0") + F.col("_o.dy")).alias("_cy"),
-                     (F.col("_cx0") + F.col("_o.dx")).alias("_cx"))
-            .agg(F.collect_list("site").alias("_candidates")))
+    spread = sites.select(F.struct(*[F.col(c) for c in sites.columns]).alias("site"),
+                          F.explode(grid.cells_around(F.col("latitude"), F.col("longitude"))).alias("_cell"))
+    return spread.groupBy("_cell._cy", "_cell._cx").agg(F.collect_list("site").alias("_candidates"))
 
 
 def build_index(gazetteer: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
@@ -116,7 +83,7 @@ def build_index(gazetteer: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
     keeps all.  ``fields`` limits the carried attributes (``latitude``/``longitude`` are
     always kept).
     """
-    grid, n_usable = plan_grid(gazetteer, radius_m)
+    grid, n_usable = Grid(radius_m), usable_gazetteer(gazetteer).count()
     fields = list(fields or CANDIDATE_FIELDS)
     for pos in ("latitude", "longitude"):
         if pos not in fields:
@@ -140,8 +107,7 @@ def build_index(gazetteer: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
 def attach_candidates(points: DataFrame, index: CellIndex, lat: str = "lat",
                       lon: str = "lon") -> DataFrame:
     """Left-join each point to its cell's candidate list (``_candidates``, maybe null)."""
-    keyed = points.withColumns({"_cy": index.grid.cell_y(F.col(lat)),
-                                "_cx": index.grid.cell_x(F.col(lon))})
+    keyed = points.withColumn("_cy", index.grid.band(F.col(lat))).withColumn("_cx", index.grid.cell(F.col(lon), F.col("_cy")))
     cells = F.broadcast(index.cells) if index.broadcast else index.cells
     return keyed.join(cells, on=["_cy", "_cx"], how="left").drop("_cy", "_cx")
 

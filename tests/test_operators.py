@@ -87,6 +87,21 @@ def test_empty_gazetteer_keeps_every_point(spark):
     assert len(out) == 2 and all(r.postcode is None for r in out)
 
 
+@pytest.mark.parametrize("radius", [100.0, 5_000.0, 3_000_000.0])
+def test_nearest_has_no_seams(spark, radius):
+    """Positions at the poles and on both sides of the 180th meridian are found like others."""
+    draw, reach = random.Random(2), math.degrees(radius / 6371008.8)
+    centres = [(88.0, 179.99), (90.0, 0.0), (-90.0, 12.0), (-89.9999, -60.0), (51.5, 180.0), (-16.5, -179.9995), (0.0, 179.5), (60.0, 1.0)]
+    near = lambda at: (max(-90.0, min(90.0, at[0] + draw.uniform(-1, 1) * reach)),
+                       (at[1] + draw.uniform(-1, 1) * reach / max(1e-4, math.cos(math.radians(at[0]))) + 180) % 360 - 180)
+    gaz = [(f"P{i:03}", "d", "r", *near(centres[i % 8])) for i in range(80)] + [("EDGE", "d", "r", 0.0, 179.5), ("SAME", "d", "r", 51.5, -180.0)]
+    points = centres + [near(centres[i % 8]) for i in range(400)]
+    g = spark.createDataFrame(gaz, "postcode string, admin_district string, region string, latitude double, longitude double")
+    found = spatial.nearest_postcode(spark.createDataFrame(points, "lat double, lon double"), g, radius).collect()
+    assert {(r.lat, r.lon): r.postcode for r in found} == _brute(points, gaz, radius)
+    assert sum(r.postcode is not None for r in found) > 50
+
+
 @pytest.mark.parametrize("broadcast_limit", [spatial.DEFAULT_BROADCAST_LIMIT, 0])
 def test_grid_join_equals_brute_force(spark, broadcast_limit):
     rnd = random.Random(7)
