@@ -5,8 +5,13 @@
     python -m geoenrich resume  --tables /data/tables --out /shared/runs/2026-07-01
     python -m geoenrich report  --tables /data/tables --out /shared/runs/2026-07-01
 
+    python -m geoenrich lookup  --tables /data/tables --out /shared/runs/2026-07-01 --service https://postcodes.example
+
     python -m geoenrich run-all --points /data/uploads --tables /data/tables --out /shared/runs/2026-07-01
 
+``lookup`` asks a postcode service instead of the postcode list, with one request per point or, with
+``--bulk``, for up to 100 points.  A stopped run goes on where it was and repeats no request.
+
 ``--tables`` holds ``coord_points``, ``postcode_ref`` and, when an earlier run left them,
 ``saved_chunks`` and ``result_store`` as ``<name>.parquet``.  ``--out`` receives the chunk
 files, the results table, the error log and the reports; rerunning into the same
@@ -19,7 +24,9 @@ import argparse
 
 from pyspark.errors import AnalysisException
 
-from geoenrich.plans import jobs
+from geoenrich.operators import remote
+from geoenrich.operators.clean import clean_points
+from geoenrich.plans import jobs, remote_jobs
 from geoenrich.session import build_session
 from geoenrich.sources.csv_io import NULL_TOKENS, read_aligned_csv
 from geoenrich.sources.tables import read_table
@@ -39,15 +46,25 @@ def _optional(spark, folder: str, name: str):
         return None
 
 
+def _look_up(spark, rows, paths: jobs.RunPaths, address: str, bulk: bool, saved, stored):
+    if bulk:
+        return remote_jobs.enrich_bulk(spark, clean_points(rows), paths, saved, stored, transport=remote.http_bulk_transport(address))
+    return remote_jobs.enrich_service(spark, rows, paths, remote.http_transport(address), saved, stored)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="geoenrich", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=["enrich", "resume", "report", "run-all"])
+    parser.add_argument("job", choices=["enrich", "resume", "report", "run-all", "lookup"])
     parser.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
     parser.add_argument("--out", required=True, help="folder for this run's outputs")
     parser.add_argument("--points", help="folder of coordinate CSV files to enrich instead of coord_points")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     parser.add_argument("--radius-m", type=float, default=100.0)
+    parser.add_argument("--service", help="address of the postcode service, for lookup")
+    parser.add_argument("--bulk", action="store_true", help="ask the service for up to 100 points at once")
     args = parser.parse_args(argv)
+    if args.job == "lookup" and not args.service:
+        parser.error("lookup needs --service")
 
     spark = build_session("geoenrich", master=args.master)
     paths = jobs.RunPaths.under(args.out)
@@ -58,6 +75,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         rows = (read_aligned_csv(spark, args.points, UPLOAD_SCHEMA, null_tokens=NULL_TOKENS) if args.points
                 else read_table(spark, args.tables, "coord_points"))
+        if args.job == "lookup":
+            return _look_up(spark, rows, paths, args.service, args.bulk, saved, stored).show(20, truncate=False)
         gazetteer = read_table(spark, args.tables, "postcode_ref")
         run = {"enrich": jobs.enrich_nearest, "resume": jobs.resume, "run-all": jobs.run_all}[args.job]
         result = run(spark, rows, gazetteer, paths, saved, stored, radius_m=args.radius_m)

@@ -128,11 +128,27 @@ def save_new_rows(spark: SparkSession, enriched: DataFrame, paths: RunPaths, sav
     return rows
 
 
-def complete_outputs(spark: SparkSession, paths: RunPaths, existing_store: DataFrame) -> None:
+def save_chunk(spark: SparkSession, enriched: DataFrame, records: DataFrame, paths: RunPaths, number: int, first_id: int,
+               stored: DataFrame) -> int:
+    """Save ``enriched`` rows as chunk ``number``, in the results table with ids from ``first_id``
+    (but for ``stored`` points) and ``records`` in the error log.  Returns the next free id.
+
+    Nothing that was saved before is read, so a chunk costs the same however many there are.
+    """
+    store.validate(enriched)
+    chunk_files.write_chunks(enriched.withColumn("chunk_file", chunk_files.chunk_name(F.lit(number))), paths.chunks)
+    fresh = store.shape_for_store(enriched.join(stored, ["lat", "lon"], "left_anti"), first_id, ["lat", "lon"])
+    store.append_store(fresh, paths.store)
+    error_log.append_records(records, paths.errors)
+    return first_id + fresh.count()
+
+
+def complete_outputs(spark: SparkSession, paths: RunPaths, existing_store: DataFrame, records: DataFrame | None = None) -> None:
     """Bring the results table and the error log up to the run's own chunk files.
 
     A run that died between its writes left chunk files whose points the other two lack.
-    Only missing points are appended, so on complete outputs this writes nothing.
+    Only missing points are appended, so on complete outputs this writes nothing.  Error lines
+    come from ``records`` where given, else from the saved rows.
     """
     rows = chunk_files.read_chunks(spark, paths.chunks).select(*ENRICHED_COLUMNS).distinct()
     if rows.isEmpty():
@@ -141,7 +157,8 @@ def complete_outputs(spark: SparkSession, paths: RunPaths, existing_store: DataF
     if not missing.isEmpty():
         store.append_store(store.new_store_rows(missing, existing_store), paths.store)
     logged = error_log.read_records(spark, paths.errors).select("lat", "lon").distinct()
-    unlogged = no_result_records(rows).join(logged, ["lat", "lon"], "left_anti")
+    lines = no_result_records(rows) if records is None else records.join(rows, ["lat", "lon"], "left_semi")
+    unlogged = lines.join(logged, ["lat", "lon"], "left_anti")
     if not unlogged.isEmpty():
         error_log.append_records(unlogged, paths.errors)
 
@@ -376,3 +393,24 @@ def upsert_store(spark: SparkSession, existing: DataFrame, source: DataFrame, ta
     merged = updated.unionByName(inserted.select(*STORE_COLUMNS))
     merged.write.mode("overwrite").parquet(target)
     return store.read_store(spark, target)
+
+
+def refresh_store(spark: SparkSession, existing: DataFrame, gazetteer: DataFrame, target: str, radius_m: float = 100.0) -> DataFrame:
+    """Match every stored point again, after a new release of the postcode list.
+
+    The refreshed table is written to ``target`` as a new snapshot in one job, so readers see all
+    or nothing; ``id``, ``lat``, ``lon`` and ``created_at`` stay.  Returns its rows with ``change``:
+    ``same``, ``gained``, ``lost`` or ``changed``, comparing the new postcode with the stored one.
+    """
+    checkpoint_root(spark)
+    kept = existing.select("id", "lat", "lon", "created_at", F.col("postcode").alias("_stored"))
+    matched = spatial.nearest_postcode(kept, gazetteer, radius_m)
+    change = (F.when(F.col("postcode").eqNullSafe(F.col("_stored")), "same").when(F.col("_stored").isNull(), "gained")
+              .when(F.col("postcode").isNull(), "lost").otherwise("changed"))
+    refreshed = matched.select(
+        "*", F.lit(R.OK_CODE).cast("bigint").alias("estado_api"), change.alias("change"),
+        F.when(F.col("postcode").isNotNull(), R.OK_TEXT).otherwise(R.NO_RESULT_TEXT).alias("descripcion_estado")).withColumnsRenamed(
+        {"latitude": "result_lat", "longitude": "result_lon"}).select(*STORE_COLUMNS, "change").checkpoint()
+    store.validate(refreshed)
+    refreshed.select(*STORE_COLUMNS).write.mode("overwrite").parquet(target)
+    return refreshed

@@ -216,6 +216,24 @@ def enrich_points_remote(spark: SparkSession, data_dir: str) -> DataFrame:
                          reply_log=read_table(spark, data_dir, "lookup_replies"))
 
 
+def enrich_service_resumable(spark: SparkSession, data_dir: str, parts: int = 4) -> DataFrame:
+    """Service mode stopped after half of its chunks and started again, with the logged replies
+    playing the service.  Adds the number of requests that each point took in both runs."""
+    saved, log = read_table(spark, data_dir, "saved_chunks"), read_table(spark, data_dir, "lookup_replies")
+    answered = _rows(spark, data_dir).join(log.select("lat", "lon").distinct(), ["lat", "lon"], "left_semi")
+    paths = _paths(spark, "enrich_service_resumable")
+    for max_chunks in (parts // 2, None):
+        remote_jobs.enrich_service(spark, answered, paths, recorded=log, earlier_saved=saved, parts=parts, max_chunks=max_chunks)
+    requests = remote_jobs.stored_replies(spark, paths.replies).groupBy("lat", "lon").agg(F.count(F.lit(1)).cast("int").alias("n_requests"))
+    return chunk_files.read_chunks(spark, paths.chunks).select(*ENRICHED_COLUMNS).join(requests, ["lat", "lon"])
+
+
+def refresh_stored_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results table matched again with the postcode list, and what that changes."""
+    return jobs.refresh_store(spark, read_table(spark, data_dir, "result_store"), read_table(spark, data_dir, "postcode_ref"),
+                              f"{run_folder(spark, 'refresh_stored_postcodes')}/store")
+
+
 def ingest_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw error-log lines parsed into records; broken lines written to a quarantine."""
     records, quarantine = error_log.parse_log(read_table(spark, data_dir, "error_log_lines"))
@@ -417,3 +435,13 @@ SELECT 'store' AS target, lat, lon, COUNT(*) AS n_added FROM s ANTI JOIN t USING
 UNION ALL SELECT 'chunks', lat, lon, COUNT(*) FROM t ANTI JOIN s USING (lat, lon) GROUP BY lat, lon
 UNION ALL SELECT 'log', lat, lon, 1 FROM missed ANTI JOIN logged USING (lat, lon)
 """
+
+REFRESH_STORED_POSTCODES_SQL = f"""
+WITH pts AS (SELECT DISTINCT lat, lon FROM result_store), {GAZETTEER_CTE}, {candidates_cte("pts")}
+SELECT r.id, r.lat, r.lon, b.b.postcode AS postcode, b.b.admin_district AS admin_district, b.b.region AS region,
+       b.b.latitude AS result_lat, b.b.longitude AS result_lon, 200::BIGINT AS estado_api,
+       CASE WHEN b.b IS NULL THEN 'OK' ELSE 'ok' END AS descripcion_estado, r.created_at,
+       CASE WHEN b.b.postcode IS NOT DISTINCT FROM r.postcode THEN 'same' WHEN r.postcode IS NULL THEN 'gained'
+            WHEN b.b.postcode IS NULL THEN 'lost' ELSE 'changed' END AS change
+FROM result_store r LEFT JOIN best b USING (lat, lon)
+"""
