@@ -11,8 +11,12 @@ import tiktoken
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Ends a text; it has an id of its own, behind those of the ranks, also where a text spells it out.
+SPECIAL_TOKENS = {"<|endoftext|>": 50_256}
+
+
 class TokenEncoder:
-    """Encodes whole texts; the strings of special tokens are ordinary text.
+    """Encodes whole texts.
 
     ``ranks`` is the content of a rank file: per line a token's bytes in base 64 and its id.
     """
@@ -21,7 +25,7 @@ class TokenEncoder:
         tokens = (line.split() for line in ranks.splitlines() if line)
         self._encoding = tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in tokens},
-            special_tokens={})
+            special_tokens=SPECIAL_TOKENS)
 
     def encode(self, text: str) -> np.ndarray:
-        return self._encoding.encode_to_numpy(text, disallowed_special=())
+        return self._encoding.encode_to_numpy(text, allowed_special="all")

@@ -67,7 +67,6 @@ def test_mix_odd_rows(odd_documents, no_documents):
 
 def test_packing(odd_documents, no_documents):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for row in packing.pack_documents(odd_documents, vocabulary_ranks()).collect():
         pieces[row["doc_id"]].append(row)
