@@ -5,11 +5,12 @@ feed, vertical tab, form feed, carriage return).  The normalised texts are range
 at sampled splitters and sorted inside each partition, which puts equal texts next to each
 other; a window then compares whole neighbouring texts.
 
-A splitter is a short beginning of the text, a hash of all of it and a shard of the
-document's identifier, so what the driver samples stays small however long the texts are,
-texts with a common beginning still part, and a text repeated on a large share of all rows
-spreads over ``SHARDS`` places.  Each place yields one small row per distinct text; those
-rows are merged by the text's SHA-256 and joined back to the documents.
+A splitter is a short beginning of the text, a hash of all of it and a shard, so what the
+driver samples stays small however long the texts are, and texts with a common beginning still
+part.  Copies of a text are all in one shard, next to each other, unless there are more than
+``SHARD_COPIES``: the hashes are counted first, and a text repeated on a large share of all rows
+gets as many shards as it needs.  Each shard yields one small row per distinct text; those rows
+are merged by the text's SHA-256 and joined back to the documents.
 
 Everything is built-in SQL functions: no text passes through Python.
 """
@@ -22,8 +23,8 @@ from pyspark.sql.window import Window
 
 from geoenrich.llm.checkpoints import settle
 
-#: Places over which the copies of one text are spread before they are merged.
-SHARDS = 256
+#: Copies of one text that are compared in one place.
+SHARD_COPIES = 10_000
 #: Characters of a text's beginning that take part in the splitters.
 SPLITTER_CHARS = 16
 
@@ -45,9 +46,13 @@ def mark_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
         F.col(doc_id).alias("doc_id"), F.length(F.coalesce(F.col(text), F.lit(""))).alias("_chars"),
         without_space(F.col(text)).alias("_content"))
     place = ["_start", "_hash", "_shard"]
-    placed = content.select(
-        "*", F.substring("_content", 1, SPLITTER_CHARS).alias("_start"), F.xxhash64("_content").alias("_hash"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).cast("int").alias("_shard")).repartitionByRange(*place)
+    hashed = content.withColumn("_hash", F.xxhash64("_content"))
+    # At most one row for every SHARD_COPIES documents, so the table stays small.
+    crowded = hashed.groupBy("_hash").agg(F.ceil(F.count(F.lit(1)) / SHARD_COPIES).alias("_shards")).where("_shards > 1")
+    shard = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("_shards")), F.lit(0)).cast("int")
+    placed = hashed.join(F.broadcast(crowded), "_hash", "left").select(
+        "doc_id", "_chars", "_content", F.substring("_content", 1, SPLITTER_CHARS).alias("_start"), "_hash",
+        shard.alias("_shard")).repartitionByRange(*place)
     equal = Window.partitionBy(*place, "_content")
     best_first = equal.orderBy(F.desc("_chars"), "doc_id")
     members = settle(placed.select(

@@ -43,8 +43,9 @@ def test_exact_copies(odd_documents):
         assert row["kept"] == (row["doc_id"] == row["keep_id"])
 
 
-def test_much_repeated_text_is_spread(spark):
+def test_much_repeated_text_is_spread(spark, monkeypatch):
     """A text on half of all rows falls into many places and still is one group."""
+    monkeypatch.setattr(exact_copies, "SHARD_COPIES", 50)
     documents = table(spark, ["the same", "the  same"] * 300 + [prose(i, 10) for i in range(600)])
     rows = by_id(exact_copies.mark_copies(documents))
     assert {(rows[i]["keep_id"], rows[i]["group_size"]) for i in range(600)} == {(1, 600)}
