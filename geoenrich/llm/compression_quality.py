@@ -3,7 +3,7 @@
 Two zstandard dictionaries are built, one from texts labelled good and one from texts
 labelled bad.  A text is compressed with either; the dictionary of its own kind saves more
 bytes.  The difference of both sizes, divided by the text's length, is calibrated on
-labelled texts that the dictionaries were not built from.
+labelled texts that the dictionaries used for it were not built from.
 
 Texts are compressed in blocks, each with the fresh dictionary: in one long frame a text's
 own beginning would soon replace the dictionary, and long texts would all look alike.
@@ -20,6 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoenrich.llm.sampling import draw_rows
 from geoenrich.llm.words import slices, text_bytes
 from geoenrich.session import checkpoint_root
 
@@ -28,8 +29,8 @@ LEVEL = 3
 DICTIONARY_BYTES = 256 << 10
 #: Labelled texts of either kind that a dictionary is built from, at most, two blocks of each.
 DICTIONARY_TEXTS = 3_000
-#: Labelled texts that the calibration is fitted on, at most.
-CALIBRATION_TEXTS = 50_000
+#: One labelled text in so many is set aside for the calibration, which is fitted on so many at most.
+CALIBRATION_SHARE, CALIBRATION_TEXTS = 4, 50_000
 #: Texts count as good from this score on.
 LEAST_SCORE = 0.3
 
@@ -105,22 +106,21 @@ def score_quality(documents: DataFrame, labels: DataFrame, label: str = "quality
 
     ``labels`` has ``doc_id`` and the label, 1 for good; ``learnable`` restricts the labelled
     rows that may be learned from.  Null and empty texts get the score of texts that either
-    dictionary serves alike; without labels every score is 0.5.
+    dictionary serves alike; without labels to calibrate on every score is 0.5.
     """
     checkpoint_root(documents.sparkSession)
     known = labels.where(F.col(label).isNotNull() & (F.lit(True) if learnable is None else learnable)).select(
         "doc_id", F.col(label).cast("int").alias("_good"))
-    by_hash = lambda kind: known.where(F.col("_good") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(
-        DICTIONARY_TEXTS).select("doc_id").checkpoint()
-    chosen = {kind: by_hash(kind) for kind in (0, 1)}
-    bad, good = (build_dictionary(_samples(documents, chosen[kind])) for kind in (0, 1))
-    measured = size_differences(documents, good, bad).checkpoint()
-
-    fresh = known.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id", "left_anti")
-    # With few labels the dictionaries take all of a kind; then they are calibrated on what they know.
-    enough = fresh.groupBy("_good").count().where("count >= 100").count() == 2
-    fitted = measured.join(fresh if enough else known, "doc_id").orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_TEXTS).toPandas()
+    def dictionaries(taught: DataFrame) -> list[bytes]:
+        return [build_dictionary(_samples(documents, draw_rows(taught.where(F.col("_good") == kind), DICTIONARY_TEXTS, "doc_id").select(
+            "doc_id").checkpoint())) for kind in (1, 0)]
+
+    # The calibration must see texts that the dictionaries don't know, so a share of the labels, set
+    # aside by hash, is measured with dictionaries built from the others.
+    set_aside = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(CALIBRATION_SHARE)) == 0
+    unknown = draw_rows(known.where(set_aside), CALIBRATION_TEXTS, "doc_id").checkpoint()
+    fitted = size_differences(documents.join(F.broadcast(unknown), "doc_id", "left_semi"), *dictionaries(known.where(~set_aside))).join(
+        F.broadcast(unknown), "doc_id").toPandas()
     calibration = calibrate(fitted["difference"].to_numpy(), fitted["_good"].to_numpy())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,6 +128,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, label: str = "quality
             scores = calibration.scores(batch.column("difference").to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
 
+    measured = size_differences(documents, *dictionaries(known))
     kind = measured.schema["doc_id"].dataType.simpleString()
     return measured.mapInArrow(score, f"doc_id {kind}, difference double, score double").withColumn(
         "predicted", (F.col("score") >= LEAST_SCORE).cast("int"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.llm.boosted_trees import Trees, train
+from geoenrich.llm.sampling import draw_rows
 from geoenrich.llm.text_statistics import COUNTS, count_texts
 from geoenrich.llm.words import slices
 from geoenrich.session import checkpoint_root
@@ -56,10 +57,15 @@ def count_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     return chosen.mapInArrow(count, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
-def learn(counts: DataFrame, labels: DataFrame, label: str = "quality", most_rows: int = TRAINING_ROWS) -> Trees:
-    """Fit the trees to the labelled documents, or to ``most_rows`` of them drawn by hash."""
-    sample = (counts.join(labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("_label")), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).toPandas())
+def choose_labels(labels: DataFrame, label: str = "quality", most_rows: int = TRAINING_ROWS) -> DataFrame:
+    """``doc_id, _label`` of the labelled documents to learn from, at most ``most_rows`` drawn by hash."""
+    known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("_label"))
+    return draw_rows(known, most_rows, "doc_id").checkpoint()
+
+
+def learn(counts: DataFrame, chosen: DataFrame) -> Trees:
+    """Fit the trees to the chosen labelled documents."""
+    sample = counts.join(F.broadcast(chosen), "doc_id").toPandas().sort_values("doc_id", kind="stable")
     return train(features(sample), sample["_label"].to_numpy(), list(FEATURES.values()))
 
 
@@ -78,7 +84,7 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     checkpoint_root(documents.sparkSession)
     counts = count_documents(documents).checkpoint()
-    trees = learn(counts, labels)
+    trees = learn(counts, choose_labels(labels))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -95,7 +101,8 @@ def drop_poor(documents: DataFrame, labels: DataFrame) -> DataFrame:
     Once the trees are fitted, each text is judged where it is read: no text is shuffled.
     """
     checkpoint_root(documents.sparkSession)
-    trees = learn(count_documents(documents), labels)
+    chosen = choose_labels(labels)
+    trees = learn(count_documents(documents.join(F.broadcast(chosen), "doc_id", "left_semi")), chosen)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
