@@ -7,8 +7,11 @@ Everything is an aggregate over the whole table; values are never collected.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,8 +110,8 @@ def kernel_density(df: DataFrame, columns: Sequence[str] | None = None, points:
     """Gaussian kernel density per column on ``points`` grid points from min - 3h to max + 3h.
 
     ``h`` defaults to Scott's rule, ``s * n^(-1/5)``.  Each distinct value is weighted by
-    its count, so repeated values are scored once; the per-grid-point sums are combined
-    map-side.  Columns with s = 0 or n < 2 give no rows.
+    its count, so repeated values are scored once.  A task adds its values up into one vector of
+    grid sums per column, and only these leave it.  Columns with s = 0 or n < 2 give no rows.
     """
     columns = list(columns or double_columns(df))
     stats = _sizes(df, columns).filter((F.col("n") >= 2) & (F.col("s") > 0))
@@ -116,17 +119,23 @@ def kernel_density(df: DataFrame, columns: Sequence[str] | None = None, points:
     stats = stats.withColumn("h", h).withColumn("start", F.col("lo") - 3 * F.col("h")).withColumn(
         "step", (F.col("hi") - F.col("lo") + 6 * F.col("h")) / F.lit(points - 1))
     weighted = _melt(df, columns).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("c"))
-    joined = weighted.join(F.broadcast(stats.select("column_name", "n", "h", "start", "step")), "column_name")
-    grid = joined.select("column_name", "v", "c", "n", "h", "start", "step",
-                         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index"))
-    x = F.col("start") + F.col("grid_index") * F.col("step")
-    z = (x - F.col("v")) / F.col("h")
-    kernel = F.col("c") * F.exp(-z * z / 2)
-    norm = F.col("h") * F.lit(math.sqrt(2 * math.pi)) * F.col("n")
-    sums = grid.groupBy("column_name", "grid_index").agg(
-        F.sum(kernel).alias("_k"), F.first(x).alias("x"), F.first(norm).alias("_norm"))
-    return sums.select("column_name", F.col("grid_index").cast("int").alias("grid_index"), "x",
-                       (F.col("_k") / F.col("_norm")).alias("density"))
+    grids = {r["column_name"]: (r["start"] + np.arange(points) * r["step"], r["h"], r["n"]) for r in stats.collect()}
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {column: np.zeros(points) for column in grids}
+        for batch in batches:
+            for column, values in batch.groupby("column_name"):
+                if column in grids:
+                    x, width, _ = grids[column]
+                    z = (x[:, None] - values["v"].to_numpy()) / width
+                    sums[column] += np.exp(-z * z / 2) @ values["c"].to_numpy()
+        for column, total in sums.items():
+            x, width, n = grids[column]
+            yield pd.DataFrame({"column_name": column, "grid_index": np.arange(points), "x": x,
+                                "density": total / (width * math.sqrt(2 * math.pi) * n)})
+
+    parts = weighted.mapInPandas(add_up, "column_name string, grid_index int, x double, density double")
+    return parts.groupBy("column_name", "grid_index", "x").agg(F.sum("density").alias("density"))
 
 
 def skewness(df: DataFrame, columns: Sequence[str] | None = None, digits: int = 2) -> DataFrame:
