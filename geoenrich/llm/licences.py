@@ -20,6 +20,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoenrich.llm.checkpoints import settle
+from geoenrich.llm.source_licences import nearest_above, split_path
 from geoenrich.session import checkpoint_root
 
 #: Notices by SPDX name, as files state them.
@@ -61,22 +63,34 @@ NOTICES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
                 "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
 ]
+#: What files call these licences in a sentence of their own, and such sentences.
+NAMES = [
+    ("AGPL-3.0", "the GNU AGPL v3"), ("AGPL-3.0", "the AGPLv3"), ("Apache-2.0", "the Apache License 2.0"), ("Apache-2.0", "the Apache 2.0 license"),
+    ("BSD-2-Clause", "the BSD 2-Clause license"), ("BSD-3-Clause", "the BSD 3-Clause license"),
+    ("GPL-2.0", "the GNU GPL v2"), ("GPL-2.0", "the GPLv2"), ("GPL-2.0", "the GNU General Public License v2"),
+    ("GPL-3.0", "the GNU GPL v3"), ("GPL-3.0", "the GPLv3"), ("GPL-3.0", "the GNU General Public License v3"),
+    ("LGPL-2.1", "the GNU LGPL v2.1"), ("LGPL-2.1", "the LGPLv2.1"), ("LGPL-3.0", "the GNU LGPL v3"), ("LGPL-3.0", "the LGPLv3"),
+    ("MIT", "the MIT license"), ("MPL-2.0", "the Mozilla Public License 2.0"), ("MPL-2.0", "the MPL 2.0"),
+]
+SENTENCES = ("Licensed under {}.", "Distributed under {}.", "This code is released under the terms of {}.", "This project is distributed under {}.")
 #: Full licence texts, without copyright lines, in files called by SPDX name.
 TEXTS = Path(__file__).with_name("licence_texts")
 #: Words that tell licences apart: a notice with one of them fits only passages that have it too.
 NAMING = ("mit", "apache", "affero", "lesser", "mozilla", "bsd", "creative", "noncommercial", "sharealike", "cc", "nc", "sa", "cc0",
-          "gnu", "2", "3", "4")
+          "gnu", "gpl", "lgpl", "agpl", "mpl", "gplv2", "gplv3", "lgplv2", "lgplv3", "agplv3", "v2", "v3", "1", "2", "3", "4")
 #: Names of licence files, in any case and with any ending.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([.\-_].*)?$"
 #: A passage without any of these states no licence.
-CUE = r"(?i)licen[cs]e|public domain|redistribution|permission is"
+CUE = r"(?i)licen[cs]e|public domain|redistribution|permission is|\b(?:[al]?gpl|mpl)"
 #: Passages end with a line or a sentence.
 PASSAGE_END = r"[\r\n]+|(?<=[.!?])\s+"
 #: Paragraphs end with a line without letters and digits, which comments have too.
 PARAGRAPH_END = r"\r?\n[^\p{L}\p{N}\r\n]*\r?\n"
 #: The short licence texts, wherever they stand in a file.
 SHORT_TEXT = r"(?is)redistribution and use in.*?such\W+damage|permission is hereby granted.*?dealings\W+in\W+the\W+software"
-SPDX_LINE = r"(?i)SPDX-License-Identifier:[ \t]*([\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+-]+)*)"
+#: An expression of licence names, which end with a letter, a digit or a plus.
+_NAME = r"\(*[A-Za-z0-9](?:[\w.+-]*[A-Za-z0-9+])?\)*"
+SPDX_LINE = rf"(?i)SPDX-License-Identifier:[ \t]*({_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_NAME})*)"
 LEAST_COSINE = 0.7
 #: Terms in a smaller share of the files weigh no more than at this share, so that names and
 #: other rare words count alike in small and large corpora.
@@ -106,6 +120,20 @@ def _vectors(passages: DataFrame, key: Sequence[str], idf: DataFrame) -> DataFra
     return weighted.join(lengths, list(key)).select(*key, "term", (F.col("weight") / F.col("_length")).alias("weight"))
 
 
+def usual_notices() -> list[tuple[str, str]]:
+    """SPDX name and text of all notices: those listed, and every name in every usual sentence."""
+    return NOTICES + [(licence, sentence.format(name)) for licence, name in NAMES for sentence in SENTENCES]
+
+
+def _spdx_expression(stated: Column, known: Sequence[str]) -> Column:
+    """The expression without brackets around all of it and without ``-only``, ``-or-later`` or ``+``;
+    known names in their usual case."""
+    plain = F.regexp_replace(F.regexp_replace(stated, r"(?i)(?:-only|-or-later|\+)(?![\w.+-])", ""), r"\A\(([^()]*)\)\z", "$1")
+    for name in known:
+        plain = F.regexp_replace(plain, rf"(?i)(?<![\w.+-]){re.escape(name)}(?![\w.+-])", name)
+    return plain
+
+
 def full_texts() -> list[tuple[str, str]]:
     """SPDX name and full text of the licences whose texts come with the library."""
     return [(path.stem, path.read_text()) for path in sorted(TEXTS.glob("*.txt"))]
@@ -142,37 +170,34 @@ def _own_licences(files: DataFrame, notices: Sequence[tuple[str, str]]) -> DataF
         "_digest", F.col("_best.licence").alias("licence"), (-F.col("_best.col1")).alias("similarity"))
     names = F.regexp_extract_all(text, F.lit(SPDX_LINE), F.lit(1))
     identified = files.where(text.rlike(SPDX_LINE)).select("path", F.explode(names).alias("licence")).select(
-        "path", F.regexp_replace("licence", r"(?i)-(only|or-later)\b", "").alias("licence"), F.lit(1.0).alias("similarity"))
+        "path", _spdx_expression(F.col("licence"), sorted({name for name, _ in notices})).alias("licence"), F.lit(1.0).alias("similarity"))
     return passages.join(best.where(F.col("similarity") >= LEAST_COSINE), "_digest").select(
         "path", "licence", "similarity").union(identified).groupBy("path").agg(
         F.min(F.struct(-F.col("similarity"), "licence")).alias("_best")).select(
         "path", F.col("_best.licence").alias("licence"), (-F.col("_best.col1")).alias("similarity"))
 
 
-def scan_licences(files: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES) -> DataFrame:
+def scan_licences(files: DataFrame, notices: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Every row of ``files`` without its text, with ``licence, similarity, basis, stated_in``.
 
     ``files`` has ``path`` with ``/`` between directories, ``text`` and any other columns.
     ``basis`` is ``notice`` or ``directory``, and ``stated_in`` the path that states the
     licence; all four are null where none is found.  Null texts count as empty, and rows
-    without a path get nothing.  Rows that share a path share its best notice.
+    without a path get nothing.  Rows that share a path share its best notice.  Input columns called
+    like one of the four are replaced.  ``notices`` are ``usual_notices()`` unless given.
     """
+    files = files.drop("licence", "similarity", "basis", "stated_in")
+    notices = usual_notices() if notices is None else notices
     checkpoint_root(files.sparkSession)
     own = _own_licences(files.select("path", "text").where("path IS NOT NULL"), notices).checkpoint()
-    parts = F.split("path", "/")
-    directory = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
+    directory, name = split_path(F.col("path"))
     placed = files.drop("text").withColumn("_directory", directory)
 
-    covers = own.where(F.element_at(parts, -1).rlike(LICENCE_FILE)).groupBy(directory.alias("_above")).agg(
+    covers = own.where(name.rlike(LICENCE_FILE)).groupBy(directory.alias("above")).agg(
         F.min(F.struct(-F.col("similarity"), "path", "licence")).alias("_cover"))
-    # Directories are few beside files; each finds its nearest covered ancestor once.
-    levels = F.split("_directory", "/")
-    above = F.transform(F.sequence(F.lit(0), F.size(levels)), lambda depth: F.struct(
-        depth.alias("depth"), F.array_join(F.slice(levels, F.lit(1), depth), "/").alias("above")))
-    nearest = placed.where("path IS NOT NULL").select("_directory").distinct().select(
-        "_directory", F.explode(above).alias("_level")).select("_directory", "_level.*").join(
-        covers.withColumnRenamed("_above", "above"), "above").groupBy("_directory").agg(
-        F.max_by("_cover", "depth").alias("_cover"))
+    # Written first, so that the join below can split a directory with very many files.
+    nearest = settle(nearest_above(placed.where("path IS NOT NULL").select(F.col("_directory").alias("directory")).distinct(), covers)).select(
+        F.col("directory").alias("_directory"), "_cover")
 
     own = own.select(F.col("path").alias("_path"), F.col("licence").alias("_licence"), F.col("similarity").alias("_similarity"))
     found = placed.join(own, placed["path"] == own["_path"], "left").join(nearest, "_directory", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from geoenrich.llm import (
     compression_quality, exact_copies, inner_products, middle, mixing, near_copies, packing, passages, quality_rules, repeated_text,
-    sharding, spelling)
+    sharding, source_licences, spelling)
 from geoenrich.sources.tables import read_table
 
 SHARD_COUNT = 16
@@ -30,6 +30,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
+def licences_of_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source file's licences, by its own tags or the licence files of the nearest directory above."""
+    return source_licences.licences_by_path(read_table(spark, data_dir, "source_files"), read_table(spark, data_dir, "licence_texts"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document goes into a mix whose sources weigh 5, 2 and 1 in turn."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).select(

@@ -226,7 +226,12 @@ def test_licences_of_usual_headers_and_texts(spark):
     cases = [
         ("MIT", "# SPDX-License-Identifier: MIT\nimport os"), ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0\n"),
         ("Zlib", "// SPDX-License-Identifier: Zlib\n"), ("GPL-3.0", comment(header)), ("MIT", "Distributed under the MIT License."),
-        (None, "Distributed under the Acme License."),
+        (None, "Distributed under the Acme License."), ("GPL-2.0 OR MIT", "# SPDX-License-Identifier: (GPL-2.0 OR MIT)\n"),
+        ("MIT", "# spdx-license-identifier: mit\n"), ("MIT", "<!--SPDX-License-Identifier: MIT-->\n"),
+        ("Apache-2.0", "It says SPDX-License-Identifier: Apache-2.0."), ("LGPL-2.1", "# SPDX-License-Identifier: LGPL-2.1-or-later\n"),
+        ("GPL-3.0", "Licensed under the GNU GPL v3."), ("GPL-2.0", "// released under the GPLv2"), ("LGPL-3.0", "Licensed under the LGPLv3."),
+        ("MIT", "This code is released under the terms of the MIT license. See LICENSE for more information."),
+        ("Apache-2.0", "Acme is distributed under the Apache 2.0 license."), (None, "He holds a driving licence of the second class."),
         ("Apache-2.0", comment(apache[apache.index("   Licensed under the Apache"):])),
         *((name, comment(f"Copyright 2020 Acme\n\n{texts[name]}")) for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause")),
         ("MIT", texts["MIT"].split("\n\n")[0].replace("\n", " ")),
@@ -236,6 +241,29 @@ def test_licences_of_usual_headers_and_texts(spark):
     assert found == {f"{i}/x.c": name for i, (name, _) in enumerate(cases)} | {f"{name}/LICENSE": name for name in texts}
 
 
+def test_licence_similarity_by_hand(spark):
+    """Cosines worked out word by word, on made-up files of one line; columns of the same names are replaced."""
+    notices = [("A-1", "Alpha licence one one"), ("B-1", "beta licence of the public")]
+    texts = ["alpha licence one", "the alpha licence", "beta licence of the the public", "beta licence of all", "of the", "one"]
+    words = [text.split() for text in texts]
+
+    def vector(text: str) -> dict:
+        counts = Counter(text.lower().split())
+        weights = {w: n * (1 - np.log(max(sum(w in file for file in words) / len(words), licences.LEAST_SHARE))) for w, n in counts.items()}
+        length = np.sqrt(sum(v * v for v in weights.values()))
+        return {w: v / length for w, v in weights.items()}
+
+    expected = {}
+    for i, text in enumerate(texts):
+        best = max((sum(v * vector(notice).get(w, 0) for w, v in vector(text).items()), name) for name, notice in notices)
+        if "licence" in text and best[0] >= licences.LEAST_COSINE:
+            expected[f"{i}/x"] = (best[1], pytest.approx(best[0], abs=1e-6))
+    files = spark.createDataFrame([(f"{i}/x", text, "x", 0) for i, text in enumerate(texts)], "path string, text string, licence string, similarity int")
+    rows = licences.scan_licences(files, notices)
+    assert rows.columns == ["path", "licence", "similarity", "basis", "stated_in"] and len(expected) >= 2
+    assert {r["path"]: (r["licence"], r["similarity"]) for r in rows.where("licence IS NOT NULL").collect()} == expected
+
+
 def test_licences_do_not_depend_on_corpus_size(spark):
     """A made-up notice with a name in it scores alike among few and many files."""
     notice, scores = "Licensed under the Apache License, Version 2.0, by Acme.", []
