@@ -13,7 +13,10 @@ bounded size, and neighbours in suffix order that share ``LENGTH`` bytes are rep
 
 * A stretch that occurs several times in the same form is sorted once, for its first place;
   at the later places all its strings are repeats of that one.  An anchor with one form only
-  needs no sorting.
+  needs no sorting, unless the form repeats itself.
+* In a run of one character or of one phrase the anchor moves along without changing.  Such a
+  run is cut into stretches of ``LONGEST`` starts, which mostly have the same form, so that
+  its contents don't grow beyond its own size by much.
 * An anchor with very many different stretches is divided over several blocks.  The strings
   of these blocks are compared once more across blocks, by hash.
 """
@@ -34,6 +37,8 @@ from geoenrich.llm.words import BYTE_VALUES, range_hash, running_hash, slices, t
 LENGTH = 100
 #: Bytes that the hashes within a string cover.
 GRAM = 32
+#: Starts in a stretch at most.
+LONGEST = 1_000
 #: Stretches of one anchor that are sorted together, and bytes of a block, about.
 STRETCHES = 1_000
 BLOCK_BYTES = 200_000
@@ -52,12 +57,13 @@ def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _stretches(column: pa.Array) -> tuple[np.ndarray, ...]:
-    """Per stretch: the text's row, its first start, how many starts it has, and its anchor."""
+    """Per stretch: the text's row, its first start, how many starts it has, its anchor, and
+    whether the anchor stands at several places in it."""
     data, offsets = text_bytes(column)
     left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
     starts = np.flatnonzero(left >= LENGTH)
     if not len(starts):
-        return tuple(np.zeros(0, dtype=np.int64) for _ in range(4))
+        return tuple(np.zeros(0, dtype=np.int64) for _ in range(5))
     grams = np.arange(len(data) - GRAM + 1)
     hashes = range_hash(running_hash(BYTE_VALUES[data]), grams, grams + GRAM, spread=False)
     # The position takes the low bits, so that the smallest value also says where it is.
@@ -66,21 +72,25 @@ def _stretches(column: pa.Array) -> tuple[np.ndarray, ...]:
     smallest = _smallest_ahead(ranked, LENGTH - GRAM + 1)[starts]
     anchor = starts + ((smallest - starts.astype(np.uint64)) & mask).astype(np.int64)
     row = np.repeat(np.arange(len(column)), np.diff(offsets))[starts]
-    first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])]))
-    return row[first], (starts - offsets[row])[first], np.diff(np.append(first, len(starts))), hashes[anchor[first]].view(np.int64)
+    values = hashes[anchor]
+    alike = np.flatnonzero(np.concatenate([[True], (values[1:] != values[:-1]) | (row[1:] != row[:-1])]))
+    inside = np.arange(len(starts)) - np.repeat(alike, np.diff(np.append(alike, len(starts))))
+    first = np.flatnonzero(inside % LONGEST == 0)
+    last = np.append(first[1:], len(starts)) - 1
+    return row[first], (starts - offsets[row])[first], last - first + 1, values[first].view(np.int64), anchor[first] != anchor[last]
 
 
 def stretches(documents: DataFrame) -> DataFrame:
-    """``doc_id, start, starts, anchor`` of every stretch of every whole text."""
+    """``doc_id, start, starts, anchor, moves`` of every stretch of every whole text."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            row, start, starts, anchor = _stretches(part.column("text"))
+            row, start, starts, anchor, moves = _stretches(part.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(starts.astype(np.int32)), pa.array(anchor)],
-                ["doc_id", "start", "starts", "anchor"])
+                [part.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(starts.astype(np.int32)), pa.array(anchor),
+                 pa.array(moves.astype(bool))], ["doc_id", "start", "starts", "anchor", "moves"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, start long, starts int, anchor long")
+    return documents.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, start long, starts int, anchor long, moves boolean")
 
 
 def _sort_block(rows: list[dict]) -> pa.RecordBatch:
@@ -167,9 +177,10 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = stretches(documents.where("doc_id IS NOT NULL"))
     # Small and written first, so that the joins below can split very common anchors.
-    shared = settle(found.groupBy("anchor").count().where("count > 1").select("anchor"))
-    near = found.join(shared, "anchor").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "starts", "anchor")).alias("stretches"))
+    shared = settle(found.groupBy("anchor").agg(F.count(F.lit(1)).alias("_places"), F.max("moves").alias("moves")).where(
+        "_places > 1 OR moves").select("anchor", "moves"))
+    near = found.drop("moves").join(shared, "anchor").groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "starts", "anchor", "moves")).alias("stretches"))
     candidates = settle(documents.join(near, "doc_id"))
 
     data = F.encode("text", "UTF-8")
@@ -177,13 +188,14 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
         "doc_id", "s.*", F.substring("data", F.col("s.start").cast("int") + 1, F.col("s.starts") + (LENGTH - 1)).alias("content"))
     pieces = pieces.withColumn("form", F.xxhash64("content"))
     forms = settle(pieces.groupBy("anchor", "form").agg(
-        F.min(F.struct("doc_id", "start", "starts", "content")).alias("first")).select("anchor", "form", "first.*"))
+        F.min(F.struct("doc_id", "start", "starts", "content", "moves")).alias("first")).select("anchor", "form", "first.*"))
     later = pieces.select("anchor", "form", "doc_id", "start", "starts").join(
         forms.select("anchor", "form", F.col("doc_id").alias("_doc_id"), F.col("start").alias("_start")), ["anchor", "form"]).where(
         "doc_id != _doc_id OR start != _start").select("doc_id", "start", "starts")
 
-    # Strings of one stretch differ from one another, so an anchor with a single form has none to compare.
-    parts = settle(forms.groupBy("anchor").agg(F.count(F.lit(1)).alias("_forms")).where("_forms > 1").select(
+    # Strings around one place of an anchor differ from one another, so a single form of that kind has none to compare.
+    parts = settle(forms.groupBy("anchor").agg(F.count(F.lit(1)).alias("_forms"), F.max("moves").alias("_moves")).where(
+        "_forms > 1 OR _moves").select(
         "anchor", F.ceil(F.col("_forms") / STRETCHES).cast("int").alias("parts")))
     kind = documents.schema["doc_id"].dataType.simpleString()
     sorted_out = settle(forms.join(parts, "anchor").withColumn("part", F.pmod("form", "parts").cast("int")).repartition(

@@ -154,6 +154,17 @@ def test_repeated_text(odd_documents, monkeypatch, stretches):
     assert {i: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for i, r in by_id(rows).items()} == expected
 
 
+def test_repetitive_text_does_not_grow(spark):
+    """Long runs of one character, of a phrase and of a line: contents stay near the texts' size, and one copy is kept."""
+    texts = ["x" * 3_000_000, "y" * 150, "a phrase " * 50_000, f"{prose(1, 60)}\n" * 500]
+    documents = table(spark, texts)
+    found = repeated_text.stretches(documents).selectExpr("doc_id", "starts + 99 AS size").groupBy("doc_id").sum("size").collect()
+    assert len(found) == 4 and all(size < 4 * len(texts[i]) for i, size in found)
+    rows = by_id(repeated_text.remove_repeated_text(documents))
+    periods = [1, 1, 9, len(texts[3]) // 500]
+    assert [rows[i]["n_removed"] for i in range(4)] == [len(text) - period for text, period in zip(texts, periods)]
+
+
 def test_suffix_array():
     random = np.random.default_rng(3)
     for size in [*range(12), 200, 500]:
