@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from geoenrich.functions.values import is_floating, nan_to_null, round_half_even
 from geoenrich.operators.quality import column_profile
-from geoenrich.operators.statistics import exact_quantiles
+from geoenrich.operators.statistics import quantile_estimates, selected_quantiles
 
+QUARTILES = (0.25, 0.5, 0.75)
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -58,21 +59,25 @@ def table_overview(df: DataFrame) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max per numeric column."""
+    """Count, mean, sample std, min, exact quartiles and max per numeric column.
+
+    One aggregate gives everything but the quartiles, and estimates these; only the values
+    around the estimates are then counted and put in order.
+    """
     columns = list(columns or numeric_columns(df))
-    melted = _melt(df, columns)
-    moments = melted.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"),
-        F.when(F.count(F.lit(1)) >= 2, F.stddev_samp("v")).alias("std"),
-        F.min("v").alias("min"), F.max("v").alias("max"))
-    quartiles = exact_quantiles(melted, "v", [0.25, 0.5, 0.75], ["column_name"])
-    wide = quartiles.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n)
-          for p, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
-    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _ord int")
-    out = names.join(moments, "column_name", "left").join(wide, "column_name", "left")
-    return out.select("column_name", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-                      "mean", "std", "min", "q25", "q50", "q75", "max", "_ord").orderBy("_ord").drop("_ord")
+    values = df.select(*[_value(df, c).alias(f"c{i}") for i, c in enumerate(columns)])
+    aggregates = [f(f"c{i}") for i in range(len(columns))
+                  for f in (F.count, F.avg, F.stddev_samp, F.min, F.max, lambda c: quantile_estimates(F.col(c), QUARTILES))]
+    one = values.agg(*aggregates).first()
+    rows = [one[6 * i:6 * i + 6] for i in range(len(columns))]
+    quartiles = selected_quantiles(values, QUARTILES, [(row[0], row[3], row[4], row[5]) for row in rows])
+    wide = quartiles.groupBy("column").agg(
+        *[F.max(F.when(F.col("quantile_no") == k, F.col("quantile"))).alias(name) for k, name in enumerate(("q25", "q50", "q75"))])
+    moments = df.sparkSession.createDataFrame(
+        [(i, c, row[0], row[1], row[2] if row[0] >= 2 else None, row[3], row[4]) for i, (c, row) in enumerate(zip(columns, rows))],
+        "column int, column_name string, count bigint, mean double, std double, min double, max double")
+    return moments.join(wide, "column", "left").orderBy("column").select(
+        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def _sizes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -156,42 +161,73 @@ def skewness(df: DataFrame, columns: Sequence[str] | None = None, digits: int =
         .orderBy("_ord").drop("_ord")
 
 
+def _pair_sums(x: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """Per pair of columns, over the rows that have both: their number, the sums of the first and of
+    the second column, of their squares and of their product, all as distances from ``centre``."""
+    present = (~np.isnan(x)).astype("float64")
+    near = np.where(np.isfinite(x), x - centre, 0.0)
+    sums, squares = near.T @ present, (near * near).T @ present
+    return np.stack([present.T @ present, sums, sums.T, squares, squares.T, near.T @ near])
+
+
+def _pair_ranges(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``[i, j]``: least and greatest value of column i over the rows that also have column j."""
+    low, high = np.full((x.shape[1],) * 2, np.inf), np.full((x.shape[1],) * 2, -np.inf)
+    patterns, used = np.unique(~np.isnan(x), axis=1, return_inverse=True)         # most columns miss the same rows, or none
+    for k in range(patterns.shape[1]):
+        rows, columns = x[patterns[:, k]], np.flatnonzero(used.ravel() == k)
+        low[:, columns] = np.fmin.reduce(rows, axis=0, initial=np.inf)[:, None]
+        high[:, columns] = np.fmax.reduce(rows, axis=0, initial=-np.inf)[:, None]
+    return low, high
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation for every ordered pair of numeric columns, diagonal included.
 
     Each pair uses the rows where both values are present; null with fewer than 2 such
-    rows or a constant column; exactly 1.0 on the diagonal otherwise.  One aggregate.
+    rows or a constant column, NaN with an infinite value; exactly 1.0 on the diagonal otherwise.
+    A task adds its rows up into one matrix of sums for all pairs, and only these leave it.
     """
     columns = list(columns or numeric_columns(df))
-    vals = {c: _value(df, c) for c in columns}
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if j < i:
-                continue
-            both = vals[a].isNotNull() & vals[b].isNotNull()
-            x, y = F.when(both, vals[a]), F.when(both, vals[b])
-            key = f"{i}_{j}"
-            aggs += [F.count(x).alias(f"n{key}"), F.covar_samp(x, y).alias(f"cov{key}"),
-                     F.stddev_samp(x).alias(f"sa{key}"), F.stddev_samp(y).alias(f"sb{key}")]
-            pairs.append((i, j, a, b))
-    one = df.agg(*aggs)
-    rows = []
-    for i, j, a, b in pairs:
-        key = f"{i}_{j}"
-        n, sa, sb = F.col(f"n{key}"), F.col(f"sa{key}"), F.col(f"sb{key}")
-        usable = (n >= 2) & (sa > 0) & (sb > 0)
-        corr = F.lit(1.0) if i == j else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(
-            F.col(f"cov{key}"), sa * sb)))
-        value = F.when(usable, corr)
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), value.alias("corr"),
-                             n.alias("n_pairs")))
-        if i != j:
-            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), value.alias("corr"),
-                                 n.alias("n_pairs")))
-    return one.select(F.explode(F.array(*rows)).alias("r")).select(
-        "r.col_a", "r.col_b", F.col("r.corr").cast("double").alias("corr"),
-        F.col("r.n_pairs").cast("bigint").alias("n_pairs"))
+    size = len(columns)
+    values = df.select(*[_value(df, c).alias(f"c{i}") for i, c in enumerate(columns)])
+    finite = [F.avg(F.when(F.abs(c) < float("inf"), F.col(c))) for c in values.columns]
+    centre = np.array([mean or 0.0 for mean in values.agg(*finite).first()])
+    first, second = np.triu_indices(size)
+    names = ["n", "sa", "sb", "saa", "sbb", "sab"]
+    ranges = ["low_a", "high_a", "low_b", "high_b"]
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums, low, high = np.zeros((6, size, size)), np.full((size, size), np.inf), np.full((size, size), -np.inf)
+        for batch in batches:
+            x = batch.to_numpy(dtype="float64")
+            if len(x):
+                sums += _pair_sums(x, centre)
+                least, greatest = _pair_ranges(x)
+                low, high = np.minimum(low, least), np.maximum(high, greatest)
+        found = dict(zip(names, sums[:, first, second])) | dict(zip(ranges, (
+            low[first, second], high[first, second], low[second, first], high[second, first])))
+        yield pd.DataFrame({"a": first, "b": second} | found)
+
+    parts = values.mapInPandas(add_up, "a int, b int, " + ", ".join(f"{name} double" for name in names + ranges))
+    one = parts.groupBy("a", "b").agg(*[F.sum(name).alias(name) for name in names],
+                                      *[(F.min if name.startswith("low") else F.max)(name).alias(name) for name in ranges])
+    n = F.col("n")
+    spread = F.sqrt(F.greatest(F.col("saa") - F.col("sa") * F.col("sa") / n, F.lit(0.0))) * F.sqrt(
+        F.greatest(F.col("sbb") - F.col("sb") * F.col("sb") / n, F.lit(0.0)))
+    ratio = F.try_divide(F.col("sab") - F.col("sa") * F.col("sb") / n, spread)
+    infinite = F.greatest(F.abs("low_a"), F.abs("high_a"), F.abs("low_b"), F.abs("high_b")) == float("inf")
+    corr = F.when((n >= 2) & (F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b")),
+                  F.when(infinite, F.lit(float("nan"))).when(F.col("a") == F.col("b"), F.lit(1.0))
+                  .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), ratio))))
+    one = one.where("n > 0").select("a", "b", corr.alias("corr"), n.cast("bigint").alias("n_pairs"))
+
+    label = F.array(*[F.lit(c) for c in columns])
+    pairs = df.sparkSession.range(size * size).select(
+        F.floor(F.col("id") / size).cast("int").alias("_i"), (F.col("id") % size).cast("int").alias("_j"))
+    return pairs.join(one, (F.least("_i", "_j") == F.col("a")) & (F.greatest("_i", "_j") == F.col("b")), "left").select(
+        F.get(label, "_i").alias("col_a"), F.get(label, "_j").alias("col_b"), "corr",
+        F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"))
 
 
 def profile_report(df: DataFrame) -> DataFrame:

@@ -5,18 +5,68 @@ aggregate, so a value repeated on many rows costs one row per task), numbers the
 weighted values in order with ``ordered_running`` (range partitioning spreads even a
 dominant group over many tasks), and reads off the values around each quantile's
 position ``p * (n - 1)``, interpolating linearly between them.
+
+``selected_quantiles`` does the same for whole columns without ordering all their values:
+estimates with a known error tell between which two values a quantile lies, and only the
+values between these are counted and ordered.
 """
 
 from __future__ import annotations
 
+import math
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoenrich.operators.ordering import join_on_keys, ordered_running
 
 
+#: An estimated quantile is off by at most this part of the rows.
+ESTIMATE_ERROR = 1e-4
+
+
+def quantile_estimates(value: Column, probs: Sequence[float]) -> Column:
+    """An aggregate: for each of ``probs`` a value surely below its quantile and one surely above."""
+    around = [min(max(p + side * 3 * ESTIMATE_ERROR, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    return F.percentile_approx(value, around, round(1 / ESTIMATE_ERROR))
+
+
+def selected_quantiles(values: DataFrame, probs: Sequence[float], known: Sequence[tuple]) -> DataFrame:
+    """``column, quantile_no, quantile``: exact quantiles of every column, by position of column and of ``probs``.
+
+    ``values`` has double columns without NaN, and ``known`` has for each its number of values, the
+    smallest, the greatest and its ``quantile_estimates``.  Columns without values give no rows.
+    """
+    schema = "column int, quantile_no int, _position double, _below bigint"
+    name = values.columns
+    spans = [(i, k, p * (count - 1), *estimates[2 * k:2 * k + 2])
+             for i, (count, _, _, estimates) in enumerate(known) if count for k, p in enumerate(probs)]
+    if not spans:
+        return values.sparkSession.createDataFrame([], "column int, quantile_no int, quantile double")
+    counts = values.agg(*[f for i, _, _, low, high in spans for f in (
+        F.count_if(F.col(name[i]) < low), F.count_if(F.col(name[i]) <= high))]).first()
+    below = list(counts[::2])
+    for at, (i, k, position, low, high) in enumerate(spans):
+        if not below[at] <= math.floor(position) <= math.ceil(position) < counts[2 * at + 1]:      # as with few values
+            spans[at], below[at] = (i, k, position, *known[i][1:3]), 0
+    inside = F.array_compact(F.array(*[
+        F.when(F.col(name[i]).between(low, high), F.struct(F.lit(i).alias("column"), F.lit(k).alias("quantile_no"), F.col(name[i]).alias("_v")))
+        for i, k, _, low, high in spans]))
+    weighted = values.select(F.explode(inside).alias("_s")).select("_s.*").groupBy("column", "quantile_no", "_v").agg(
+        F.count(F.lit(1)).cast("double").alias("_w"))
+    ranked = ordered_running(weighted, ["column", "quantile_no"], ["_v"], "_w", "_end")
+    wanted = values.sparkSession.createDataFrame([(i, k, position, before) for (i, k, position, _, _), before in zip(spans, below)], schema)
+    end = F.col("_below") + F.col("_end")
+    holds = lambda rank: (end - F.col("_w") <= rank) & (rank < end)
+    lower, upper = F.floor("_position"), F.ceil("_position")
+    picked = ranked.join(F.broadcast(wanted), ["column", "quantile_no"]).where(holds(lower) | holds(upper)).groupBy(
+        "column", "quantile_no").agg(F.max(F.when(holds(lower), F.col("_v"))).alias("_a"), F.max(F.when(holds(upper), F.col("_v"))).alias("_b"),
+                                     F.first(F.col("_position") - lower).alias("_part"))
+    return picked.select("column", "quantile_no", F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise(
+        F.col("_a") + F.col("_part") * (F.col("_b") - F.col("_a"))).alias("quantile"))
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     group: Sequence[str] = ()) -> DataFrame:
     """Linear-interpolation quantiles of ``value`` per group (nulls and NaN ignored).
