@@ -24,6 +24,8 @@ from geoenrich.operators.ordering import join_on_keys, ordered_running
 
 #: An estimated quantile is off by at most this part of the rows.
 ESTIMATE_ERROR = 1e-4
+#: Values that one task puts in order, about.
+SLICE_VALUES = 500_000
 
 
 def quantile_estimates(value: Column, probs: Sequence[float]) -> Column:
@@ -46,16 +48,16 @@ def selected_quantiles(values: DataFrame, probs: Sequence[float], known: Sequenc
         return values.sparkSession.createDataFrame([], "column int, quantile_no int, quantile double")
     counts = values.agg(*[f for i, _, _, low, high in spans for f in (
         F.count_if(F.col(name[i]) < low), F.count_if(F.col(name[i]) <= high))]).first()
-    below = list(counts[::2])
+    below, between = list(counts[::2]), [upto - before for before, upto in zip(counts[::2], counts[1::2])]
     for at, (i, k, position, low, high) in enumerate(spans):
         if not below[at] <= math.floor(position) <= math.ceil(position) < counts[2 * at + 1]:      # as with few values
-            spans[at], below[at] = (i, k, position, *known[i][1:3]), 0
+            spans[at], below[at], between[at] = (i, k, position, *known[i][1:3]), 0, known[i][0]
     inside = F.array_compact(F.array(*[
         F.when(F.col(name[i]).between(low, high), F.struct(F.lit(i).alias("column"), F.lit(k).alias("quantile_no"), F.col(name[i]).alias("_v")))
         for i, k, _, low, high in spans]))
     weighted = values.select(F.explode(inside).alias("_s")).select("_s.*").groupBy("column", "quantile_no", "_v").agg(
         F.count(F.lit(1)).cast("double").alias("_w"))
-    ranked = ordered_running(weighted, ["column", "quantile_no"], ["_v"], "_w", "_end")
+    ranked = ordered_running(weighted, ["column", "quantile_no"], ["_v"], "_w", "_end", num_partitions=1 + sum(between) // SLICE_VALUES)
     wanted = values.sparkSession.createDataFrame([(i, k, position, before) for (i, k, position, _, _), before in zip(spans, below)], schema)
     end = F.col("_below") + F.col("_end")
     holds = lambda rank: (end - F.col("_w") <= rank) & (rank < end)
