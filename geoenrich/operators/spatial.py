@@ -104,12 +104,21 @@ def build_index(gazetteer: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
                      radius_m=radius_m)
 
 
+def with_cell(points: DataFrame, index: CellIndex, lat: str = "lat", lon: str = "lon") -> DataFrame:
+    """Add each point's own cell, ``_cy`` and ``_cx``."""
+    return points.withColumn("_cy", index.grid.band(F.col(lat))).withColumn("_cx", index.grid.cell(F.col(lon), F.col("_cy")))
+
+
+def join_cells(keyed: DataFrame, index: CellIndex) -> DataFrame:
+    """Left-join rows with ``_cy`` and ``_cx`` to their cell's candidate list (``_candidates``, maybe null)."""
+    cells = F.broadcast(index.cells) if index.broadcast else index.cells
+    return keyed.join(cells, on=["_cy", "_cx"], how="left").drop("_cy", "_cx")
+
+
 def attach_candidates(points: DataFrame, index: CellIndex, lat: str = "lat",
                       lon: str = "lon") -> DataFrame:
     """Left-join each point to its cell's candidate list (``_candidates``, maybe null)."""
-    keyed = points.withColumn("_cy", index.grid.band(F.col(lat))).withColumn("_cx", index.grid.cell(F.col(lon), F.col("_cy")))
-    cells = F.broadcast(index.cells) if index.broadcast else index.cells
-    return keyed.join(cells, on=["_cy", "_cx"], how="left").drop("_cy", "_cx")
+    return join_cells(with_cell(points, index, lat, lon), index)
 
 
 def nearest_postcode(points: DataFrame, gazetteer: DataFrame, radius_m: float = DEFAULT_RADIUS_M,

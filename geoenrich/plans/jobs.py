@@ -9,7 +9,7 @@ shared checkpoint folder, so a lost executor never forces the whole plan to reru
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from geoenrich.functions.geo import UK_BOX, BoundingBox
 from geoenrich.functions.values import epoch_seconds
 from geoenrich.operators import clean, ordering, quality, spatial
 from geoenrich.operators.replies import remote_outcomes
-from geoenrich.session import checkpoint_root
+from geoenrich.session import checkpoint_root, run_folder
 from geoenrich.sources import chunks as chunk_files
 from geoenrich.sources import csv_io, error_log, store
 from geoenrich.sources.tables import ENRICHED_COLUMNS, ENRICHED_SCHEMA, STORE_COLUMNS
@@ -29,6 +29,9 @@ from geoenrich.sources.tables import ENRICHED_COLUMNS, ENRICHED_SCHEMA, STORE_CO
 REPORTED_COLUMNS = ["postcode", "admin_district", "region", "latitude", "longitude",
                     "estado_api", "descripcion_estado"]
 
+#: Most points of a cell that share one stored row of candidates.
+SHARED_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class RunPaths:
@@ -267,15 +270,28 @@ def _uncommitted_chunks(spark: SparkSession, staging: str, chunks: str) -> list[
     return sorted(r[0] for r in staged.join(committed, "chunk_number", "left_anti").collect())
 
 
+def _stage_candidates(points: DataFrame, index: spatial.CellIndex, folder: str) -> None:
+    """Write ``points`` with the candidate postcodes of their cells, in one folder per ``chunk_number``.
+
+    Points of a chunk that share a cell share one row and its candidates, at most ``SHARED_ROWS`` of them.
+    """
+    run = F.floor(F.monotonically_increasing_id() / SHARED_ROWS)
+    shared = (spatial.with_cell(points.withColumn("_run", run), index).groupBy("chunk_number", "_cy", "_cx", "_run")
+              .agg(F.collect_list(F.struct("lat", "lon")).alias("_points")))
+    (spatial.join_cells(shared, index).select("chunk_number", "_points", "_candidates")
+     .hint("rebalance", "chunk_number").write.partitionBy("chunk_number").parquet(folder))
+
+
 def chunked_enrichment(spark: SparkSession, rows: DataFrame, gazetteer: DataFrame, paths: RunPaths,
                        earlier_saved: DataFrame | None = None, radius_m: float = 100.0,
                        parts: int = 500, max_rounds: int | None = None) -> DataFrame:
     """Enrich pending points one chunk per round, committing each chunk file before the next.
 
     The pending points are cut into about ``parts`` chunks once and staged as a table
-    partitioned by chunk.  A round reads only its own chunk's folder, joins it to the cached
-    grid index and writes only its own chunk folder, so the rounds cost the same however
-    many chunks exist.  A stop loses at most the chunk in flight; a restart keeps the cut
+    partitioned by chunk.  Before the first round the postcode list is looked up once for all
+    chunks that are left, which stores each point's candidates beside it.  A round reads only its
+    own chunk's folder, finds the nearest candidates and writes only its own chunk folder, so it
+    costs the same however many chunks and postcodes exist.  A stop loses at most the chunk in flight; a restart keeps the cut
     made at the start and carries on with the chunks that have no file yet.  ``max_rounds``
     stops early (for a planned pause).  Returns the rows of all chunk files written by the
     loop so far, with their ``chunk_file``.
@@ -294,20 +310,18 @@ def chunked_enrichment(spark: SparkSession, rows: DataFrame, gazetteer: DataFram
              .write.mode("append").partitionBy("chunk_number").parquet(staging))
             todo = _uncommitted_chunks(spark, staging, paths.chunks)
     if todo:
-        index = spatial.build_index(gazetteer, radius_m)
-        cells = index.cells.persist()
-        try:
-            # The plan is built once; each round only adds a partition filter, which prunes
-            # the scan to that chunk's folder.
-            scored = as_enriched(spatial.nearest_postcode(
-                spark.read.parquet(staging).withColumnRenamed("chunk_number", "chunk_id"), gazetteer, radius_m,
-                index=replace(index, cells=cells), distinct_points=True))
-            for number in todo[:max_rounds]:
-                target = f"{paths.chunks.rstrip('/')}/chunk_file=chunk_{number}.csv"
-                (scored.filter(F.col("chunk_id") == F.lit(number)).select(*ENRICHED_COLUMNS)
-                 .write.mode("overwrite").options(**chunk_files.CSV_OPTIONS).csv(target))
-        finally:
-            cells.unpersist()
+        index, todo = spatial.build_index(gazetteer, radius_m), todo[:max_rounds]
+        candidates = run_folder(spark, "chunk_candidates")
+        _stage_candidates(spark.read.parquet(staging).where(F.col("chunk_number").isin(todo)), index, candidates)
+        # The plan is built once; each round only adds a partition filter, which prunes
+        # the scan to that chunk's folder.
+        staged = spark.read.parquet(candidates).select("chunk_number", F.explode("_points").alias("_point"), "_candidates")
+        scored = as_enriched(spatial.best_candidate(staged.select("chunk_number", "_point.*", "_candidates"), index).withColumnRenamed(
+            "chunk_number", "chunk_id"))
+        for number in todo:
+            target = f"{paths.chunks.rstrip('/')}/chunk_file=chunk_{number}.csv"
+            (scored.filter(F.col("chunk_id") == F.lit(number)).select(*ENRICHED_COLUMNS)
+             .write.mode("overwrite").options(**chunk_files.CSV_OPTIONS).csv(target))
     return chunk_files.read_chunks(spark, paths.chunks)
 
 

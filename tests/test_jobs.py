@@ -2,6 +2,7 @@
 
 import json
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,3 +152,22 @@ def test_chunk_loop_keeps_its_cut_after_a_stop(spark, sf0001):
     single = _rows(jobs.enrich_nearest(spark, rows, gaz, jobs.RunPaths.under(run_folder(spark, "one-more")),
                                        saved, stored))
     assert looped == single
+
+
+def _next_job(spark):
+    """The number of a job that is run now; jobs are numbered in the order of their start."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "probe")
+    spark.sparkContext.parallelize([1], 1).count()
+    return spark.sparkContext.statusTracker().getJobIdsForGroup(group)[0]
+
+
+def test_chunk_loop_round_reads_only_its_chunk(spark, sf0001):
+    """A round is a single job: the postcode list isn't read or sent out again for every chunk."""
+    rows, gaz, saved, _ = _tables(spark, sf0001)
+    counts = []
+    for rounds in (2, 12):
+        before = _next_job(spark)
+        jobs.chunked_enrichment(spark, rows, gaz, jobs.RunPaths.under(run_folder(spark, "rounds")), saved, parts=20, max_rounds=rounds)
+        counts.append(_next_job(spark) - before)
+    assert counts[1] - counts[0] < 15
