@@ -32,6 +32,9 @@ REPORTED_COLUMNS = ["postcode", "admin_district", "region", "latitude", "longitu
 #: Most points of a cell that share one stored row of candidates.
 SHARED_ROWS = 10_000
 
+#: Rows of candidates in a file, so that several tasks work on a large chunk.
+CANDIDATE_ROWS = 4_000
+
 
 @dataclass(frozen=True)
 class RunPaths:
@@ -279,7 +282,7 @@ def _stage_candidates(points: DataFrame, index: spatial.CellIndex, folder: str)
     shared = (spatial.with_cell(points.withColumn("_run", run), index).groupBy("chunk_number", "_cy", "_cx", "_run")
               .agg(F.collect_list(F.struct("lat", "lon")).alias("_points")))
     (spatial.join_cells(shared, index).select("chunk_number", "_points", "_candidates")
-     .hint("rebalance", "chunk_number").write.partitionBy("chunk_number").parquet(folder))
+     .hint("rebalance", "chunk_number").write.option("maxRecordsPerFile", CANDIDATE_ROWS).partitionBy("chunk_number").parquet(folder))
 
 
 def chunked_enrichment(spark: SparkSession, rows: DataFrame, gazetteer: DataFrame, paths: RunPaths,

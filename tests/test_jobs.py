@@ -171,3 +171,13 @@ def test_chunk_loop_round_reads_only_its_chunk(spark, sf0001):
         jobs.chunked_enrichment(spark, rows, gaz, jobs.RunPaths.under(run_folder(spark, "rounds")), saved, parts=20, max_rounds=rounds)
         counts.append(_next_job(spark) - before)
     assert counts[1] - counts[0] < 15
+
+
+def test_one_large_chunk_is_spread_over_tasks(spark, sf0001, monkeypatch):
+    """With a single commit all points are one chunk, which several tasks read and write."""
+    rows, gaz, saved, _ = _tables(spark, sf0001)
+    monkeypatch.setattr(jobs, "CANDIDATE_ROWS", 100, raising=False)
+    one = jobs.chunked_enrichment(spark, rows, gaz, jobs.RunPaths.under(run_folder(spark, "one-chunk")), saved, parts=1)
+    many = jobs.chunked_enrichment(spark, rows, gaz, jobs.RunPaths.under(run_folder(spark, "many-chunks")), saved, parts=7)
+    assert one.select("chunk_file").distinct().count() == 1 and one.select(F.input_file_name()).distinct().count() > 1
+    assert _rows(one) == _rows(many)
