@@ -19,20 +19,25 @@ from geoenrich.operators import spatial
 from geoenrich.plans.jobs import nearest_as_enriched
 from geoenrich.sources.tables import ENRICHED_COLUMNS, ENRICHED_SCHEMA, POINT_ROWS_SCHEMA
 
+#: Size of the files that one micro-batch takes.
+BATCH_BYTES = 1 << 30
+
 
 def enrich_stream(spark: SparkSession, source: str, gazetteer: DataFrame, sink: str, checkpoint: str,
                   schema: str = POINT_ROWS_SCHEMA, box: BoundingBox = UK_BOX, radius_m: float = 100.0,
-                  files_per_batch: int = 1, available_now: bool = True, file_format: str = "parquet") -> StreamingQuery:
+                  files_per_batch: int | None = None, available_now: bool = True, file_format: str = "parquet") -> StreamingQuery:
     """Start the streaming enrichment of point files arriving in ``source``.
 
-    Files are read with the declared ``schema``, oldest first, ``files_per_batch`` per
-    micro-batch.  Returns the running query (already stopped when ``available_now``
-    and awaited by the caller).
+    Files are read with the declared ``schema``, oldest first.  A micro-batch takes waiting files up
+    to ``BATCH_BYTES``, or ``files_per_batch`` of them where given: its fixed costs are the state of
+    all partitions and the postcode list, so many small files should share one.  Returns the running
+    query (already stopped when ``available_now`` and awaited by the caller).
     """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     index = spatial.build_index(gazetteer, radius_m)
     cells = index.cells.cache()
     index = spatial.CellIndex(cells=cells, grid=index.grid, broadcast=index.broadcast, radius_m=radius_m)
-    points = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    points = (spark.readStream.schema(schema).option(*limit)
               .format(file_format).load(source)
               .filter(is_present(F.col("lat")) & is_present(F.col("lon")))
               .filter(box.contains(F.col("lat"), F.col("lon")))
