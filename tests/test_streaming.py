@@ -35,3 +35,13 @@ def test_small_files_share_a_batch(stream):
     out = run()
     assert out.where("lat IS NOT NULL").select("batch_id").distinct().count() == 1
     assert out.count() == 40 and out.where("postcode IS NOT NULL").count() > 0
+
+
+def test_restart_takes_the_new_files_in_one_batch(stream):
+    points, source, run = stream
+    _add_files(points, source, [f"f{i}" for i in range(3)])
+    first = run().select("lat").collect()
+    _add_files(points, source, [f"f{i}" for i in range(3, 8)])
+    out = run()
+    assert len(first) == 30 and out.where("lat IS NOT NULL").groupBy("batch_id").count().count() == 2
+    assert out.count() == out.select("lat").distinct().count() == 40
