@@ -221,16 +221,21 @@ def fetch_replies(points: DataFrame, transport: Transport, policy: LookupPolicy
     return _send_all(points.select("lat", "lon"), attempts_of, REPLY_LOG_SCHEMA, policy, partitions, sleep, clock)
 
 
+def recorded_answers(log: DataFrame, policy: LookupPolicy = LookupPolicy()) -> DataFrame:
+    """Each point's logged replies in the order in which ``replay_replies`` gives them, as ``answers``."""
+    fields = ["attempt", "request_id", "http_status", "retry_after", "failure", "elapsed_ms", "body"]
+    return log.dropDuplicates(["request_id"]).groupBy("lat", "lon").agg(
+        F.slice(F.array_sort(F.collect_list(F.struct(*fields))), 1, policy.max_attempts).alias("answers"))
+
+
 def replay_replies(points: DataFrame, log: DataFrame, policy: LookupPolicy = LookupPolicy(), partitions: int = 15) -> DataFrame:
     """As ``fetch_replies``, but a reply log plays the service, in its own time.
 
     A point's logged requests (copies count once), by attempt and then ``request_id``, answer its
     first, second, ... request; when they run out, the last one answers again.  Points without a
-    logged request give no rows.
+    logged request give no rows.  ``log`` may also be what ``recorded_answers`` made of it.
     """
-    fields = ["attempt", "request_id", "http_status", "retry_after", "failure", "elapsed_ms", "body"]
-    answers = log.dropDuplicates(["request_id"]).groupBy("lat", "lon").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct(*fields))), 1, policy.max_attempts).alias("answers"))
+    answers = log if "answers" in log.columns else recorded_answers(log, policy)
     clock = StandingClock()
 
     def send_for(row) -> Callable[[], Reply]:

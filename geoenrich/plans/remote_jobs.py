@@ -113,10 +113,12 @@ def enrich_service(spark: SparkSession, rows: DataFrame, paths: jobs.RunPaths, t
 
     def ask(points: DataFrame, chunk: int) -> DataFrame:
         if recorded is not None:
-            return remote.replay_replies(points, recorded, policy, partitions)
+            return remote.replay_replies(points, answers, policy, partitions)
         return remote.fetch_replies(points, transport, policy, partitions)
 
     checkpoint_root(spark)
+    # Put in order once, not for every chunk.
+    answers = None if recorded is None else remote.recorded_answers(recorded, policy).checkpoint()
     jobs.complete_outputs(spark, paths, jobs.stored_rows(spark, paths, earlier_store),
                           single_outcomes(stored_replies(spark, paths.replies))[1])
     pending = jobs.pending_points(rows, jobs.saved_rows(spark, paths, earlier_saved)).checkpoint()

@@ -220,8 +220,8 @@ def enrich_service_resumable(spark: SparkSession, data_dir: str, parts: int = 4)
     """Service mode stopped after half of its chunks and started again, with the logged replies
     playing the service.  Adds the number of requests that each point took in both runs."""
     saved, log = read_table(spark, data_dir, "saved_chunks"), read_table(spark, data_dir, "lookup_replies")
-    answered = _rows(spark, data_dir).join(log.select("lat", "lon").distinct(), ["lat", "lon"], "left_semi")
     paths = _paths(spark, "enrich_service_resumable")
+    answered = _rows(spark, data_dir).join(log.select("lat", "lon").distinct(), ["lat", "lon"], "left_semi").checkpoint()
     for max_chunks in (parts // 2, None):
         remote_jobs.enrich_service(spark, answered, paths, recorded=log, earlier_saved=saved, parts=parts, max_chunks=max_chunks)
     requests = remote_jobs.stored_replies(spark, paths.replies).groupBy("lat", "lon").agg(F.count(F.lit(1)).cast("int").alias("n_requests"))

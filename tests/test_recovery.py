@@ -184,3 +184,12 @@ def test_windows_and_late_rows_account_for_every_row(spark, scratch):
 ], ids=lambda case: getattr(case, "__name__", ""))
 def test_reports_match_sql(spark, sf001, query, sql):
     assert_same(query(spark, sf001), sql, sf001, rel=1e-7)
+
+
+def test_replayed_log_is_put_in_order_once(spark, sf0001, monkeypatch):
+    """However many chunks a replay has, the log is grouped by point a single time in each run."""
+    from geoenrich.operators import remote
+    calls, original = [], getattr(remote, "recorded_answers", None)
+    monkeypatch.setattr(remote, "recorded_answers", lambda *args: calls.append(1) or original(*args))
+    assert runs.enrich_service_resumable(spark, sf0001, parts=4).count() > 0
+    assert len(calls) == 2
