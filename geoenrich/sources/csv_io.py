@@ -212,7 +212,10 @@ def _cells(rows: DataFrame, width: int, options: dict[str, str] | None = None) -
     """Add ``_values``, the cells of each row's ``value``."""
     schema = ", ".join(f"c{i} string" for i in range(width))
     parsed = F.from_csv("value", schema, {**READ_OPTIONS, **(options or {}), "header": "false"})
-    return rows.withColumn("_parsed", parsed).withColumn("_values", F.array(*[F.col(f"_parsed.c{i}") for i in range(width)])).drop("_parsed")
+    # Exploding this array of one row makes the cells a column of their own.  As a mere expression the text
+    # would be parsed again wherever a later step mentions a cell.
+    cells = F.transform(F.array(parsed), lambda row: F.array(*[row[f"c{i}"] for i in range(width)]))
+    return rows.select("*", F.explode(cells).alias("_values"))
 
 
 def read_aligned_csv(spark: SparkSession, folder: str, schema: str | T.StructType,
@@ -232,7 +235,8 @@ def read_aligned_csv(spark: SparkSession, folder: str, schema: str | T.StructTyp
     # Commas inside quotes only make this an upper bound on the cells of a header.
     width = files.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
     headers = _cells(files, width).select(
-        "file_path", F.transform("_values", lambda cell: F.coalesce(cell, F.lit(""))).alias("_header")).checkpoint()
+        "file_path", F.transform("_values", lambda cell: F.coalesce(cell, F.lit(""))).alias("_header")).select(
+        "*", *[F.array_position("_header", F.lit(n)).cast("int").alias(f"_at{i}") for i, n in enumerate(names)]).checkpoint()
     lacking = headers.filter(F.exists(F.array(*[F.lit(n) for n in names]),
                                       lambda n: ~F.array_contains(F.col("_header"), n)))
     bad = lacking.select("file_path").limit(5).collect()
@@ -240,11 +244,11 @@ def read_aligned_csv(spark: SparkSession, folder: str, schema: str | T.StructTyp
         raise ValueError("CSV files whose header lacks a declared column: "
                          + ", ".join(r["file_path"] for r in bad))
     records = _records(spark, f"{folder.rstrip('/')}/{pattern}", splits).where("line_no > 1 AND value != ''")
-    data = _cells(records, width).join(headers, on="file_path")
+    data = _cells(records, width).join(headers.drop("_header"), on="file_path")
     tokens = list(null_tokens)
     out = []
-    for field in struct.fields:
-        raw = F.element_at(F.col("_values"), F.array_position(F.col("_header"), F.lit(field.name)).cast("int"))
+    for i, field in enumerate(struct.fields):
+        raw = F.element_at("_values", F.col(f"_at{i}"))
         raw = F.when(raw.isin(tokens), F.lit(None)).otherwise(raw)
         type_name = field.dataType.simpleString()
         if type_name == "string":

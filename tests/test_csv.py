@@ -4,6 +4,7 @@ import csv
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from geoenrich.operators import ordering
 from geoenrich.sources import csv_io
@@ -136,3 +137,11 @@ def test_unclosed_quote_stops_the_job(spark, scratch):
     _write(scratch, "cut.csv", 'note,lat\n"never closed,1\nx,2\n')
     with pytest.raises(ValueError, match="cut.csv"):
         csv_io.read_aligned_csv(spark, scratch, "lat double")
+
+
+def test_cells_are_parsed_once(spark):
+    """Steps that mention cells several times don't parse the text again: it is parsed for a column of its own."""
+    rows = csv_io._cells(spark.createDataFrame([('1,"a, b",3',)], "value string"), 3)
+    used = rows.select(*[F.concat(F.get("_values", F.lit(i)), F.get("_values", F.lit(1))).alias(f"c{i}") for i in range(3)])
+    assert tuple(used.first()) == ("1a, b", "a, ba, b", "3a, b")
+    assert "Generate explode" in used._jdf.queryExecution().optimizedPlan().toString()
