@@ -68,9 +68,16 @@ def neighbourhood_cells(sites: DataFrame, grid: Grid) -> DataFrame:
     ``sites`` needs ``latitude`` and ``longitude``; all its columns travel in the candidate
     structs.  A cell's list is bounded by the reference list's density, not by the data.
     """
-    spread = sites.select(F.struct(*[F.col(c) for c in sites.columns]).alias("site"),
-                          F.explode(grid.cells_around(F.col("latitude"), F.col("longitude"))).alias("_cell"))
-    return spread.groupBy("_cell._cy", "_cell._cx").agg(F.collect_list("site").alias("_candidates"))
+    steps = (-1, 0, 1)
+    # Each explode makes its cells a column of their own, in compiled code.  As one nested expression
+    # the number of cells in a band would be worked out again, interpreted, for every cell.
+    banded = sites.select(F.struct(*[F.col(c) for c in sites.columns]).alias("site"),
+                          F.explode(F.array(*[grid.band(F.col("latitude")) + step for step in steps])).alias("_cy"))
+    own = F.struct(grid.cell(F.col("site.longitude"), F.col("_cy")).alias("cell"), grid.cells_in(F.col("_cy")).alias("cells"))
+    placed = banded.select("site", "_cy", F.explode(F.array(own)).alias("_own"))
+    around = F.array_distinct(F.array(*[F.pmod(F.col("_own.cell") + step, F.col("_own.cells")) for step in steps]))
+    spread = placed.select("site", "_cy", F.explode(around).alias("_cx"))
+    return spread.groupBy("_cy", "_cx").agg(F.collect_list("site").alias("_candidates"))
 
 
 def build_index(gazetteer: DataFrame, radius_m: float = DEFAULT_RADIUS_M,

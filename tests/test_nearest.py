@@ -2,7 +2,9 @@
 
 import pytest
 
+from geoenrich.operators import spatial
 from geoenrich.plans import nearest
+from geoenrich.sources.tables import GAZETTEER_SCHEMA
 from tests.oracle import assert_same
 
 CASES = [
@@ -26,3 +28,11 @@ def test_plan_has_no_nested_loop_or_python(spark, sf001):
     plan = nearest.nearest_postcode(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_cells_of_the_postcode_list_are_compiled(spark):
+    """Spreading postcodes over cells uses no lambda functions, which Spark interprets for every cell."""
+    postcodes = spark.createDataFrame([("QA1 0AA", "District", "Region", 51.5, -0.1)], GAZETTEER_SCHEMA)
+    cells = spatial.build_index(postcodes).cells
+    assert "lambdafunction" not in cells._jdf.queryExecution().executedPlan().toString()
+    assert cells.count() == 9
