@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -69,10 +69,25 @@ def read_csv_file(spark: SparkSession, path: str, null_tokens: Iterable[str] = N
 
 _CANDIDATE_TYPES = ["bigint", "double", "timestamp"]
 
+#: Every text that casts to a number looks like this; some others do too.  Trying the rest would cost an
+#: exception for every value of a text column.
+_NUMBER_LOOKS = {
+    "bigint": r"^[\x00-\x20\x7F]*[+-]?[0-9]+[\x00-\x20\x7F]*$",
+    "double": r"^[\x00-\x20\x7F]*[+-]?([0-9.]+([eE][+-]?[0-9]+)?|0[xX][0-9a-fA-F.]+[pP][+-]?[0-9]+|(?i:nan|inf|infinity))[fFdD]?[\x00-\x20\x7F]*$",
+}
+
+
+def _misfit(column: str, kind: str) -> Column:
+    """True where a text is not a value of the type."""
+    failed = F.col(column).try_cast(kind).isNull()
+    if kind in _NUMBER_LOOKS:
+        failed = F.when(F.col(column).rlike(_NUMBER_LOOKS[kind]), failed).otherwise(True)
+    return F.col(column).isNotNull() & failed
+
 
 def cast_inferred(strings: DataFrame) -> DataFrame:
     """Cast string columns to the narrowest of bigint, double, timestamp that fits all values."""
-    checks = [F.count(F.when(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull(), F.lit(1))).alias(f"{c}\u0001{t}")
+    checks = [F.count(F.when(_misfit(c, t), F.lit(1))).alias(f"{c}\u0001{t}")
               for c in strings.columns for t in _CANDIDATE_TYPES]
     misfits = strings.agg(*checks).first().asDict() if checks else {}
     chosen = {}

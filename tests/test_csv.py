@@ -145,3 +145,15 @@ def test_cells_are_parsed_once(spark):
     used = rows.select(*[F.concat(F.get("_values", F.lit(i)), F.get("_values", F.lit(1))).alias(f"c{i}") for i in range(3)])
     assert tuple(used.first()) == ("1a, b", "a, ba, b", "3a, b")
     assert "Generate explode" in used._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_type_inference_tries_only_what_looks_like_a_number(spark):
+    """The shortcut for text agrees with the casts on every spelling of a number, and on what is none."""
+    bodies = ["1", "007", "5.0", ".5", "5.", ".", "1e5", "1E-5", "1e", "1d", "2.5F", "0x1p3", "0x1.8P-1d", "0x10", "NaN", "nan", "inf", "Infinity",
+              "INFINITY", "infinit", "9223372036854775807", "9223372036854775808", "1,5", "1 2", "2024-01-02", "2024-01-02T03:04:05Z", "file.csv", "", "\u0661"]
+    texts = [before + sign + body + after for body in bodies for sign in ("", "+", "-") for before, after in (("", ""), (" ", "\t"), ("\n", "\r\n"), ("\x7f", "\x00"), ("\u00a0", ""))]
+    values = spark.createDataFrame([(text,) for text in texts] + [(None,)], "v string")
+    for kind in ("bigint", "double", "timestamp"):
+        wrong = values.where(csv_io._misfit("v", kind) != (F.col("v").isNotNull() & F.col("v").try_cast(kind).isNull()))
+        assert wrong.collect() == []
+    assert "RLIKE" in values.select(csv_io._misfit("v", "double"))._jdf.queryExecution().optimizedPlan().toString()
