@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -36,11 +37,13 @@ def _plain(v):
         return pd.Timestamp(v)
     if isinstance(v, datetime.datetime) and not isinstance(v, pd.Timestamp):
         return pd.Timestamp(v)
+    if isinstance(v, np.ndarray):
+        return tuple(None if _missing(x) else _plain(x) for x in v)
     return v.item() if hasattr(v, "item") and not isinstance(v, pd.Timestamp) else v
 
 
 def _missing(v) -> bool:
-    if isinstance(v, (list, tuple, dict)):
+    if isinstance(v, (list, tuple, dict, np.ndarray)):
         return False
     try:
         return bool(pd.isna(v))
